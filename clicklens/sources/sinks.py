@@ -23,6 +23,7 @@ def write_task_result(df: DataFrame, table: str, task_id: int) -> str:
     spark = df.sparkSession
     base = result_path(spark, table)
     df.drop("task_id").write.mode("overwrite").parquet(f"{base}/task_id={int(task_id)}")
+    spark.catalog.refreshByPath(base)
     return base
 
 
