@@ -164,3 +164,39 @@ FROM user_visit_action GROUP BY user_id"""
 ACTIONS_WITH_USERS_SKEWED_SQL = """
 SELECT a.session_id, a.action_time, a.page_id, a.user_id, u.age, u.professional, u.city, u.sex
 FROM user_visit_action a JOIN user_info u USING (user_id)"""
+
+
+def sessions_skew_split_join(spark: SparkSession, root: str, fraction: float = 0.05) -> DataFrame:
+    """Session profiles joined to users through the hot-key split join: the
+    sessions of frequent users join a broadcast of those users' profiles, the
+    rest take a shuffle join. Equals the plain enrichment."""
+    profiles = session_ops.session_aggregate(_actions(spark, root))
+    users = read_table(spark, root, "user_info").select("user_id", *session_ops.USER_COLUMNS)
+    hot = skew.hot_keys(profiles, "user_id", fraction)
+    return (skew.skew_split_join(profiles, users, "user_id", hot)
+            .select(*session_ops.PROFILE_COLUMNS, *session_ops.USER_COLUMNS))
+
+
+def user_page_totals_salted(spark: SparkSession, root: str, salts: int = 16) -> DataFrame:
+    """Count, sum, min and max of page ids per user, aggregated in two phases
+    over (user, salt) and then user, so a hot user is spread over ``salts``
+    tasks before its partial results are merged."""
+    out = skew.salted_aggregate(_actions(spark, root), "user_id", "page_id", salts)
+    return out.select("user_id", F.col("count").alias("pages"), F.col("sum").alias("page_sum"),
+                      F.col("min").alias("min_page"), F.col("max").alias("max_page"))
+
+
+SESSIONS_SKEW_SPLIT_JOIN_SQL = """
+WITH s AS (
+  SELECT session_id, min(user_id) AS user_id,
+         coalesce(list_sort(list_distinct(list(search_keyword) FILTER (WHERE search_keyword <> ''))), []::VARCHAR[]) AS search_keywords,
+         coalesce(list_sort(list_distinct(list(click_category_id) FILTER (WHERE click_category_id IS NOT NULL))), []::BIGINT[]) AS click_category_ids,
+         min(ts) AS start_time, CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS visit_length, count(*) AS step_length
+  FROM (SELECT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS ts FROM user_visit_action)
+  WHERE ts IS NOT NULL GROUP BY session_id
+)
+SELECT s.*, u.age, u.professional, u.city, u.sex FROM s JOIN user_info u USING (user_id)"""
+
+USER_PAGE_TOTALS_SALTED_SQL = """
+SELECT user_id, count(page_id) AS pages, sum(page_id) AS page_sum, min(page_id) AS min_page, max(page_id) AS max_page
+FROM user_visit_action GROUP BY user_id"""

@@ -4,6 +4,7 @@ registered views and registered helper functions, user string cleanup."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens.functions import cleansing as C
 from clicklens.functions.sql_helpers import register_sql_helpers
@@ -90,3 +91,16 @@ SELECT user_id, lower(professional) AS professional_lower,
        regexp_replace(regexp_replace(city, '^,', ''), ',$', '') AS city_clean,
        CASE WHEN length(CAST(age AS VARCHAR)) < 2 THEN lpad(CAST(age AS VARCHAR), 2, '0') ELSE CAST(age AS VARCHAR) END AS age_text
 FROM user_info"""
+
+
+def customer_orders_merge_outer(spark: SparkSession, root: str) -> DataFrame:
+    """Full outer sort-merge join of customers and their orders: customers
+    without orders and orders without a customer both stay."""
+    c = read_table(spark, root, "customer").select(F.col("c_custkey").alias("custkey"), "c_name")
+    o = read_table(spark, root, "orders").select(F.col("o_custkey").alias("custkey"), "o_orderkey", "o_totalprice")
+    return ops.join_sort_merge(c, o, "custkey", "outer").select("custkey", "c_name", "o_orderkey", "o_totalprice")
+
+
+CUSTOMER_ORDERS_MERGE_OUTER_SQL = """
+SELECT coalesce(c.c_custkey, o.o_custkey) AS custkey, c.c_name, o.o_orderkey, o.o_totalprice
+FROM customer c FULL OUTER JOIN orders o ON c.c_custkey = o.o_custkey"""

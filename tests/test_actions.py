@@ -59,3 +59,11 @@ def test_ingest_visit_actions(spark, odd_root, odd_con, scratch_dir):
     distinct_raw = odd_con.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM user_visit_action)").fetchone()[0]
     assert n_valid + n_bad == distinct_raw
     assert again.where(F.col("action_ts").isNull()).count() == 0
+
+
+def test_sessions_skew_split_join(spark, root, con):
+    check(actions.sessions_skew_split_join(spark, root), con, actions.SESSIONS_SKEW_SPLIT_JOIN_SQL)
+
+
+def test_user_page_totals_salted(spark, odd_root, odd_con):
+    check(actions.user_page_totals_salted(spark, odd_root), odd_con, actions.USER_PAGE_TOTALS_SALTED_SQL)

@@ -75,3 +75,7 @@ def test_sql_helpers_by_name(spark):
                   "format_access_time('bad') AS c, phone_to_area('13912345678') AS d, remove_quotes('\"x\"') AS e, "
                   "json_field('{\"product_status\": \"0\"}', 'product_status') AS f").first()
     assert tuple(r) == ("5:null", "20150831000437", "", "shanghai", "x", "0")
+
+
+def test_customer_orders_merge_outer(spark, root):
+    check(relational.customer_orders_merge_outer(spark, root), duck(root), relational.CUSTOMER_ORDERS_MERGE_OUTER_SQL)
