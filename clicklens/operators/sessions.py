@@ -87,7 +87,7 @@ def _overlaps(col: str, values: Sequence | None) -> Column | None:
     vals = [v for v in (values or ()) if v is not None]
     if not vals:
         return None
-    return F.coalesce(F.arrays_overlap(F.col(col), F.array(*[F.lit(v) for v in vals])), F.lit(False))
+    return F.arrays_overlap(F.col(col), F.array(*[F.lit(v) for v in vals]))
 
 
 def session_filter_condition(start_age: int | None = None, end_age: int | None = None,
@@ -96,8 +96,10 @@ def session_filter_condition(start_age: int | None = None, end_age: int | None =
                              keywords: Sequence[str] | None = None,
                              category_ids: Sequence[int] | None = None) -> Column:
     """AND of the set conditions; an unset one passes everything. The age
-    range applies only when both bounds are set. A null user field fails an
-    active condition on it."""
+    range applies only when both bounds are set. A null user field makes its
+    condition null, which a filter treats as failing. The conditions are
+    plain comparisons, so Catalyst pushes those on user fields below the
+    join into the user table scan."""
     conds: list[Column] = []
     if start_age is not None and end_age is not None:
         conds.append(F.col("age").between(start_age, end_age))
@@ -109,7 +111,7 @@ def session_filter_condition(start_age: int | None = None, end_age: int | None =
             conds.append(c)
     cond = F.lit(True)
     for c in conds:
-        cond = cond & F.coalesce(c, F.lit(False))
+        cond = cond & c
     return cond
 
 

@@ -35,10 +35,11 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.05) -> DataFrame:
             .select(key, "action_count", (F.col("action_count") / F.col("_total")).alias("share")))
 
 
-def _salt_counts(hot: DataFrame, key: str, partitions: int, max_salts: int) -> DataFrame:
-    """Salts per hot key: about ``share * partitions``, at least 2."""
-    n = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("share") * partitions)))
-    return hot.select(key, n.cast("int").alias("_salts"))
+def salt_plan(hot: DataFrame, key: str, partitions: int, max_salts: int = 4096) -> dict:
+    """Salts per hot key, about ``share * partitions`` (at least 2), so each
+    salt of a hot key carries roughly one average partition. ``hot`` has at
+    most ``1 / fraction`` rows, so collecting it is bounded."""
+    return {r[key]: salts_for(r["share"], partitions, max_salts) for r in hot.select(key, "share").collect()}
 
 
 def _row_salt(columns: Sequence[str], n: Column) -> Column:
@@ -48,26 +49,30 @@ def _row_salt(columns: Sequence[str], n: Column) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), n).cast("int")
 
 
+def _salt_count(key: str, plan: dict) -> Column:
+    if not plan:
+        return F.lit(1)
+    m = F.create_map(*[F.lit(x) for kv in plan.items() for x in kv])
+    return F.coalesce(F.try_element_at(m, F.col(key)), F.lit(1))
+
+
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
                 how: str = "inner", partitions: int | None = None,
                 max_salts: int = 4096) -> DataFrame:
     """Equi-join on ``key`` that splits hot keys over several partitions.
 
-    ``hot`` holds the hot keys with their ``share`` (see ``hot_keys``); it has
-    at most ``1 / fraction`` rows, so broadcasting it is bounded. ``how`` is
-    ``inner`` or ``left`` (rows of ``big`` are kept).
+    ``hot`` holds the hot keys with their ``share`` (see ``hot_keys``). Rows
+    of ``big`` with a hot key get a salt in ``[0, n_key)``; rows of ``small``
+    with that key are copied ``n_key`` times, once per salt; every other row
+    has salt 0. The salt counts are a literal map, so no extra join is
+    planned. ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
     """
     spark = big.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.broadcast(_salt_counts(hot, key, parts, max_salts))
-    b = (big.join(salts, key, "left")
-         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                     .otherwise(_row_salt(big.columns, F.col("_salts"))))
-         .drop("_salts"))
-    s = (small.join(salts, key, "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-                                        .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))))
-         .drop("_salts"))
+    plan = salt_plan(hot, key, parts, max_salts)
+    n = _salt_count(key, plan)
+    b = big.withColumn("_salt", F.when(n > 1, _row_salt(big.columns, n)).otherwise(F.lit(0)))
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
     return b.join(s, [key, "_salt"], how).drop("_salt")
 
 
@@ -76,7 +81,7 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
     """Hot rows join a broadcast of ``small``'s rows for the hot keys (at most
     one group per hot key, so bounded when ``small`` is keyed); the other rows
     take an ordinary shuffle join; the results are unioned."""
-    hk = F.broadcast(hot.select(key))
+    hk = F.broadcast(hot.select(key))  # at most 1 / fraction rows
     big_hot = big.join(hk, key, "left_semi")
     big_rest = big.join(hk, key, "left_anti")
     small_hot = small.join(hk, key, "left_semi")
