@@ -95,12 +95,19 @@ def typed_actions(valid: DataFrame) -> DataFrame:
         whole_number("city_id").alias("city_id"))
 
 
+def with_validation(actions: DataFrame) -> DataFrame:
+    """Distinct raw rows with their ``reason`` (null when valid)."""
+    return dedupe_rows(actions).withColumn("reason", validation_reason(actions))
+
+
+def split_validated(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed valid rows, invalid raw rows with a reason) of ``with_validation`` output."""
+    return typed_actions(checked.where(F.col("reason").isNull())), checked.where(F.col("reason").isNotNull())
+
+
 def split_valid(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed distinct valid rows, distinct invalid raw rows with a reason)."""
-    raw = dedupe_rows(actions).withColumn("reason", validation_reason(actions))
-    valid = typed_actions(raw.where(F.col("reason").isNull()))
-    quarantine = raw.where(F.col("reason").isNotNull())
-    return valid, quarantine
+    return split_validated(with_validation(actions))
 
 
 def packed_field(packed: Column, key: str) -> Column:

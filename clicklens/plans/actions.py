@@ -67,7 +67,9 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     raw = spark.read.schema(SCHEMAS["user_visit_action"]).parquet(table_path(root, "user_visit_action"))
     target = target or shared_dir(spark, "tables", "visit_actions")
     quarantine = quarantine or shared_dir(spark, "tables", "visit_actions_quarantine")
-    valid, bad = ops.split_valid(raw)
+    # Both tables come from one de-duplicated, validated pass, kept for the two writes.
+    checked = ops.with_validation(raw).persist()
+    valid, bad = ops.split_validated(checked)
     # Range partitioning by (date, session) gives each task a contiguous slice
     # of one or two dates, so every date is written as a few large files.
     (valid.repartitionByRange("date", "session_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -78,6 +80,7 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     spark.catalog.refreshByPath(quarantine)
     # One row per calendar day written: bounded by the date range, not the data.
     dates = [r.date for r in valid.select("date").distinct().collect()]
+    checked.unpersist()
     stored = spark.read.parquet(target).withColumn("date", F.col("date").cast("date"))
     return (stored.where(F.col("date").isin(dates))
             .select("action_ts", "date", "user_id", "session_id", "page_id", "search_keyword",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import ads as ops
 from clicklens.session import fresh_dir
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 from clicklens.streaming import ad_clicks as stream
 
 FEED_TABLE = "ad_click_log"
@@ -92,7 +92,7 @@ def ad_click_realtime_job(spark: SparkSession, root: str, threshold: int = 100,
 
 
 def _clicks(spark: SparkSession, root: str) -> DataFrame:
-    return ops.clicks(read_table(spark, root, FEED_TABLE))
+    return ops.clicks(spread(read_table(spark, root, FEED_TABLE)))
 
 
 def ad_clicks_excluding_blacklist(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:

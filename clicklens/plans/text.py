@@ -11,11 +11,11 @@ from clicklens.operators import words as ops
 from clicklens.session import fresh_dir, shared_dir
 from clicklens.sources.sequence import read_sequence, write_sequence
 from clicklens.sources.sinks import sink_by_key
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    return spread(read_table(spark, root, "documents"))
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def word_count_sequence_roundtrip(spark: SparkSession, root: str, path: str | No
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "forum_xml")
+    return spread(read_table(spark, root, "forum_xml"))
 
 
 def scan_forum_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -9,18 +9,19 @@ from clicklens.operators import traffic as ops
 from clicklens.operators.ranking import global_rank
 from clicklens.session import shared_dir
 from clicklens.sources.sinks import sink_by_key, sink_text
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return ops.parse_traffic(read_table(spark, root, "traffic_log"))
+    return ops.parse_traffic(spread(read_table(spark, root, "traffic_log")))
 
 
 def traffic_totals_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Totals per phone, written as phone<TAB>up<TAB>down<TAB>total lines."""
     totals = ops.traffic_totals(_parsed(spark, root)).select("phone", "up", "down", "total")
-    sink_text(totals, target or shared_dir(spark, "tables", "traffic_totals"))
-    return totals
+    target = sink_text(totals, target or shared_dir(spark, "tables", "traffic_totals"))
+    spark.catalog.refreshByPath(target)
+    return spark.read.csv(target, sep="\t", schema="phone string, up bigint, down bigint, total bigint")
 
 
 def traffic_ranking(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators import weblogs as ops
 from clicklens.session import shared_dir
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 
 DEFAULT_TYPE_MAP = {"status": "int", "body_bytes_sent": "long"}
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_log")
+    return spread(read_table(spark, root, "access_log"))
 
 
 def clean_access_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

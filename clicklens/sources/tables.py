@@ -68,3 +68,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the
+    cluster's default parallelism) before CPU-heavy per-row work.
+
+    A large table already arrives in many splits and is returned unchanged;
+    only a scan with fewer splits than cores (for example one row group of
+    long texts) pays for a round-robin shuffle, so its parsing is not left to
+    a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
