@@ -11,11 +11,11 @@ from clicklens.operators import actions as ops
 from clicklens.operators import sessions as session_ops
 from clicklens.operators import skew
 from clicklens.session import shared_dir
-from clicklens.sources.tables import SCHEMAS, read_table, table_path
+from clicklens.sources.tables import SCHEMAS, read_table, spread, table_path
 
 
 def _actions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "user_visit_action")
+    return spread(read_table(spark, root, "user_visit_action"))
 
 
 def dedupe_visit_actions(spark: SparkSession, root: str) -> DataFrame:

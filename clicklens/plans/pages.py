@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from clicklens.operators import pages as ops
 from clicklens.plans.tasks import load_task
 from clicklens.sources.sinks import read_task_result, write_task_result
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 
 CONVERSION_TABLE = "page_split_convert_rate"
 
 
 def _actions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "user_visit_action")
+    return spread(read_table(spark, root, "user_visit_action"))
 
 
 def page_transitions(spark: SparkSession, root: str, flow: Sequence[int] = ops.DEFAULT_FLOW,

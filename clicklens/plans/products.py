@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import products as ops
 from clicklens.plans.tasks import load_task
 from clicklens.sources.sinks import read_task_result, write_task_result
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 
 AREA_TOP_TABLE = "area_top3_product"
 
@@ -19,13 +19,13 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def enrich_product_clicks(spark: SparkSession, root: str, start_date: str | None = None,
                           end_date: str | None = None) -> DataFrame:
-    clicks = ops.product_clicks(_t(spark, root, "user_visit_action"), start_date, end_date)
+    clicks = ops.product_clicks(spread(_t(spark, root, "user_visit_action")), start_date, end_date)
     return ops.enrich_product_clicks(clicks, _t(spark, root, "city_info"), _t(spark, root, "product_info"))
 
 
 def area_product_clicks(spark: SparkSession, root: str, start_date: str | None = None,
                         end_date: str | None = None) -> DataFrame:
-    clicks = ops.product_clicks(_t(spark, root, "user_visit_action"), start_date, end_date)
+    clicks = ops.product_clicks(spread(_t(spark, root, "user_visit_action")), start_date, end_date)
     return ops.area_product_clicks(ops.clicks_with_cities(clicks, _t(spark, root, "city_info")))
 
 
@@ -37,7 +37,7 @@ def area_top3_product_job(spark: SparkSession, root: str, task_id: int = 2, n: i
     ``clicklens.sources.jdbc.scan_jdbc``) or it is read from the table folder.
     """
     p = load_task(spark, root, task_id)
-    clicks = ops.product_clicks(_t(spark, root, "user_visit_action"), p.start_date, p.end_date)
+    clicks = ops.product_clicks(spread(_t(spark, root, "user_visit_action")), p.start_date, p.end_date)
     city_dim = cities if cities is not None else _t(spark, root, "city_info")
     enriched = ops.enrich_product_clicks(clicks, city_dim, _t(spark, root, "product_info"))
     write_task_result(ops.area_top_products(enriched, n), AREA_TOP_TABLE, task_id)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from clicklens.operators import sessions as ops
 from clicklens.plans.tasks import TaskParams, load_task
 from clicklens.sources.sinks import read_task_result, write_task_result
-from clicklens.sources.tables import read_table
+from clicklens.sources.tables import read_table, spread
 
 
 def _actions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "user_visit_action")
+    return spread(read_table(spark, root, "user_visit_action"))
 
 
 def _conditions(p: TaskParams) -> dict:
