@@ -15,7 +15,7 @@ from clicklens.sources.tables import SCHEMAS, read_table, spread, table_path
 
 
 def _actions(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "user_visit_action"))
+    return read_table(spark, root, "user_visit_action")
 
 
 def dedupe_visit_actions(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     writes overwrite only the dates (or reasons) they contain, so a rerun
     gives the same table. Returns the written rows of the dates this run wrote.
     """
-    raw = spark.read.schema(SCHEMAS["user_visit_action"]).parquet(table_path(root, "user_visit_action"))
+    raw = spread(spark.read.schema(SCHEMAS["user_visit_action"]).parquet(table_path(root, "user_visit_action")))
     target = target or shared_dir(spark, "tables", "visit_actions")
     quarantine = quarantine or shared_dir(spark, "tables", "visit_actions_quarantine")
     # Both tables come from one de-duplicated, validated pass, kept for the two writes.
