@@ -63,3 +63,17 @@ def half_up_ratio(num: Column, den: Column, scale: int = 2) -> Column:
 def nullif_empty(col: Column | str) -> Column:
     c = _c(col)
     return F.when(c != "", c)
+
+
+def chunks(arr: Column, size: int) -> Column:
+    """An array cut into consecutive pieces of ``size`` elements (the last may
+    be shorter); an empty array gives no pieces, null stays null."""
+    n = F.ceil(F.size(arr) / F.lit(size)).cast("int")
+    return F.when(arr.isNull(), F.lit(None)).otherwise(
+        F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.slice(arr, i * size + 1, size)))
+
+
+def same_members(a: Column, b: Column) -> Column:
+    """Same size and same members (as sets); false when either is null."""
+    return F.coalesce((F.size(a) == F.size(b)) & (F.size(F.array_except(a, b)) == 0)
+                      & (F.size(F.array_except(b, a)) == 0), F.lit(False))

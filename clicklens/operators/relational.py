@@ -66,3 +66,17 @@ def top_n_per_group(df: DataFrame, key: str, order: str, n: int = 3, rank_name:
     from pyspark.sql import Window
     w = Window.partitionBy(key).orderBy(F.desc(order), *[F.asc(c) for c in df.columns if c not in (key, order)])
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
+
+
+def join_left_fill(keys: DataFrame, *counts: DataFrame, on: str = "category_id") -> DataFrame:
+    """Left-join several per-key count tables to a key table; a key missing
+    from a count table gets 0 in its columns. (Where the counts come from one
+    source, a single conditional aggregation is cheaper: see
+    ``operators.sessions.category_counts``.)"""
+    out = keys
+    for c in counts:
+        out = out.join(c, on, "left")
+        for name in c.columns:
+            if name != on:
+                out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+    return out
