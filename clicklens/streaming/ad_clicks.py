@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -149,17 +149,56 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+KEY = ["date", "user_id", "ad_id"]
+
+
+def _literal_or(conds: list) -> Column:
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
+
+
+def prior_totals(spark: SparkSession, state_dir: str, dates: list, batch_id: int) -> DataFrame | None:
+    """Totals of the given dates as of the batches before ``batch_id``: the
+    newest snapshot of each date plus the per-batch deltas written after it.
+    Snapshots keep this read bounded however many batches touched a date."""
+    deltas = _read_if_present(spark, f"{state_dir}/counts")
+    if deltas is None or not dates:
+        return None
+    deltas = deltas.where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
+    snaps = _read_if_present(spark, f"{state_dir}/snapshots")
+    parts = []
+    if snaps is not None:
+        # One row per date of this batch: bounded by the batch's date span.
+        latest = {r.date: r.upto for r in snaps.where(F.col("date").isin(dates) & (F.col("upto") < batch_id))
+                  .groupBy("date").agg(F.max("upto").alias("upto")).collect()}
+        if latest:
+            parts.append(snaps.where(_literal_or([(F.col("date") == d) & (F.col("upto") == u)
+                                                  for d, u in latest.items()]))
+                         .select(*KEY, "click_count", F.col("upto").alias("batch_id")))
+            deltas = deltas.where(~_literal_or([(F.col("date") == d) & (F.col("batch_id") <= u)
+                                                for d, u in latest.items()]))
+    parts.append(deltas.select(*KEY, "click_count", "batch_id"))
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merged.groupBy(*KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"))
+
+
 def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, threshold: int = 100,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
     """The blacklist feedback loop.
 
     Each micro-batch b drops clicks of users listed by batches before b,
     adds the rest to the running counts, and lists users whose count reaches
     ``threshold``. The batch that crosses the threshold still counts; blocking
-    starts with the next batch and never expires. State tables are
-    partitioned by date and batch id: batch b reads only batches before b and
-    only the dates it holds, and overwrites only its own folders, so a replay
-    is harmless.
+    starts with the next batch and never expires.
+
+    State: ``counts/date=/batch_id=`` holds each batch's new totals for the
+    keys it touched, ``snapshots/date=/upto=`` the full totals of a date as of
+    a batch (written every ``compact_every`` batches for the dates the batch
+    touched), ``blacklist/batch_id=`` the users each batch listed. Batch b
+    reads only state of batches before b and only its own dates, and
+    overwrites only folders tagged with b, so a replayed batch is harmless.
     """
     spark = feed.sparkSession
     counts_dir, blacklist_dir = f"{state_dir}/counts", f"{state_dir}/blacklist"
@@ -172,23 +211,28 @@ def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, thre
             earlier = listed.where(F.col("batch_id") < batch_id).select("user_id").distinct()
             batch = batch.join(earlier, "user_id", "left_anti")
         fresh = ads.daily_counts(batch)
+        # One row per calendar date in the batch.
         dates = [r.date for r in fresh.select("date").distinct().collect()]
-        stored = _read_if_present(spark, counts_dir)
-        if stored is not None:
-            prior = (stored
-                     .where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
-                     .groupBy("date", "user_id", "ad_id")
-                     .agg(F.max_by("click_count", "batch_id").alias("prior")))
-            totals = (fresh.join(prior, ["date", "user_id", "ad_id"], "left")
-                      .select("date", "user_id", "ad_id",
-                              (F.col("click_count") + F.coalesce("prior", F.lit(0))).alias("click_count")))
+        prior = prior_totals(spark, state_dir, dates, batch_id)
+        if prior is not None:
+            prior = prior.withColumnRenamed("click_count", "prior").checkpoint()
+            totals = (fresh.join(prior, KEY, "left")
+                      .select(*KEY, (F.col("click_count") + F.coalesce("prior", F.lit(0))).alias("click_count")))
         else:
             totals = fresh
         totals = totals.withColumn("batch_id", F.lit(batch_id)).checkpoint()
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "date").parquet(counts_dir))
+         .partitionBy("date", "batch_id").parquet(counts_dir))
         (totals.where(F.col("click_count") >= threshold).select("user_id").distinct()
          .write.mode("overwrite").parquet(f"{blacklist_dir}/batch_id={batch_id}"))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            current = totals.drop("batch_id")
+            if prior is not None:
+                current = (prior.join(current, KEY, "left_anti")
+                           .select(*KEY, F.col("prior").alias("click_count")).unionByName(current))
+            (current.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "upto")
+             .parquet(f"{state_dir}/snapshots"))
 
     return (clicks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
