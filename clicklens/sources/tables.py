@@ -59,7 +59,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
+    """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema.
+
+    All times in these tables are UTC, so the session's time zone is set to
+    UTC when it is not already (text times are parsed, and dates and hours
+    taken, in the session's zone).
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
