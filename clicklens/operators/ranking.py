@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.session import checkpointed
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") -> DataFrame:
     """``df`` with a 1-based ``rank_name`` in ``order`` (which must be a total
     order for ranks to be reproducible), returned in rank order."""
-    sorted_df = (df.orderBy(*order)
-                 .select("*", F.spark_partition_id().alias("_part"),
-                         F.monotonically_increasing_id().alias("_pos"))
-                 .checkpoint())
+    sorted_df = checkpointed(df.orderBy(*order)
+                             .select("*", F.spark_partition_id().alias("_part"),
+                                     F.monotonically_increasing_id().alias("_pos")))
     # One row per partition of the sorted data: bounded by the partition count.
     per_part = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import sessions as ops
 from clicklens.plans.tasks import TaskParams, load_task
+from clicklens.session import checkpointed
 from clicklens.sources.sinks import read_task_result, write_task_result
 from clicklens.sources.tables import read_table, spread
 
@@ -88,7 +89,7 @@ def top_sessions_per_category(spark: SparkSession, root: str, task_id: int = 3,
                               n: int = 10) -> DataFrame:
     """Top sessions per top category, stored as ``top10_session`` with the
     actions of those sessions stored as ``session_detail``."""
-    details = session_details(spark, root, task_id).checkpoint()
+    details = checkpointed(session_details(spark, root, task_id))
     top = ops.top_sessions_per_category(details, ops.top_categories(ops.category_counts(details), n), n)
     write_task_result(top, "top10_session", task_id)
     stored = read_task_result(spark, "top10_session", task_id)
@@ -111,8 +112,8 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int = 3, n: in
     recomputing the scan and joins. A missing task raises before any write.
     """
     p = load_task(spark, root, task_id)
-    sessions = _filtered(spark, root, p).checkpoint()
-    details = _details(spark, root, p, sessions).checkpoint()
+    sessions = checkpointed(_filtered(spark, root, p))
+    details = checkpointed(_details(spark, root, p, sessions))
     paths = {
         "session_aggr_stat": write_task_result(ops.session_length_stats(sessions), "session_aggr_stat", task_id),
         "session_random_extract": write_task_result(

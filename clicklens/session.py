@@ -85,3 +85,11 @@ def is_local_path(path: str) -> bool:
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir",
            "local_path", "is_local_path", "RESULTS_DIR_CONF"]
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder: it cuts the
+    lineage, so a lost executor re-reads the written data instead of
+    recomputing the plan."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from clicklens.operators import ads
+from clicklens.session import checkpointed
 from clicklens.sources.tables import SCHEMAS
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -205,7 +206,7 @@ def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, thre
     clicks = parsed_clicks(parse_stream(feed))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = checkpointed(batch)
         listed = _read_if_present(spark, blacklist_dir)
         if listed is not None:
             earlier = listed.where(F.col("batch_id") < batch_id).select("user_id").distinct()
@@ -215,12 +216,12 @@ def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, thre
         dates = [r.date for r in fresh.select("date").distinct().collect()]
         prior = prior_totals(spark, state_dir, dates, batch_id)
         if prior is not None:
-            prior = prior.withColumnRenamed("click_count", "prior").checkpoint()
+            prior = checkpointed(prior.withColumnRenamed("click_count", "prior"))
             totals = (fresh.join(prior, KEY, "left")
                       .select(*KEY, (F.col("click_count") + F.coalesce("prior", F.lit(0))).alias("click_count")))
         else:
             totals = fresh
-        totals = totals.withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        totals = checkpointed(totals.withColumn("batch_id", F.lit(batch_id)))
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(counts_dir))
         (totals.where(F.col("click_count") >= threshold).select("user_id").distinct()
