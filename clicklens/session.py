@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_DIR_CONF = "clicklens.results.dir"
+CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "clicklens",
@@ -40,8 +41,12 @@ def build_session(master: str | None = None, app_name: str = "clicklens",
     return spark
 
 
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the context's checkpoint folder, below ``spark.checkpoint.dir``.
 
     A cluster names a shared folder there. Only when it is unset, and only
     for a local master, a fresh temporary folder is taken instead.
@@ -50,22 +55,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    configured = _configured_checkpoint_dir(spark)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="clicklens-ckpt-"))
     return sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the results root (``clicklens.results.dir``), which
-    defaults to ``<spark.checkpoint.dir>/clicklens``."""
+    """A folder below the results root: ``clicklens.results.dir`` when set,
+    else ``<spark.checkpoint.dir>/clicklens``, so stored results outlive the
+    Spark application that wrote them."""
     root = spark.conf.get(RESULTS_DIR_CONF, None)
     if not root:
-        root = ensure_checkpoint_dir(spark).rstrip("/") + "/clicklens"
+        base = _configured_checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
+        root = base.rstrip("/") + "/clicklens"
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -74,22 +81,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return shared_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be listed in tests."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or not ("://" in path)
-
-
-__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir",
-           "local_path", "is_local_path", "RESULTS_DIR_CONF"]
-
-
-def checkpointed(df):
+def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared checkpoint folder: it cuts the
     lineage, so a lost executor re-reads the written data instead of
     recomputing the plan."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir", "checkpointed",
+           "RESULTS_DIR_CONF"]
