@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.ranking import smallest_distinct
+
 COORDS = ["row_key", "family", "qualifier", "ts"]
 CELL = ["row_key", "family", "qualifier", "ts", "value"]
 # Lists up to this length become an IN list; longer ones a broadcast join of
@@ -242,12 +244,13 @@ def cells_filter_column(cells: DataFrame, families: Sequence[str] | None = ("ext
 def cells_page(cells: DataFrame, after: str | None = None, size: int = 10,
                conditions: Sequence[ValueCondition] | None = None, mode: str = "AND",
                keep_missing: bool = True) -> DataFrame:
-    """Cells of the next ``size`` rows after ``after`` in key order. The page
-    keys are a top-k of distinct keys; at most ``size`` of them are broadcast."""
+    """Cells of the next ``size`` rows after ``after`` in key order. The key
+    range filter reaches the scan; each partition proposes only its ``size``
+    smallest keys, and the ``size`` page keys are broadcast to the semi join."""
     c = cells.where(F.col("row_key") > after) if after is not None else cells
     if conditions:
         c = rows_matching(c, conditions, mode, keep_missing)
-    page = c.select("row_key").distinct().orderBy("row_key").limit(size)
+    page = smallest_distinct(c, "row_key", size)
     return distinct_cells(c.join(F.broadcast(page), "row_key", "left_semi"))
 
 

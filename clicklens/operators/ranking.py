@@ -28,3 +28,26 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") ->
     return (ranked.withColumn(rank_name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
             .drop("_part", "_pos", "_first", "_offset")
             .sortWithinPartitions(rank_name))
+
+
+def smallest_distinct(df: DataFrame, col: str, k: int) -> DataFrame:
+    """The ``k`` smallest distinct values of a string column, in order.
+
+    Each partition keeps only its own ``k`` smallest distinct values (an
+    Arrow-batched pass over the partition), so at most ``k`` values per
+    partition reach the final distinct top-k instead of every distinct
+    value of the table.
+    """
+    import pandas as pd
+
+    def smallest(batches):
+        best: list[str] = []
+        for pdf in batches:
+            vals = pdf[col].dropna()
+            if len(best):
+                vals = pd.concat([vals, pd.Series(best, dtype=object)])
+            best = sorted(set(vals.tolist()), key=lambda v: v.encode("utf-8"))[:k]
+        yield pd.DataFrame({col: pd.Series(best, dtype=object)})
+
+    candidates = df.select(col).mapInPandas(smallest, f"{col} string")
+    return candidates.distinct().orderBy(col).limit(k)

@@ -43,8 +43,17 @@ def sink_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite"
 
 
 def sink_by_key(df: DataFrame, key: str, path: str, fmt: str = "parquet",
-                mode: str = "overwrite") -> str:
+                mode: str = "overwrite", files_per_key: int | None = None) -> str:
     """One output folder per value of ``key`` (``<path>/<key>=<value>``).
-    Rows are first clustered by the key so each task writes few files."""
-    df.repartition(key).write.mode(mode).partitionBy(key).format(fmt).save(path)
+
+    By default each task writes its own rows of every key it holds, with no
+    shuffle. With ``files_per_key`` the rows are first clustered by the key
+    and a hash of the row into that many groups, so each folder gets about
+    ``files_per_key`` files while a key with many rows still spreads over
+    several writers.
+    """
+    if files_per_key:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_key)))
+        df = df.repartition(key, salt)
+    df.write.mode(mode).partitionBy(key).format(fmt).save(path)
     return path
