@@ -87,7 +87,7 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
                     "click_category_id", "click_product_id", *ops.ID_LIST_COLUMNS, "city_id"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 _NUM = "regexp_full_match(trim({x}), '[+-]?[0-9]+')"
 

@@ -139,7 +139,7 @@ def ad_daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return ops.daily_reach_approx(_clicks(spark, root))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 PARSED_CLICKS_SQL = """
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM ad_click_log),

@@ -153,7 +153,7 @@ def phone_traffic_calls_outer(spark: SparkSession, root: str) -> DataFrame:
             .join(calls, "phone", "full").select("phone", "total_bytes", "call_count"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 DISTINCT_CELLS = "SELECT DISTINCT row_key, family, qualifier, ts, value FROM cells"
 

@@ -51,7 +51,7 @@ def actions_per_page(spark: SparkSession, root: str) -> DataFrame:
     return ops.actions_per_page(_actions(spark, root))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 _VIEWS = """v AS (
   SELECT session_id, page_id, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS ts

@@ -62,7 +62,7 @@ def click_product_names(spark: SparkSession, root: str) -> DataFrame:
     return ops.click_product_names(_t(spark, root, "user_visit_action"), _t(spark, root, "product_info"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 _CITY_ID = ("CASE WHEN regexp_full_match(trim(u.city_id), '[+-]?[0-9]+') "
             "THEN TRY_CAST(trim(u.city_id) AS BIGINT) END")

@@ -62,7 +62,7 @@ def normalize_user_strings(spark: SparkSession, root: str) -> DataFrame:
                         C.pad2("age").alias("age_text"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 CUSTOMER_ORDERS_SORTED_SQL = """
 SELECT c.c_custkey, c.c_name, o.o_orderkey, o.o_totalprice

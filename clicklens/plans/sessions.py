@@ -139,7 +139,7 @@ def session_analysis_job(spark: SparkSession, root: str, task_id: int = 3) -> Da
         F.col("task_id").cast("int"), "category_id", "click_count", "order_count", "pay_count")
 
 
-# Reference SQL (DuckDB) used by the tests to check the queries above.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 def filtered_sessions_sql(task_id: int = 3) -> str:
     """CTEs p (task parameters), a (actions in range), s (profiles),

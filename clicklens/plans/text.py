@@ -75,7 +75,7 @@ def sanitize_forum_text(spark: SparkSession, root: str) -> DataFrame:
     return forum.sanitize_lines(_lines(spark, root))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (

@@ -53,7 +53,7 @@ def traffic_line_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.line_totals(read_table(spark, root, "traffic_log"))
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 PARSED_TRAFFIC_SQL = """
 WITH f AS (

@@ -44,7 +44,7 @@ def large_responses(spark: SparkSession, root: str, min_bytes: int = 100000) ->
     return ops.large_responses(_log(spark, root), min_bytes)
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB): the tests compare the queries above with it.
 
 _T = "trim(replace(time_local, '\"', ''))"
 _RE = r"^(\d{2})/([A-Z][a-z]{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})"

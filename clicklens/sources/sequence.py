@@ -1,4 +1,4 @@
-"""Key/value SequenceFiles (Text keys, IntWritable or LongWritable values).
+"""Key/value SequenceFiles (text keys, integer values).
 
 Hadoop SequenceFiles have no DataFrame source, so this is the one place
 where rows pass through the RDD API.
@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INT_MAX = 2**31 - 1
-TEXT = "org.apache.hadoop.io.Text"
-INT = "org.apache.hadoop.io.IntWritable"
-LONG = "org.apache.hadoop.io.LongWritable"
 
 
 def write_sequence(df: DataFrame, key: str, value: str, path: str) -> str:
