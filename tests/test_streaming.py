@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -14,8 +15,10 @@ MIDNIGHT_MS = 1709337600000  # 2024-03-02 00:00:00 UTC
 
 
 def _write_slices(spark, folder, slices):
+    # One file per slice, written in order so the stream reads them in order.
     for i, rows in enumerate(slices):
         spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{folder}/slice={i:02d}")
+        time.sleep(0.05)
 
 
 def _click(offset, user, ad, ms, partition=0):
@@ -89,3 +92,22 @@ def test_cell_edges(spark):
     assert cells.cells_latest(df, versions=3).where("row_key = '1389'").count() == 2
     assert cells.cells_filter_key(df, "contains_ci", "38").count() == 4
     assert cells.cells_filter_key(df, "less_equal", "138").count() == 1
+
+
+def test_watermark_drops_records_behind_it(spark, tmp_path):
+    # Made-up clicks: two files on 2024-03-10, then a file holding a click
+    # from 2024-03-01 (nine days late) and one more on 2024-03-10. Records
+    # are checked against the watermark of the batch before, so the late
+    # click comes in the third file.
+    day10 = MIDNIGHT_MS + 8 * 86_400_000
+    slices = [[_click(i, 1, 5, day10 + i) for i in range(3)], [_click(5, 1, 5, day10 + 40)],
+              [_click(10, 1, 5, MIDNIGHT_MS - 86_400_000), _click(11, 1, 5, day10 + 50)]]
+    _write_slices(spark, str(tmp_path / "feed"), slices)
+    counts = {}
+    for wm in (None, "2 days"):
+        feed = stream.read_feed(spark, str(tmp_path / "feed"), max_files_per_trigger=1)
+        run = tmp_path / f"run-{wm is None}"
+        stream.start_running_counts(feed, str(run / "c"), str(run / "ck"), watermark=wm).awaitTermination()
+        counts[wm] = {str(r.date): r.click_count for r in stream.current_counts(spark, str(run / "c")).collect()}
+    assert counts[None] == {"2024-03-01": 1, "2024-03-10": 5}
+    assert counts["2 days"] == {"2024-03-10": 5}
