@@ -61,9 +61,10 @@ def page_conversion(spark: SparkSession, actions: DataFrame, flow: Sequence[int]
     flow = [int(p) for p in flow]
     if len(flow) < 2:
         return spark.createDataFrame([], "step int, from_page bigint, to_page bigint, pv bigint, rate double")
-    steps = spark.createDataFrame(
-        [(i + 1, a, b) for i, (a, b) in enumerate(flow_pairs(flow))],
-        "step int, from_page bigint, to_page bigint")
+    steps = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("step"), F.lit(a).cast("long").alias("from_page"),
+                 F.lit(b).cast("long").alias("to_page"))
+        for i, (a, b) in enumerate(flow_pairs(flow))])))
     views = page_views(actions, start_date, end_date)
     pairs = flow_pairs(flow)
     pv = (page_moves(views).where(_pair_predicate(pairs))
