@@ -7,9 +7,10 @@ return a new DataFrame. Row keys compare as UTF-8 bytes, which is Spark's
 string order, so key ranges push down to the parquet scan.
 
 Cells equal in (row_key, family, qualifier, ts) are exact copies, so
-de-duplicating on those four columns equals full de-duplication. Jobs that
-look at whole rows shuffle once by ``row_key``; the de-duplication after that
-reuses the same partitioning and adds no exchange.
+de-duplicating on those four columns equals full de-duplication. Every
+grouping is combined map-side before its shuffle, and whole-row selections
+semi- or anti-join the chosen row keys, so a row holding a large share of all
+cells does not pin its work to one task.
 """
 
 from __future__ import annotations
@@ -101,27 +102,25 @@ def in_time_range(cells: DataFrame, min_ts: int | None = None, max_ts: int | Non
 
 def cells_latest(cells: DataFrame, versions: int = 1, min_ts: int | None = None,
                  max_ts: int | None = None, at_ts: int | None = None) -> DataFrame:
-    """The ``versions`` newest distinct versions of every cell in the time range."""
-    c = in_time_range(cells, min_ts, max_ts, at_ts)
+    """The ``versions`` newest distinct versions of every cell in the time
+    range. Copies collapse in a partial aggregation before the shuffle, and
+    the ``row_number() <= versions`` filter keeps at most ``versions`` rows
+    per column and partition before the window's shuffle."""
+    c = distinct_cells(in_time_range(cells, min_ts, max_ts, at_ts))
     w = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("ts"))
-    first_of_ts = F.lag("ts").over(w)
-    ranked = (c.withColumn("_prev", first_of_ts)
-              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("ts")))
-              .withColumn("_rn", F.row_number().over(w)))
-    return ranked.where(F.col("_rn") <= versions).select(*CELL)
+    return c.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= versions).select(*CELL)
 
 
 def cells_upsert(cells: DataFrame, puts: DataFrame, max_versions: int = 3) -> DataFrame:
-    """Merge writes into the table in one shuffle by column: per
-    (row_key, family, qualifier) the versions are ordered newest first with a
-    put before a stored cell of the same ts; the first row of each ts wins
-    (which also drops exact copies) and the ``max_versions`` newest remain."""
+    """Merge writes into the table: per coordinate a put beats a stored cell
+    (``min_by`` on the source, combined map-side, which also drops exact
+    copies), then the ``max_versions`` newest versions of each column remain
+    (a top-n window that Spark cuts before its shuffle)."""
     both = (puts.select(*CELL, F.lit(0).alias("_src"))
             .unionByName(cells.select(*CELL, F.lit(1).alias("_src"))))
-    w = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("ts"), F.asc("_src"))
-    firsts = (both.withColumn("_prev", F.lag("ts").over(w))
-              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("ts"))))
-    return (firsts.withColumn("_v", F.row_number().over(w)).where(F.col("_v") <= max_versions)
+    merged = both.groupBy(*COORDS).agg(F.min_by("value", "_src").alias("value"))
+    w = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("ts"))
+    return (merged.withColumn("_v", F.row_number().over(w)).where(F.col("_v") <= max_versions)
             .select(*CELL))
 
 
@@ -201,31 +200,39 @@ class ValueCondition:
     operand: str
 
 
-def _row_test(conditions: Sequence[ValueCondition], mode: str, keep_missing: bool, w: Window) -> Column:
-    tests = []
-    for c in conditions:
-        newest = F.max_by(F.when((F.col("family") == c.family) & (F.col("qualifier") == c.qualifier),
-                                 F.col("value")),
-                          F.when((F.col("family") == c.family) & (F.col("qualifier") == c.qualifier),
-                                 F.col("ts"))).over(w)
-        present = F.max((F.col("family") == c.family) & (F.col("qualifier") == c.qualifier)).over(w)
-        tests.append(F.when(present, F.coalesce(compare(newest, c.op, c.operand), F.lit(False)))
-                     .otherwise(F.lit(keep_missing)))
+def _newest(c: ValueCondition) -> tuple[Column, Column]:
+    hit = (F.col("family") == c.family) & (F.col("qualifier") == c.qualifier)
+    return (F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("ts"))),
+            F.max(hit))
+
+
+def row_tests(cells: DataFrame, conditions: Sequence[ValueCondition], mode: str = "AND",
+              keep_missing: bool = True) -> DataFrame:
+    """Row keys whose newest values satisfy the conditions. One aggregation
+    per row key (partial per input partition, so a very large row costs one
+    row per partition in the shuffle)."""
+    aggs = []
+    for i, c in enumerate(conditions):
+        newest, present = _newest(c)
+        aggs += [newest.alias(f"_v{i}"), present.alias(f"_p{i}")]
+    per_row = cells.groupBy("row_key").agg(*aggs)
+    tests = [F.when(F.col(f"_p{i}"), F.coalesce(compare(F.col(f"_v{i}"), c.op, c.operand), F.lit(False)))
+             .otherwise(F.lit(keep_missing)) for i, c in enumerate(conditions)]
     result = tests[0]
     for t in tests[1:]:
         result = (result & t) if mode.upper() == "AND" else (result | t)
-    return result
+    return per_row.where(result).select("row_key")
 
 
 def rows_matching(cells: DataFrame, conditions: Sequence[ValueCondition], mode: str = "AND",
                   keep_missing: bool = True) -> DataFrame:
-    """All cells of the rows whose newest values satisfy the conditions. One
-    shuffle by row key evaluates every row; de-duplication reuses it."""
+    """All cells of the rows whose newest values satisfy the conditions: the
+    passing row keys are semi-joined back, a join AQE splits when one row is
+    very large."""
     if not conditions:
         return distinct_cells(cells)
-    w = Window.partitionBy("row_key")
-    tagged = cells.withColumn("_ok", _row_test(conditions, mode, keep_missing, w))
-    return distinct_cells(tagged.where("_ok"))
+    keys = row_tests(cells, conditions, mode, keep_missing)
+    return distinct_cells(cells.join(keys, "row_key", "left_semi"))
 
 
 def cells_filter_column(cells: DataFrame, families: Sequence[str] | None = ("ext",),
@@ -268,11 +275,11 @@ def cells_delete(cells: DataFrame, keys: Sequence[str] | DataFrame, column: tupl
 
 
 def cells_purge(cells: DataFrame, start_ts: int, end_ts: int) -> DataFrame:
-    """Drop every whole row with any cell in ``[start_ts, end_ts)``: a window
-    per row key flags the row, so the table is shuffled once."""
-    w = Window.partitionBy("row_key")
-    hit = F.max(F.col("ts").between(start_ts, end_ts - 1)).over(w)
-    return distinct_cells(cells.withColumn("_purge", hit).where(~F.col("_purge")))
+    """Drop every whole row with any cell in ``[start_ts, end_ts)``: the
+    distinct keys touched in the range (de-duplicated map-side) are
+    anti-joined, a join AQE splits when one row is very large."""
+    touched = cells.where(F.col("ts").between(start_ts, end_ts - 1)).select("row_key").distinct()
+    return distinct_cells(cells.join(touched, "row_key", "left_anti"))
 
 
 def salted_key(key: Column) -> Column:
@@ -303,10 +310,10 @@ def cells_copy(cells: DataFrame, columns: Sequence[str] = ("info:area", "info:pr
 
 
 def cells_count(cells: DataFrame) -> DataFrame:
-    """Distinct rows, columns and cells, and stored rows. One shuffle by
-    row key; the three nested groupings reuse its partitioning."""
-    by_row = cells.repartition("row_key")
-    per_cell = by_row.groupBy(*COORDS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rows, columns and cells, and stored rows: three nested
+    groupings, each combined map-side before its shuffle, so no task sees
+    more than one partial row per key and input partition."""
+    per_cell = cells.groupBy(*COORDS).agg(F.count(F.lit(1)).alias("copies"))
     per_col = per_cell.groupBy("row_key", "family", "qualifier").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("stored"))
     per_row = per_col.groupBy("row_key").agg(

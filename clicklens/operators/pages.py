@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import action_ts, half_up_ratio
+from clicklens.operators.ranking import consecutive_pairs
 from clicklens.operators.sessions import in_date_range
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
@@ -24,12 +25,11 @@ def page_views(actions: DataFrame, start_date: str | None = None,
 
 def page_moves(views: DataFrame) -> DataFrame:
     """Each two directly consecutive views of a session as (from_page,
-    to_page); order is time, then page id. Sessions are small, so the window
-    partitions by session."""
-    w = Window.partitionBy("session_id").orderBy("ts", "page_id")
-    return (views.select(F.col("page_id").alias("from_page"),
-                         F.lead("page_id").over(w).alias("to_page"))
-            .where(F.col("to_page").isNotNull()))
+    to_page); order is time, then page id. Positions come from a global
+    range sort, so a session with a very large share of all views is still
+    spread over many tasks."""
+    pairs = consecutive_pairs(views, "session_id", ["ts", "page_id"], "page_id", "to_page")
+    return pairs.select(F.col("page_id").alias("from_page"), "to_page")
 
 
 def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int]]:

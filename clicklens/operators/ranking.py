@@ -51,3 +51,39 @@ def smallest_distinct(df: DataFrame, col: str, k: int) -> DataFrame:
 
     candidates = df.select(col).mapInPandas(smallest, f"{col} string")
     return candidates.distinct().orderBy(col).limit(k)
+
+
+def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column], rank_name: str = "rank",
+                       bounded_groups: bool = False) -> DataFrame:
+    """1-based rank of each row within its group, in ``order``.
+
+    Rows get a global position from a range sort on (groups, order), which
+    splits even a group holding a third of all rows over many tasks; a
+    group's rank is its position minus the group's first position. Set
+    ``bounded_groups`` when the number of groups has a known small bound (for
+    example one per hour of a date range) to broadcast the group starts.
+    """
+    ranked = global_rank(df, [F.asc(g) for g in groups] + list(order), "_gpos")
+    starts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
+    if bounded_groups:
+        starts = F.broadcast(starts)
+    return (ranked.join(starts, groups)
+            .withColumn(rank_name, F.col("_gpos") - F.col("_start") + 1)
+            .drop("_gpos", "_start"))
+
+
+def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str, next_name: str) -> DataFrame:
+    """(group, value, next value) for each two directly consecutive rows of a
+    group in ``order``.
+
+    Instead of a window per group (one task per group), rows get a global
+    position from a range sort and each row is joined to the row one
+    position further, an equi-join on a unique key that stays balanced
+    however large a group is; pairs that cross a group boundary are dropped.
+    """
+    ranked = global_rank(df.select(group, *order, value), [F.asc(group)] + [F.asc(c) for c in order], "_gpos")
+    here = ranked.select(group, value, "_gpos")
+    after = ranked.select(F.col(group).alias("_next_group"), F.col(value).alias(next_name),
+                          (F.col("_gpos") - 1).alias("_gpos"))
+    return (here.join(after, "_gpos").where(F.col(group) == F.col("_next_group"))
+            .select(group, value, next_name))

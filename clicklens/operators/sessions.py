@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import action_ts, half_up_ratio, id_list
+from clicklens.operators.ranking import rank_within_groups
 
 PROFILE_COLUMNS = ["session_id", "user_id", "search_keywords", "click_category_ids",
                    "start_time", "visit_length", "step_length"]
@@ -212,7 +213,8 @@ def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0) -> Da
     day's ``n_day`` sessions takes ``min(n_hour, n_hour * per_day div n_day)``
     sessions, the first ones in the order of ``md5(seed:session_id)``. The
     quotas come from two small aggregates (one row per hour and per day);
-    the draw is a window per (date, hour).
+    the rank within each hour comes from a global range sort, so an hour
+    holding a large share of all sessions is still split over many tasks.
     """
     s = sessions.select("session_id", "start_time", "search_keywords", "click_category_ids",
                         F.to_date("start_time").alias("_date"), F.hour("start_time").alias("_hour"))
@@ -227,8 +229,8 @@ def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0) -> Da
               .withColumn("per_day", F.expr(f"{int(total)} div days"))
               .withColumn("quota", F.least(F.col("n_hour"), F.expr("(n_hour * per_day) div n_day")))
               .select("_date", "_hour", "quota"))
-    order_key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id")))
-    w = Window.partitionBy("_date", "_hour").orderBy(order_key, F.col("session_id"))
-    ranked = s.join(F.broadcast(quotas), ["_date", "_hour"]).withColumn("rn", F.row_number().over(w))
-    return (ranked.where(F.col("rn") <= F.col("quota"))
+    s = s.withColumn("_key", F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id"))))
+    ranked = rank_within_groups(s, ["_date", "_hour"], [F.asc("_key"), F.asc("session_id")], "_rn",
+                                bounded_groups=True)
+    return (ranked.join(F.broadcast(quotas), ["_date", "_hour"]).where(F.col("_rn") <= F.col("quota"))
             .select("session_id", "start_time", "search_keywords", "click_category_ids"))

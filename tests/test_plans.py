@@ -33,12 +33,10 @@ def test_top_n_windows_limit_early(spark, root):
     assert plan(products.area_top_products(enriched)).count("WindowGroupLimit") >= 2
 
 
-def test_row_jobs_shuffle_once(spark, root):
+def test_cell_versions_limit_early(spark, root):
     c = read_table(spark, root, "cells")
-    for df in (cells.cells_count(c), cells.cells_purge(c, 0, 1),
-               cells.rows_matching(c, [cells.ValueCondition("info", "mode", "equal", "fwd")])):
-        body = plan(df).split("\n\n")[0]
-        assert body.count("Exchange") - body.count("BroadcastExchange") <= 2
+    for df in (cells.cells_latest(c), cells.cells_upsert(c, read_table(spark, root, "cell_puts"))):
+        assert plan(df).count("WindowGroupLimit") >= 2
 
 
 @pytest.mark.parametrize("query", [sessions.top_categories, pages.page_conversion, traffic.phone_region_traffic,
