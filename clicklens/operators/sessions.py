@@ -206,31 +206,38 @@ def sessions_per_hour(sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("session_count")))
 
 
-def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0) -> DataFrame:
+def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0,
+                    max_hour_rows: int = 2_000_000) -> DataFrame:
     """Sample without replacement, spread over days and hours by traffic.
 
     ``per_day = total div days``; each (date, hour) with ``n_hour`` of the
     day's ``n_day`` sessions takes ``min(n_hour, n_hour * per_day div n_day)``
-    sessions, the first ones in the order of ``md5(seed:session_id)``. The
-    quotas come from two small aggregates (one row per hour and per day);
-    the rank within each hour comes from a global range sort, so an hour
-    holding a large share of all sessions is still split over many tasks.
+    sessions, the first ones in the order of ``md5(seed:session_id)``.
+
+    The quotas come from a per-hour count, which has at most 24 rows per
+    calendar day and is collected. When every hour holds at most
+    ``max_hour_rows`` sessions, a window per hour draws the sample; when one
+    hour is larger, ranks come from a global range sort instead, which splits
+    that hour over many tasks.
     """
     s = sessions.select("session_id", "start_time", "search_keywords", "click_category_ids",
-                        F.to_date("start_time").alias("_date"), F.hour("start_time").alias("_hour"))
-    per_hour = s.groupBy("_date", "_hour").agg(F.count(F.lit(1)).alias("n_hour"))
-    # per_hour has at most 24 rows per calendar day, so these windows and the
-    # broadcast below are bounded by the date range, not by the data volume.
-    day_w = Window.partitionBy("_date")
-    all_w = Window.partitionBy()
-    quotas = (per_hour
-              .withColumn("n_day", F.sum("n_hour").over(day_w))
-              .withColumn("days", F.size(F.collect_set("_date").over(all_w)))
-              .withColumn("per_day", F.expr(f"{int(total)} div days"))
-              .withColumn("quota", F.least(F.col("n_hour"), F.expr("(n_hour * per_day) div n_day")))
-              .select("_date", "_hour", "quota"))
-    s = s.withColumn("_key", F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id"))))
-    ranked = rank_within_groups(s, ["_date", "_hour"], [F.asc("_key"), F.asc("session_id")], "_rn",
-                                bounded_groups=True)
+                        F.to_date("start_time").alias("_date"), F.hour("start_time").alias("_hour"),
+                        F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id"))).alias("_key"))
+    hours = s.groupBy("_date", "_hour").agg(F.count(F.lit(1)).alias("n_hour")).collect()
+    cols = ["session_id", "start_time", "search_keywords", "click_category_ids"]
+    if not hours:
+        return s.select(*cols).limit(0)
+    per_date: dict = {}
+    for r in hours:
+        per_date[r._date] = per_date.get(r._date, 0) + r.n_hour
+    per_day = int(total) // len(per_date)
+    quota_rows = [(r._date, r._hour, min(r.n_hour, r.n_hour * per_day // per_date[r._date])) for r in hours]
+    quotas = s.sparkSession.createDataFrame(quota_rows, "_date date, _hour int, quota long")
+    order = [F.asc("_key"), F.asc("session_id")]
+    if max(r.n_hour for r in hours) <= max_hour_rows:
+        w = Window.partitionBy("_date", "_hour").orderBy(*order)
+        ranked = s.withColumn("_rn", F.row_number().over(w))
+    else:
+        ranked = rank_within_groups(s, ["_date", "_hour"], order, "_rn", bounded_groups=True)
     return (ranked.join(F.broadcast(quotas), ["_date", "_hour"]).where(F.col("_rn") <= F.col("quota"))
-            .select("session_id", "start_time", "search_keywords", "click_category_ids"))
+            .select(*cols))

@@ -118,3 +118,13 @@ def test_page_flow_edges(spark):
     assert got == {(1, 2): 1, (2, 3): 1}
     conv = [(r.step, r.pv, r.rate) for r in pages.page_conversion(spark, df, [1, 2, 3, 4, 5]).orderBy("step").collect()]
     assert conv == [(1, 1, 1.0), (2, 1, 1.0), (3, 0, 0.0), (4, 0, None)]
+
+
+def test_sample_with_split_hours_matches_window(spark):
+    base = dt.datetime(2024, 3, 5, 7)
+    rows = [(f"s{i:03d}", base + dt.timedelta(hours=i % 3, days=i % 2), [], []) for i in range(120)]
+    df = spark.createDataFrame(rows, "session_id string, start_time timestamp, search_keywords array<string>, "
+                                     "click_category_ids array<bigint>")
+    small = sorted(r.session_id for r in sessions.sample_sessions(df, total=30, seed=3).collect())
+    split = sorted(r.session_id for r in sessions.sample_sessions(df, total=30, seed=3, max_hour_rows=5).collect())
+    assert small == split and len(small) > 0
