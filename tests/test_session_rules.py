@@ -4,7 +4,6 @@ and page-flow edge cases."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from clicklens.operators import pages, sessions
 from clicklens.plans.tasks import expand_task_params
