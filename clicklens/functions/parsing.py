@@ -77,3 +77,24 @@ def same_members(a: Column, b: Column) -> Column:
     """Same size and same members (as sets); false when either is null."""
     return F.coalesce((F.size(a) == F.size(b)) & (F.size(F.array_except(a, b)) == 0)
                       & (F.size(F.array_except(b, a)) == 0), F.lit(False))
+
+
+def day_key_from_epoch_ms(ms: Column) -> Column:
+    """``yyyyMMdd`` (UTC) of an epoch-milliseconds value."""
+    return F.date_format(F.timestamp_millis(ms), "yyyyMMdd")
+
+
+def date_hour_key(ts: Column) -> Column:
+    """``yyyy-MM-dd_HH`` reporting key of a timestamp."""
+    return F.date_format(ts, "yyyy-MM-dd_HH")
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` (negative when reversed)."""
+    return F.unix_seconds(later) - F.unix_seconds(earlier)
+
+
+def on_day(ts: Column, as_of: Column, days_back: int = 0) -> Column:
+    """True when ``ts`` falls on the date ``days_back`` days before ``as_of``'s
+    date (0: the same day, 1: the day before)."""
+    return F.to_date(ts) == F.date_sub(F.to_date(as_of), days_back)

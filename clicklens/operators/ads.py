@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import whole_number
+from clicklens.operators.relational import period_stats
 
 RECORD_KEY = ["topic", "partition", "offset"]
 CLICK_COLUMNS = ["partition", "offset", "event_ts", "date", "province", "city", "user_id", "ad_id"]
@@ -86,13 +87,10 @@ def delivery_latency(clicks_df: DataFrame, all_records: DataFrame) -> DataFrame:
     d = (clicks_df.crossJoin(F.broadcast(latest))
          .withColumn("delay", F.unix_millis("broker_ts") - F.col("epoch_ms"))
          .withColumn("recent", F.col("broker_ts") >= F.col("_latest") - F.expr("INTERVAL 24 HOURS")))
-    per = d.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("delay").alias("total_ms"), F.min("delay").alias("min_ms"),
-        F.max("delay").alias("max_ms"), F.count_if("recent").alias("recent_n"),
-        F.sum(F.when(F.col("recent"), F.col("delay"))).alias("_recent_total"))
-    return per.select("partition", "n", "total_ms", "min_ms", "max_ms",
-                      F.expr("total_ms div n").alias("mean_ms"), "recent_n",
-                      F.expr("CASE WHEN recent_n > 0 THEN _recent_total div recent_n END").alias("recent_mean_ms"))
+    stats = period_stats(d, "partition", "delay", "recent")
+    return stats.select("partition", "n", F.col("total").alias("total_ms"), F.col("min").alias("min_ms"),
+                        F.col("max").alias("max_ms"), F.col("mean").alias("mean_ms"), "recent_n",
+                        F.col("recent_mean").alias("recent_mean_ms"))
 
 
 def top_users_per_ad(clicks_df: DataFrame, n: int = 3) -> DataFrame:

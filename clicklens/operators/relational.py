@@ -80,3 +80,15 @@ def join_left_fill(keys: DataFrame, *counts: DataFrame, on: str = "category_id")
             if name != on:
                 out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)))
     return out
+
+
+def period_stats(df: DataFrame, key: str, value: str, recent: str) -> DataFrame:
+    """Count, total, min, max and integer mean (toward zero) of ``value`` per
+    key, overall and over the rows flagged by the boolean column ``recent``
+    (0 and null when none). All partial aggregates, combined map-side."""
+    per = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.min(value).alias("min"),
+        F.max(value).alias("max"), F.count_if(F.col(recent)).alias("recent_n"),
+        F.sum(F.when(F.col(recent), F.col(value))).alias("_recent_total"))
+    return per.select(key, "n", "total", "min", "max", F.expr("total div n").alias("mean"), "recent_n",
+                      F.expr("CASE WHEN recent_n > 0 THEN _recent_total div recent_n END").alias("recent_mean"))

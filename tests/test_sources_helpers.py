@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from clicklens.functions.parsing import chunks, half_up_ratio, id_list, same_members
+from clicklens.functions.parsing import (chunks, date_hour_key, day_key_from_epoch_ms, half_up_ratio, id_list,
+                                         on_day, same_members, seconds_between)
 from clicklens.operators.relational import average_by_key, join_left_fill, join_parent_child, top_n_per_group
 from clicklens.sources.sinks import sink_by_key, sink_text
 from clicklens.sources.text import scan_delimited, scan_quoted, scan_text
@@ -58,3 +59,13 @@ def test_relational_helpers(spark):
     top = top_n_per_group(spark.createDataFrame([("g", 9.0), ("g", 100.0), ("g", 10.0), ("h", 1.0)],
                                                 "g string, s double"), "g", "s", 2)
     assert sorted((r.g, r.s) for r in top.collect()) == [("g", 10.0), ("g", 100.0), ("h", 1.0)]
+
+
+def test_time_helpers(spark):
+    r = spark.range(1).select(
+        day_key_from_epoch_ms(F.lit(1709337599999)).alias("d"),
+        date_hour_key(F.to_timestamp(F.lit("2024-03-05 07:04:09"))).alias("h"),
+        seconds_between(F.to_timestamp(F.lit("2024-03-05 07:04:09")), F.to_timestamp(F.lit("2024-03-05 07:00:00"))).alias("s"),
+        on_day(F.to_timestamp(F.lit("2024-03-04 23:59:59")), F.to_timestamp(F.lit("2024-03-05 01:00:00")), 1).alias("y"),
+        on_day(F.to_timestamp(F.lit("2024-03-04 23:59:59")), F.to_timestamp(F.lit("2024-03-05 01:00:00"))).alias("t")).first()
+    assert tuple(r) == ("20240301", "2024-03-05_07", 249, True, False)
