@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import action_ts, half_up_ratio
-from clicklens.operators.ranking import consecutive_pairs
+from clicklens.operators.ranking import consecutive_pairs, global_rank
 from clicklens.operators.sessions import in_date_range
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
@@ -91,3 +91,15 @@ def actions_per_page(actions: DataFrame) -> DataFrame:
     """Rows and distinct sessions per page id (null is its own page)."""
     return actions.groupBy("page_id").agg(F.count(F.lit(1)).alias("action_count"),
                                           F.count_distinct("session_id").alias("session_count"))
+
+
+def session_pages_long(actions: DataFrame) -> DataFrame:
+    """Each session's page views as (session_id, position, page_id) rows in
+    time order (equal times by page id): the long form of
+    ``collect_session_pages``. Positions come from a global range sort and
+    each session's first position (a partial aggregate), so a very long
+    session never has to fit in one array or one task."""
+    ranked = global_rank(page_views(actions), [F.asc("session_id"), F.asc("ts"), F.asc("page_id")], "_gpos")
+    starts = ranked.groupBy("session_id").agg(F.min("_gpos").alias("_start"))
+    return ranked.join(starts, "session_id").select(
+        "session_id", (F.col("_gpos") - F.col("_start") + 1).cast("int").alias("position"), "page_id")

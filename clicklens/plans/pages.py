@@ -47,6 +47,10 @@ def collect_session_pages(spark: SparkSession, root: str) -> DataFrame:
     return ops.collect_session_pages(_actions(spark, root))
 
 
+def session_pages_long(spark: SparkSession, root: str) -> DataFrame:
+    return ops.session_pages_long(_actions(spark, root))
+
+
 def actions_per_page(spark: SparkSession, root: str) -> DataFrame:
     return ops.actions_per_page(_actions(spark, root))
 
@@ -115,3 +119,7 @@ SELECT session_id, list(page_id ORDER BY ts, page_id) AS pages FROM w GROUP BY s
 
 ACTIONS_PER_PAGE_SQL = """SELECT page_id, count(*) AS action_count, count(DISTINCT session_id) AS session_count
 FROM user_visit_action GROUP BY page_id"""
+
+SESSION_PAGES_LONG_SQL = f"""WITH {_VIEWS.format(range='')}
+SELECT session_id, CAST(row_number() OVER (PARTITION BY session_id ORDER BY ts, page_id) AS INTEGER) AS position, page_id
+FROM w"""

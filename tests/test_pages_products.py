@@ -62,3 +62,8 @@ def test_product_status_fields(spark, odd_root):
 
 def test_click_product_names(spark, root, con):
     check(products.click_product_names(spark, root), con, products.CLICK_PRODUCT_NAMES_SQL)
+
+
+def test_session_pages_long(spark, root, con):
+    check(pages.session_pages_long(spark, root), con, pages.SESSION_PAGES_LONG_SQL,
+          columns=["session_id", "position", "page_id"])
