@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A side is broadcast only when it has at most this many rows.
@@ -62,8 +62,9 @@ def join_sort_merge(a: DataFrame, b: DataFrame, on: Sequence[str] | str, how: st
 
 
 def top_n_per_group(df: DataFrame, key: str, order: str, n: int = 3, rank_name: str = "rank") -> DataFrame:
-    """Largest ``order`` values per key, ordered by the column's type."""
-    from pyspark.sql import Window
+    """Largest ``order`` values per key, ordered by the column's type (so 100
+    beats 9); the remaining columns break ties. The ``<= n`` filter lets
+    Spark keep n rows per key and partition before the shuffle."""
     w = Window.partitionBy(key).orderBy(F.desc(order), *[F.asc(c) for c in df.columns if c not in (key, order)])
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
