@@ -16,7 +16,7 @@ FORUM_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 ROW_LINE = r"^\s*<row[\s/].*/>\s*$"
 # Non-characters XML 1.0 forbids in documents.
 NON_XML_CHARS = "[\\x{FFFE}\\x{FFFF}]"
-_XML_OPTIONS = {"mode": "PERMISSIVE", "attributePrefix": "", "rowTag": "row",
+_XML_OPTIONS = {"mode": "PERMISSIVE", "attributePrefix": "", "rowTag": "row", "ignoreSurroundingSpaces": "false",
                 "columnNameOfCorruptRecord": "_corrupt"}
 
 

@@ -70,3 +70,18 @@ def test_session_analysis_job_reruns(spark, root, con):
 def test_missing_task_fails(spark, root):
     with pytest.raises(KeyError):
         plans.session_analysis_job(spark, root, task_id=999)
+
+
+def test_sample_sessions_quota_law(spark, root, con):
+    got = plans.sample_sessions(spark, root, total=300, seed=7)
+    per_hour = {(str(r.d), r.h): r.n for r in got.selectExpr("to_date(start_time) AS d", "hour(start_time) AS h")
+                .groupBy("d", "h").count().withColumnRenamed("count", "n").collect()}
+    quotas = con.execute(f"""WITH {plans.filtered_sessions_sql()},
+      h AS (SELECT CAST(start_time AS DATE) AS d, hour(start_time) AS h, count(*) AS n FROM f GROUP BY 1, 2),
+      dd AS (SELECT d, sum(n) AS nd FROM h GROUP BY d),
+      k AS (SELECT 300 // count(*) AS per_day FROM dd)
+      SELECT CAST(h.d AS VARCHAR), h.h, least(h.n, (h.n * k.per_day) // dd.nd) AS q
+      FROM h JOIN dd USING (d), k""").fetchall()
+    want = {(d, h): q for d, h, q in quotas if q > 0}
+    assert per_hour == want
+    assert got.select("session_id").distinct().count() == got.count()
