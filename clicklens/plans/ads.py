@@ -31,10 +31,13 @@ def stream_parse_ad_clicks(spark: SparkSession, root: str, feed_dir: str | None
 
 
 def stream_ad_click_counts(spark: SparkSession, root: str, watermark: str | None = None,
-                           feed_dir: str | None = None) -> DataFrame:
+                           feed_dir: str | None = None, dedupe_delay: str | None = None) -> DataFrame:
+    """Running daily counts per user and ad. ``watermark`` bounds the
+    counting state by event time; ``dedupe_delay`` bounds the record-key
+    state by broker time."""
     run = fresh_dir(spark, "ad-counts")
     stream.start_running_counts(_feed(spark, root, feed_dir), f"{run}/counts", f"{run}/_checkpoint",
-                                watermark).awaitTermination()
+                                watermark, dedupe_delay=dedupe_delay).awaitTermination()
     return stream.current_counts(spark, f"{run}/counts")
 
 

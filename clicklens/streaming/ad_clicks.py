@@ -70,10 +70,10 @@ def _batch_writer(folder: str, fmt: str = "parquet") -> Callable[[DataFrame, int
 
 
 def start_parse(feed: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
+                trigger: dict | None = None, dedupe_delay: str | None = None) -> StreamingQuery:
     """Parsed rows to ``out_dir`` and unparsable records, unchanged with their
     status, to ``quarantine_dir``; one folder per micro-batch in each."""
-    parsed = parse_stream(feed)
+    parsed = parse_stream(feed, dedupe_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -86,7 +86,7 @@ def start_parse(feed: DataFrame, out_dir: str, quarantine_dir: str, checkpoint:
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def running_counts(feed: DataFrame, watermark: str | None = None) -> DataFrame:
+def running_counts(feed: DataFrame, watermark: str | None = None, dedupe_delay: str | None = None) -> DataFrame:
     """Running clicks per (date, user, ad) as a streaming aggregation.
 
     Without a watermark, state is kept for every day and late records count
@@ -94,7 +94,7 @@ def running_counts(feed: DataFrame, watermark: str | None = None) -> DataFrame:
     so state of days behind the watermark is dropped along with later
     records for them.
     """
-    clicks = parsed_clicks(parse_stream(feed))
+    clicks = parsed_clicks(parse_stream(feed, dedupe_delay))
     if watermark:
         return (clicks.withWatermark("event_ts", watermark)
                 .groupBy(F.window("event_ts", "1 day").alias("w"), "user_id", "ad_id")
@@ -104,10 +104,10 @@ def running_counts(feed: DataFrame, watermark: str | None = None) -> DataFrame:
 
 
 def start_running_counts(feed: DataFrame, out_dir: str, checkpoint: str, watermark: str | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, dedupe_delay: str | None = None) -> StreamingQuery:
     """Updated counts of each micro-batch to ``out_dir/batch_id=<b>``."""
     use_rocksdb_state(feed.sparkSession)
-    return (running_counts(feed, watermark).writeStream.outputMode("update")
+    return (running_counts(feed, watermark, dedupe_delay).writeStream.outputMode("update")
             .foreachBatch(_batch_writer(out_dir)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -120,11 +120,11 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_blacklist(feed: DataFrame, out_dir: str, checkpoint: str, threshold: int = 100,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, dedupe_delay: str | None = None) -> StreamingQuery:
     """Users crossing ``threshold`` clicks on one ad in one day, written per
     batch; the blacklist is the distinct users over all batches."""
     use_rocksdb_state(feed.sparkSession)
-    flagged = running_counts(feed).where(F.col("click_count") >= threshold).select("user_id")
+    flagged = running_counts(feed, dedupe_delay=dedupe_delay).where(F.col("click_count") >= threshold).select("user_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
@@ -186,7 +186,8 @@ def prior_totals(spark: SparkSession, state_dir: str, dates: list, batch_id: int
 
 
 def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, threshold: int = 100,
-                          trigger: dict | None = None, compact_every: int = 50) -> StreamingQuery:
+                          trigger: dict | None = None, compact_every: int = 50,
+                          dedupe_delay: str | None = None) -> StreamingQuery:
     """The blacklist feedback loop.
 
     Each micro-batch b drops clicks of users listed by batches before b,
@@ -203,7 +204,7 @@ def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, thre
     """
     spark = feed.sparkSession
     counts_dir, blacklist_dir = f"{state_dir}/counts", f"{state_dir}/blacklist"
-    clicks = parsed_clicks(parse_stream(feed))
+    clicks = parsed_clicks(parse_stream(feed, dedupe_delay))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)

@@ -63,3 +63,7 @@ def test_ad_daily_reach_approx(spark, odd_root, con):
         assert int(n * 0.9) <= got[k] <= -(-n * 11 // 10)
         within5 += abs(got[k] - n) <= 0.05 * n + 1
     assert within5 >= 0.95 * len(exact)
+
+
+def test_bounded_dedupe_state_gives_the_same_counts(spark, odd_root, con):
+    check(ads.stream_ad_click_counts(spark, odd_root, dedupe_delay="1 hour"), con, ads.STREAM_AD_CLICK_COUNTS_SQL)
