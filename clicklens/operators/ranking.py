@@ -30,14 +30,24 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") ->
             .sortWithinPartitions(rank_name))
 
 
-def smallest_distinct(df: DataFrame, col: str, k: int) -> DataFrame:
+def smallest_distinct(df: DataFrame, col: str, k: int, rows_per_value: int = 64) -> DataFrame:
     """The ``k`` smallest distinct values of a string column, in order.
 
-    Each partition keeps only its own ``k`` smallest distinct values (an
-    Arrow-batched pass over the partition), so at most ``k`` values per
-    partition reach the final distinct top-k instead of every distinct
-    value of the table.
+    First a plain top-n of ``k * rows_per_value`` rows (each partition keeps
+    its own top-n, then they merge; no full shuffle): when those rows hold at
+    least ``k`` distinct values, or are all the rows there are, the first
+    ``k`` distinct ones are the answer. Otherwise, when some values repeat
+    very often, each partition proposes only its own ``k`` smallest distinct
+    values (one Arrow-batched pass per partition) and the final top-k runs
+    over at most ``k`` candidates per partition.
     """
+    n = k * rows_per_value
+    top = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).orderBy(col).limit(n).collect()]
+    distinct = list(dict.fromkeys(top))
+    spark = df.sparkSession
+    if len(distinct) >= k or len(top) < n:
+        return spark.createDataFrame([(v,) for v in distinct[:k]], f"{col} string")
+
     import pandas as pd
 
     def smallest(batches):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import cells as ops
 from clicklens.operators.cells import ValueCondition
+from clicklens.operators.ranking import smallest_distinct
 from clicklens.plans import cells
 from tests.oracle import assert_same_rows, check, duck, spark_rows, sql_rows
 
@@ -153,3 +154,11 @@ def test_cells_secondary_index(spark, odd_root, con, scratch_dir):
 
 def test_phone_traffic_calls_outer(spark, odd_root, con):
     check(cells.phone_traffic_calls_outer(spark, odd_root), con, cells.PHONE_TRAFFIC_CALLS_OUTER_SQL)
+
+
+def test_paging_with_one_very_wide_row(spark):
+    rows = [("a", "info", f"q{i}", 1, "v") for i in range(300)] + [(k, "info", "q", 1, "v") for k in "bcdef"]
+    df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, value string")
+    assert [r.row_key for r in smallest_distinct(df, "row_key", 3, rows_per_value=2).collect()] == ["a", "b", "c"]
+    assert [r.row_key for r in smallest_distinct(df, "row_key", 3).collect()] == ["a", "b", "c"]
+    assert sorted({r.row_key for r in ops.cells_page(df, "a", 2).collect()}) == ["b", "c"]
