@@ -19,30 +19,39 @@ def _actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_visit_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rows of the action table over all 13 columns."""
     return ops.dedupe_rows(_actions(spark, root))
 
 
 def order_product_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed product of every order or payment action, with its role and 1-based place in the
+    list."""
     return ops.order_product_lines(_actions(spark, root))
 
 
 def paid_orders_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: distinct ordered and paid product ids, whether they agree, and the ordered ids never paid."""
     return ops.paid_orders_reconcile(_actions(spark, root))
 
 
 def visit_time_columns(spark: SparkSession, root: str, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Typed action time, hour and day keys, and the distance in seconds to ``as_of``."""
     return ops.visit_time_columns(_actions(spark, root), as_of)
 
 
 def unpack_session_records(spark: SparkSession, root: str) -> DataFrame:
+    """Session profiles packed as ``key=value|...`` records, read back, and rewritten with one field replaced."""
     return ops.unpack_session_records(session_ops.session_aggregate(_actions(spark, root)))
 
 
 def hot_user_keys(spark: SparkSession, root: str, fraction: float = 0.05) -> DataFrame:
+    """Users holding at least ``fraction`` of all actions, ranked by frequency."""
     return skew.hot_keys(_actions(spark, root), "user_id", fraction)
 
 
 def user_action_counts_skewed(spark: SparkSession, root: str) -> DataFrame:
+    """Actions, distinct sessions and first and last date per user, computed in two phases so a hot user is
+    spread out."""
     return skew.per_user_activity(_actions(spark, root))
 
 

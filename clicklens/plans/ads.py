@@ -63,6 +63,7 @@ def stream_restart_ad_counts(spark: SparkSession, root: str, feed_dir: str | Non
 
 def stream_blacklist(spark: SparkSession, root: str, threshold: int = 100,
                      feed_dir: str | None = None) -> DataFrame:
+    """Users reaching ``threshold`` clicks on one ad in one day, detected by a streaming job over the feed."""
     run = fresh_dir(spark, "ad-blacklist")
     stream.start_blacklist(_feed(spark, root, feed_dir), f"{run}/blacklist", f"{run}/_checkpoint",
                            threshold).awaitTermination()
@@ -99,6 +100,7 @@ def _clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_clicks_excluding_blacklist(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
+    """Daily clicks and users per ad after removing every user who ever reached the threshold."""
     return ops.clicks_excluding_blacklist(_clicks(spark, root), threshold)
 
 
@@ -126,19 +128,23 @@ def ad_log_quality_counters(spark: SparkSession, root: str, target: str | None =
 
 
 def ad_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed partition: delay statistics of broker time over event time, overall and for the last 24 hours."""
     log = read_table(spark, root, FEED_TABLE)
     return ops.delivery_latency(ops.clicks(log), log)
 
 
 def top_users_per_ad(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """For each ad, its ``n`` users with the most clicks (ties by user id)."""
     return ops.top_users_per_ad(_clicks(spark, root), n)
 
 
 def ad_city_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks for every pair of city and ad, zero included."""
     return ops.city_ad_grid(_clicks(spark, root), read_table(spark, root, "city_info"))
 
 
 def ad_daily_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct users per ad and day."""
     return ops.daily_reach_approx(_clicks(spark, root))
 
 

@@ -42,17 +42,20 @@ def sorted_cells_export(spark: SparkSession, root: str, parts: int = 16, target:
 
 def cells_bulk_import(spark: SparkSession, root: str, import_ts: int = DEFAULT_IMPORT_TS,
                       target: str | None = None) -> DataFrame:
+    """User rows unpivoted into cells, one per non-null field, written as a cell table."""
     users = read_table(spark, root, "user_info")
     cells = ops.cells_from_rows(users, "user_id", USER_FIELDS, import_ts)
     return write_cell_table(cells, target or shared_dir(spark, "tables", "user_cells"))
 
 
 def cells_to_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The newest info cells of each call record as one typed wide row."""
     return ops.cells_to_rows(_cells(spark, root))
 
 
 def cells_latest(spark: SparkSession, root: str, versions: int = 1, min_ts: int | None = None,
                  max_ts: int | None = None, at_ts: int | None = None) -> DataFrame:
+    """The newest ``versions`` versions of every cell, optionally within a time range."""
     return ops.cells_latest(_cells(spark, root), versions, min_ts, max_ts, at_ts)
 
 
@@ -72,27 +75,32 @@ def cells_get(spark: SparkSession, root: str, keys: Sequence[str] | None = None)
 
 def cells_scan(spark: SparkSession, root: str, start: str | None = "138", stop: str | None = "139",
                families: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct cells with ``start <= row_key < stop``, optionally narrowed to families or columns."""
     return ops.cells_scan(_cells(spark, root), start, stop, families, columns)
 
 
 def cells_filter_key(spark: SparkSession, root: str, op: str = "prefix", pattern: str = "139") -> DataFrame:
+    """Distinct cells whose row key passes a prefix, comparison, substring or regular-expression test."""
     return ops.cells_filter_key(_cells(spark, root), op, pattern)
 
 
 def cells_filter_value(spark: SparkSession, root: str,
                        conditions: Sequence[ValueCondition] = DEFAULT_CONDITIONS,
                        mode: str = "AND", keep_missing: bool = True) -> DataFrame:
+    """All cells of the rows whose newest values pass the conditions."""
     return ops.rows_matching(_cells(spark, root), conditions, mode, keep_missing)
 
 
 def cells_filter_column(spark: SparkSession, root: str, families: Sequence[str] | None = ("ext",),
                         qualifier_prefixes: Sequence[str] | None = ("tag_",)) -> DataFrame:
+    """Distinct cells of the given families whose qualifier starts with one of the prefixes."""
     return ops.cells_filter_column(_cells(spark, root), families, qualifier_prefixes)
 
 
 def cells_page(spark: SparkSession, root: str, after: str | None = None, size: int = 10,
                conditions: Sequence[ValueCondition] | None = None, mode: str = "AND",
                keep_missing: bool = True) -> DataFrame:
+    """All cells of the next ``size`` rows after ``after`` in key order."""
     return ops.cells_page(_cells(spark, root), after, size, conditions, mode, keep_missing)
 
 
@@ -129,11 +137,13 @@ def cells_salt_keys(spark: SparkSession, root: str, split_points: Sequence[str]
 
 def cells_copy(spark: SparkSession, root: str, columns: Sequence[str] = ("info:area", "info:price"),
                target: str | None = None) -> DataFrame:
+    """Distinct cells of the chosen families or columns, written to a new cell table."""
     copied = ops.cells_copy(_cells(spark, root), columns)
     return write_cell_table(copied, target or fresh_dir(spark, "cells-copy"))
 
 
 def cells_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rows, columns and cells, and stored rows of the cell table."""
     return ops.cells_count(_cells(spark, root))
 
 
@@ -147,6 +157,7 @@ def cells_secondary_index(spark: SparkSession, root: str, target: str | None = N
 
 
 def phone_traffic_calls_outer(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic totals and call counts per phone, full outer joined."""
     totals = traffic_ops.traffic_totals(traffic_ops.parse_traffic(read_table(spark, root, "traffic_log")))
     calls = ops.call_counts(_cells(spark, root))
     return (totals.select("phone", F.col("total").alias("total_bytes"))

@@ -21,11 +21,13 @@ def _actions(spark: SparkSession, root: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, root: str, flow: Sequence[int] = ops.DEFAULT_FLOW,
                      start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Occurrences of direct page moves that are adjacent steps of ``flow``."""
     return ops.page_transitions(_actions(spark, root), flow, start_date, end_date)
 
 
 def page_conversion(spark: SparkSession, root: str, flow: Sequence[int] = ops.DEFAULT_FLOW,
                     start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Step-by-step conversion rates along ``flow``."""
     return ops.page_conversion(spark, _actions(spark, root), flow, start_date, end_date)
 
 
@@ -44,14 +46,17 @@ def page_conversion_job(spark: SparkSession, root: str, task_id: int = 1) -> Dat
 
 
 def collect_session_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each session's pages in time order as one list."""
     return ops.collect_session_pages(_actions(spark, root))
 
 
 def session_pages_long(spark: SparkSession, root: str) -> DataFrame:
+    """Each session's pages in time order as (session_id, position, page_id) rows."""
     return ops.session_pages_long(_actions(spark, root))
 
 
 def actions_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """Actions and distinct sessions per page id."""
     return ops.actions_per_page(_actions(spark, root))
 
 

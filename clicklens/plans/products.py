@@ -19,12 +19,14 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def enrich_product_clicks(spark: SparkSession, root: str, start_date: str | None = None,
                           end_date: str | None = None) -> DataFrame:
+    """Valid product clicks in the date range with city, area, product name and status."""
     clicks = ops.product_clicks(spread(_t(spark, root, "user_visit_action")), start_date, end_date)
     return ops.enrich_product_clicks(clicks, _t(spark, root, "city_info"), _t(spark, root, "product_info"))
 
 
 def area_product_clicks(spark: SparkSession, root: str, start_date: str | None = None,
                         end_date: str | None = None) -> DataFrame:
+    """Clicks per area and product with the distinct ``id:name`` cities they came from."""
     clicks = ops.product_clicks(spread(_t(spark, root, "user_visit_action")), start_date, end_date)
     return ops.area_product_clicks(ops.clicks_with_cities(clicks, _t(spark, root, "city_info")))
 
@@ -47,18 +49,22 @@ def area_top3_product_job(spark: SparkSession, root: str, task_id: int = 2, n: i
 
 
 def city_labels(spark: SparkSession, root: str, sep: str = ":") -> DataFrame:
+    """``id<sep>name`` and ``id<sep>area`` labels of every city."""
     return ops.city_labels(_t(spark, root, "city_info"), sep)
 
 
 def area_city_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct city names of each area, comma-joined."""
     return ops.area_city_lists(_t(spark, root, "city_info"))
 
 
 def product_status_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level ``product_status`` and ``weight_g`` of each product's JSON as text."""
     return ops.product_status_fields(_t(spark, root, "product_info"))
 
 
 def click_product_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every click with its product name; clicks on unknown products keep an empty name."""
     return ops.click_product_names(_t(spark, root, "user_visit_action"), _t(spark, root, "product_info"))
 
 

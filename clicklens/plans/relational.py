@@ -13,10 +13,12 @@ from clicklens.sources.tables import read_table
 
 
 def customer_orders_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Orders joined to their customers (customers broadcast when small), by customer then order."""
     return ops.customer_orders_sorted(read_table(spark, root, "orders"), read_table(spark, root, "customer"))
 
 
 def customer_average_order(spark: SparkSession, root: str) -> DataFrame:
+    """Number of priced orders and their mean price per customer."""
     return ops.average_by_key(read_table(spark, root, "orders"), "o_custkey", "o_totalprice",
                               "order_count", "avg_totalprice")
 
@@ -55,6 +57,7 @@ def sql_with_functions(spark: SparkSession, root: str, query: str = CLICK_LABELS
 
 
 def normalize_user_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased profession, missing-profession flag, city without edge commas and two-digit age text."""
     users = read_table(spark, root, "user_info")
     return users.select("user_id", C.lower_text("professional").alias("professional_lower"),
                         C.is_missing("professional").alias("professional_missing"),

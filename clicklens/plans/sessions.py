@@ -56,10 +56,12 @@ def filter_sessions(spark: SparkSession, root: str, task_id: int = 3) -> DataFra
 
 
 def session_length_stats(spark: SparkSession, root: str, task_id: int = 3) -> DataFrame:
+    """Share of the task's sessions in each duration and step-count bucket."""
     return ops.session_length_stats(filter_sessions(spark, root, task_id))
 
 
 def sessions_per_hour(spark: SparkSession, root: str, task_id: int = 3) -> DataFrame:
+    """Number of the task's sessions starting in each date and hour."""
     return ops.sessions_per_hour(filter_sessions(spark, root, task_id))
 
 
@@ -73,15 +75,18 @@ def sample_sessions(spark: SparkSession, root: str, task_id: int = 3, total: int
 
 
 def session_details(spark: SparkSession, root: str, task_id: int = 3) -> DataFrame:
+    """All raw actions, in the task's date range, of the sessions that pass its filter."""
     p = load_task(spark, root, task_id)
     return _details(spark, root, p, _filtered(spark, root, p))
 
 
 def category_counts(spark: SparkSession, root: str, task_id: int = 3) -> DataFrame:
+    """Clicks, orders and payments per category over the task's session actions."""
     return ops.category_counts(session_details(spark, root, task_id))
 
 
 def top_categories(spark: SparkSession, root: str, task_id: int = 3, n: int = 10) -> DataFrame:
+    """The task's ``n`` categories with most clicks, then orders, then payments."""
     return ops.top_categories(category_counts(spark, root, task_id), n)
 
 
@@ -99,6 +104,7 @@ def top_sessions_per_category(spark: SparkSession, root: str, task_id: int = 3,
 
 
 def touched_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct categories with the roles (click, order, pay) they appear in."""
     return ops.touched_categories(_actions(spark, root))
 
 

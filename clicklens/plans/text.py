@@ -19,10 +19,12 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Case-sensitive counts of space-, tab- and newline-separated words in the documents."""
     return ops.word_count(_docs(spark, root))
 
 
 def words_by_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Words ranked by count, most frequent first (ties by word)."""
     return ops.words_by_frequency(ops.word_count(_docs(spark, root)))
 
 
@@ -47,6 +49,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_forum_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed columns of every well-formed one-line ``<row/>`` element; other lines are skipped."""
     rows, _ = forum.scan_forum_rows(_lines(spark, root))
     return rows
 
@@ -58,6 +61,7 @@ def forum_scan_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def markup_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the ASCII words of forum comment texts after lower-casing and entity decoding."""
     return forum.markup_word_count(_lines(spark, root))
 
 
@@ -72,6 +76,7 @@ def users_by_access_year(spark: SparkSession, root: str, min_year: int = 2013,
 
 
 def sanitize_forum_text(spark: SparkSession, root: str) -> DataFrame:
+    """Forum lines without control and non-character code points, with the number removed."""
     return forum.sanitize_lines(_lines(spark, root))
 
 

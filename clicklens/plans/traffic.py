@@ -42,14 +42,17 @@ def traffic_by_phone_prefix(spark: SparkSession, root: str, target: str | None =
 
 
 def phone_region_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, distinct phones and bytes per region of the phone prefix."""
     return ops.region_traffic(_parsed(spark, root)).select("region", "lines", "phones", "up", "down", "total")
 
 
 def traffic_secondary_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed traffic lines by up bytes, then down bytes, both descending."""
     return ops.secondary_sort(_parsed(spark, root))
 
 
 def traffic_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, non-empty lines, code points, parsed lines and up bytes of the traffic files."""
     return ops.line_totals(read_table(spark, root, "traffic_log"))
 
 

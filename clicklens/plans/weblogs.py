@@ -26,21 +26,25 @@ def clean_access_log(spark: SparkSession, root: str, target: str | None = None)
 
 
 def normalize_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """IPv4 and MAC addresses as numbers and canonical text."""
     return ops.normalize_addresses(_log(spark, root))
 
 
 def fingerprint_requests(spark: SparkSession, root: str) -> DataFrame:
+    """MD5 (upper-case and short) and SHA-1 digests of each distinct request."""
     return ops.fingerprint_requests(_log(spark, root))
 
 
 def type_audit_access_log(spark: SparkSession, root: str,
                           type_map: Mapping[str, str] = DEFAULT_TYPE_MAP,
                           columns: list[str] | None = None) -> DataFrame:
+    """Columns typed by a case-insensitive name-to-type map; values that do not fit become null."""
     return ops.type_audit(_log(spark, root), type_map,
                           columns or ["remote_addr", "status", "body_bytes_sent"])
 
 
 def large_responses(spark: SparkSession, root: str, min_bytes: int = 100000) -> DataFrame:
+    """Rows whose response size, read as a number, exceeds ``min_bytes``."""
     return ops.large_responses(_log(spark, root), min_bytes)
 
 
