@@ -37,6 +37,7 @@ def parsed_click(value: Column) -> Column:
 
 
 def record_status(value: Column, parsed: Column) -> Column:
+    """``parsed``, ``empty`` (null or empty value) or ``malformed``."""
     return (F.when(value.isNull() | (value == ""), F.lit("empty"))
             .when(parsed.isNull(), F.lit("malformed")).otherwise(F.lit("parsed")))
 
@@ -47,12 +48,14 @@ def broker_ts(col: str = "timestamp") -> Column:
 
 
 def with_parsed(records: DataFrame) -> DataFrame:
+    """Records with their typed fields (``_p``, null when unparsable) and status."""
     p = parsed_click(F.col("value"))
     return (records.withColumn("_p", p)
             .withColumn("status", record_status(F.col("value"), F.col("_p"))))
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset): a redelivered record counts once."""
     return log.dropDuplicates(RECORD_KEY)
 
 
@@ -65,10 +68,12 @@ def clicks(log: DataFrame) -> DataFrame:
 
 
 def daily_counts(clicks_df: DataFrame) -> DataFrame:
+    """Clicks per (date, user, ad), combined map-side."""
     return clicks_df.groupBy("date", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def blacklist(counts: DataFrame, threshold: int = 100) -> DataFrame:
+    """Distinct users with at least ``threshold`` clicks on one ad in one day."""
     return counts.where(F.col("click_count") >= threshold).select("user_id").distinct()
 
 
@@ -94,6 +99,8 @@ def delivery_latency(clicks_df: DataFrame, all_records: DataFrame) -> DataFrame:
 
 
 def top_users_per_ad(clicks_df: DataFrame, n: int = 3) -> DataFrame:
+    """Each ad's ``n`` users with most clicks (ties by user id), ranked; the top-n filter plans as a
+    WindowGroupLimit."""
     pairs = clicks_df.groupBy("ad_id", "user_id").agg(F.count(F.lit(1)).alias("click_count"))
     w = Window.partitionBy("ad_id").orderBy(F.desc("click_count"), F.asc("user_id"))
     return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -31,6 +31,7 @@ MAX_INLINE_KEYS = 1000
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
+    """One row per (row_key, family, qualifier, ts)."""
     return cells.dropDuplicates(COORDS).select(*CELL)
 
 
@@ -91,6 +92,7 @@ def cells_to_rows(cells: DataFrame, family: str = "info") -> DataFrame:
 
 def in_time_range(cells: DataFrame, min_ts: int | None = None, max_ts: int | None = None,
                   at_ts: int | None = None) -> DataFrame:
+    """Cells with ``min_ts <= ts < max_ts`` (each bound optional), or ``ts == at_ts``."""
     if at_ts is not None:
         return cells.where(F.col("ts") == at_ts)
     if min_ts is not None:
@@ -125,6 +127,7 @@ def cells_upsert(cells: DataFrame, puts: DataFrame, max_versions: int = 3) -> Da
 
 
 def cells_get(cells: DataFrame, keys: Sequence[str] | DataFrame) -> DataFrame:
+    """Distinct cells, all versions, of the given row keys."""
     return distinct_cells(where_keys(cells, keys))
 
 
@@ -187,6 +190,7 @@ def compare(col: Column, op: str, operand: str) -> Column:
 
 
 def cells_filter_key(cells: DataFrame, op: str = "prefix", pattern: str = "139") -> DataFrame:
+    """Distinct cells whose row key passes the ``op`` test against ``pattern``."""
     return distinct_cells(cells.where(compare(F.col("row_key"), op, pattern)))
 
 
@@ -237,6 +241,8 @@ def rows_matching(cells: DataFrame, conditions: Sequence[ValueCondition], mode:
 
 def cells_filter_column(cells: DataFrame, families: Sequence[str] | None = ("ext",),
                         qualifier_prefixes: Sequence[str] | None = ("tag_",)) -> DataFrame:
+    """Distinct cells of the listed families whose qualifier starts with a listed prefix; an empty list
+    passes everything."""
     c = cells
     if families:
         c = c.where(F.col("family").isin(list(families)))
@@ -299,10 +305,12 @@ def salt_range(salted: Column, split_points: Sequence[str] | None = None) -> Col
 
 
 def cells_salt_keys(cells: DataFrame) -> DataFrame:
+    """Distinct cells with the row key replaced by its salted form."""
     return distinct_cells(cells).withColumn("row_key", salted_key(F.col("row_key")))
 
 
 def cells_copy(cells: DataFrame, columns: Sequence[str] = ("info:area", "info:price")) -> DataFrame:
+    """Distinct cells of the listed families (``family``) or columns (``family:qualifier``)."""
     fams = [c for c in columns if ":" not in c]
     cols = [c for c in columns if ":" in c]
     cond = column_condition(fams, cols)

@@ -36,6 +36,7 @@ def _ts(col) -> F.Column:
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
+    """Typed columns of the well-formed ``<row/>`` lines."""
     a = "_attrs."
     return parsed.where("_is_row").select(
         "file",
@@ -69,6 +70,7 @@ def markup_word_count(lines: DataFrame) -> DataFrame:
 
 
 def users_by_access_year(lines: DataFrame, min_year: int = 2013) -> DataFrame:
+    """User rows with a readable last-access time and their bucket ``year - min_year``, with the raw line."""
     users = parse_row_lines(lines.where(F.col("file").startswith("users-")))
     rows = users.where("_is_row").select(
         whole_number(F.col("_attrs.Id")).alias("id"),
@@ -79,6 +81,7 @@ def users_by_access_year(lines: DataFrame, min_year: int = 2013) -> DataFrame:
 
 
 def sanitize_lines(lines: DataFrame) -> DataFrame:
+    """Lines without forbidden code points, with the number removed."""
     clean = sanitize(F.col("line"))
     return lines.select("file", clean.alias("line"),
                         (F.length("line") - F.length(clean)).cast("int").alias("removed"))

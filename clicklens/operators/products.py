@@ -45,6 +45,7 @@ def product_clicks(actions: DataFrame, start_date: str | None = None,
 
 
 def clicks_with_cities(clicks: DataFrame, cities: DataFrame) -> DataFrame:
+    """Clicks joined to their city (unknown cities drop out)."""
     return clicks.join(cities.select("city_id", "city_name", "area"), "city_id", "inner")
 
 
@@ -68,6 +69,7 @@ def area_product_clicks(clicks_cities: DataFrame) -> DataFrame:
 
 def area_level(area: Column, levels: Mapping[str, str] = AREA_LEVELS,
                default: str = OTHER_AREA_LEVEL) -> Column:
+    """Level label of an area name; unlisted areas, null included, get ``default``."""
     expr = None
     for name, level in levels.items():
         expr = (F.when(area == name, level) if expr is None else expr.when(area == name, level))
@@ -75,6 +77,7 @@ def area_level(area: Column, levels: Mapping[str, str] = AREA_LEVELS,
 
 
 def product_status_label(status_text: Column) -> Column:
+    """Own-stock label when the status text reads as 0, else third-party."""
     return F.when(whole_number(status_text, "int") == 0, OWN_STOCK).otherwise(THIRD_PARTY)
 
 
@@ -101,15 +104,18 @@ def area_top_products(enriched_clicks: DataFrame, n: int = 3,
 
 
 def city_labels(cities: DataFrame, sep: str = ":") -> DataFrame:
+    """``id<sep>name`` and ``id<sep>area`` labels of each city."""
     return cities.select("city_id", label_pair("city_id", "city_name", sep).alias("label"),
                          label_pair("city_id", "area", sep).alias("area_label"))
 
 
 def area_city_lists(cities: DataFrame) -> DataFrame:
+    """Distinct city names per area, sorted and comma-joined."""
     return cities.groupBy("area").agg(group_concat_distinct("city_name").alias("cities"))
 
 
 def product_status_fields(products: DataFrame, fields=("product_status", "weight_g")) -> DataFrame:
+    """Top-level JSON fields of ``extend_info`` as text."""
     return products.select("product_id", *[json_field("extend_info", f).alias(f) for f in fields])
 
 

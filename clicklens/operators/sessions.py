@@ -117,6 +117,7 @@ def session_filter_condition(start_age: int | None = None, end_age: int | None =
 
 
 def filter_sessions(enriched: DataFrame, **conditions) -> DataFrame:
+    """Enriched sessions passing the task conditions (see ``session_filter_condition``)."""
     return enriched.where(session_filter_condition(**conditions))
 
 
@@ -201,6 +202,7 @@ def session_length_stats(sessions: DataFrame) -> DataFrame:
 
 
 def sessions_per_hour(sessions: DataFrame) -> DataFrame:
+    """Sessions starting in each (date, hour)."""
     return (sessions.groupBy(F.to_date("start_time").alias("date"),
                              F.hour("start_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("session_count")))

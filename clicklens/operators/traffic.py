@@ -37,10 +37,12 @@ def traffic_totals(parsed: DataFrame) -> DataFrame:
 
 
 def with_prefix_bucket(totals: DataFrame) -> DataFrame:
+    """Totals with the output bucket of the phone prefix."""
     return totals.withColumn("bucket", phone_bucket(F.col("phone")))
 
 
 def region_traffic(parsed: DataFrame) -> DataFrame:
+    """Lines, distinct phones and byte sums per region of the phone prefix."""
     return (parsed.withColumn("region", phone_region(F.col("phone"))).groupBy("region")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("phone").alias("phones"),
                  F.sum("up").alias("up"), F.sum("down").alias("down"))
@@ -48,6 +50,7 @@ def region_traffic(parsed: DataFrame) -> DataFrame:
 
 
 def secondary_sort(parsed: DataFrame) -> DataFrame:
+    """Parsed lines by up bytes, then down bytes (both descending), then phone."""
     return parsed.orderBy(F.desc("up"), F.desc("down"), F.asc("phone"))
 
 

@@ -22,6 +22,7 @@ def clean_access_log(log: DataFrame, time_col: str = "time_local") -> DataFrame:
 
 
 def normalize_addresses(log: DataFrame, ip: str = "remote_addr", mac: str = "client_mac") -> DataFrame:
+    """IPv4 and MAC addresses as numbers and canonical text."""
     return log.select(C.unquote(ip).alias("ip"), C.ipv4_to_long(ip).alias("ip_long"),
                       C.mac_text(mac).alias("mac_text"), C.mac_to_long(mac).alias("mac_long"))
 
@@ -43,6 +44,7 @@ def type_audit(log: DataFrame, type_map: Mapping[str, str], columns: list[str] |
 
 
 def large_responses(log: DataFrame, min_bytes: int = 100000) -> DataFrame:
+    """Rows whose response size, read as a whole number, exceeds ``min_bytes``."""
     b = C.typed("body_bytes_sent", "long")
     return (log.select(C.unquote("remote_addr").alias("remote_addr"), C.unquote("request").alias("request"),
                        b.alias("bytes"))

@@ -59,6 +59,7 @@ def parse_stream(feed: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
 
 
 def parsed_clicks(parsed: DataFrame) -> DataFrame:
+    """Typed click columns of the parsed records."""
     return parsed.where(F.col("status") == "parsed").select(
         "partition", "offset", "_p.event_ts", "_p.date", "_p.province", "_p.city", "_p.user_id", "_p.ad_id")
 
@@ -135,6 +136,7 @@ def start_blacklist(feed: DataFrame, out_dir: str, checkpoint: str, threshold: i
 
 
 def read_blacklist(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame:
+    """Distinct listed users, optionally only those listed by batches before ``before_batch``."""
     bl = spark.read.parquet(out_dir)
     if before_batch is not None:
         bl = bl.where(F.col("batch_id") < before_batch)
@@ -241,5 +243,6 @@ def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, thre
 
 
 def filtered_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current counts of the feedback loop: each key's value in the newest batch that touched it."""
     log = spark.read.parquet(f"{state_dir}/counts")
     return log.groupBy("date", "user_id", "ad_id").agg(F.max_by("click_count", "batch_id").alias("click_count"))
