@@ -27,14 +27,19 @@ def whole_number(col: Column | str, dtype: str = "bigint") -> Column:
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(dtype))
 
 
+# A list element that is a whole number, with spaces around it.
+ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]+) *(?=,|$)"
+
+
 def id_list(col: Column | str) -> Column:
     """Comma-joined ids as ``array<bigint>`` in written order.
 
     Elements are trimmed; empty and non-numeric elements are dropped and
-    repeats are kept. A null list stays null.
+    repeats are kept. A null list stays null. Built from a regular-expression
+    extraction and an array cast, with no per-element lambda.
     """
-    parts = F.transform(F.split(_c(col), ","), lambda e: whole_number(e))
-    return F.filter(parts, lambda x: x.isNotNull())
+    numbers = F.regexp_extract_all(_c(col), F.lit(ID_ELEMENT), 1).try_cast("array<bigint>")
+    return F.array_compact(numbers)
 
 
 def id_list_elements(col: Column | str) -> Column:
