@@ -60,7 +60,7 @@ def with_decoded_entities(df: DataFrame, col: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """Tokens of a text split at spaces, tabs and newlines; empty ones dropped."""
-    return F.filter(F.split(text, WORD_SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(text, WORD_SEPARATORS), "")
 
 
 def sanitize(text: Column) -> Column:
@@ -70,4 +70,4 @@ def sanitize(text: Column) -> Column:
 def ascii_letter_words(text: Column) -> Column:
     """Apostrophes deleted, everything but a-z turned to spaces, then split."""
     letters = F.regexp_replace(F.regexp_replace(text, "'", ""), "[^a-z]", " ")
-    return F.filter(F.split(letters, " +"), lambda w: w != "")
+    return F.array_remove(F.split(letters, " +"), "")

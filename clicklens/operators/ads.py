@@ -28,7 +28,7 @@ def parsed_click(value: Column) -> Column:
     exactly five non-empty fields with whole-number time, user and ad."""
     f = value_fields(value)
     epoch, user, ad = (whole_number(F.try_element_at(f, F.lit(i))) for i in (1, 4, 5))
-    ok = ((F.size(f) == 5) & F.forall(f, lambda x: x != "")
+    ok = ((F.size(f) == 5) & ~F.array_contains(f, "")
           & epoch.isNotNull() & user.isNotNull() & ad.isNotNull())
     ts = F.timestamp_millis(epoch)
     return F.when(ok, F.struct(epoch.alias("epoch_ms"), ts.alias("event_ts"), F.to_date(ts).alias("date"),

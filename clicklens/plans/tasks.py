@@ -25,7 +25,7 @@ def _first(params: Column, key: str) -> Column:
 
 
 def _split_numbers(text: Column) -> Column:
-    return F.transform(F.split(text, ","), lambda e: e.try_cast("bigint"))
+    return F.split(text, ",").try_cast("array<bigint>")
 
 
 def expand_task_params(tasks: DataFrame) -> DataFrame:
