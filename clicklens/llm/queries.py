@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import byte_bpe, exact_dedup, packing, token_counts, token_files
+from clicklens.llm import (byte_bpe, exact_dedup, jaccard_join, packing, quality, token_counts, token_files, toxicity,
+                           vector_search)
 from clicklens.session import fresh_dir
 from clicklens.sources.tables import read_table
 
@@ -39,3 +40,32 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document, flagging those over the context limit."""
     return token_counts.token_counts(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a classifier that learns from two thirds
+    of the labels; ``held_out`` marks the documents of the other third."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from co-trained views of text and metadata."""
+    docs = read_table(spark, root, "documents")
+    model = quality.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return quality.score(docs, model)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best neighbours of every twentieth vector."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return vector_search.top_k_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near-duplicates it belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, root, "documents"))

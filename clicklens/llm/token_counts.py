@@ -59,18 +59,21 @@ class MergeCounts(dict):
         return count
 
     def __missing__(self, piece: str) -> int:
-        words = self.pieces.symbols(piece)
+        words = self.pieces.words(piece)
         if words is None:
-            words = self.other_words(piece)
-        count = sum(map(self.merged, words)) if isinstance(words, list) else words
+            count = self.other(piece)
+        elif len(words) == 1:
+            count = self.merged(self.pieces.symbols(words[0]))
+        else:
+            count = sum([self[w] for w in words])
         if len(piece) <= MEMO_CHARS:
             if len(self) >= MEMO_PIECES:
                 self.clear()
             self[piece] = count
         return count
 
-    def other_words(self, piece: str) -> list[str] | int:
-        """Words of a piece outside plain Latin text, normalised and split by
+    def other(self, piece: str) -> int:
+        """Tokens of a piece outside plain Latin text, normalised and split by
         the library. A piece that holds a special token's string is counted
         by the library itself, which makes one token of that string."""
         tokenizer = self.pieces.tokenizer
@@ -78,7 +81,7 @@ class MergeCounts(dict):
             return len(tokenizer.encode(piece, add_special_tokens=False))
         if tokenizer.normalizer:
             piece = tokenizer.normalizer.normalize_str(piece)
-        return [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
+        return sum(self.merged(w) for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(piece))
 
     def count(self, text: str | None) -> int:
         return sum(map(self.__getitem__, self.pieces.cut(text))) if text else 0

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A piece beyond this length is encoded but not kept.
 MEMO_CHARS = 64
-MEMO_PIECES = 400_000
+MEMO_PIECES = 800_000
 
 
 def byte_symbols() -> dict[int, str]:
@@ -39,7 +39,7 @@ class Pieces:
     merges work on, as the given tokenizer file does.
 
     The quick path covers pieces of ASCII and Latin-1 letters, where Unicode
-    versions and normal forms can't matter; ``symbols`` returns None for any
+    versions and normal forms can't matter; ``words`` returns None for any
     other piece, which the library then encodes as a whole."""
 
     def __init__(self, spec: str):
@@ -54,22 +54,28 @@ class Pieces:
         specials = {t["content"][0] for t in config["added_tokens"]}
         alphabet = "".join(c for c in map(chr, range(32, 127)) if c not in specials)
         self.plain = re.compile(f"[\t\n\r{re.escape(alphabet)}À-ÖØ-öø-ÿ]*").fullmatch
+        space = "" if self.drops_space else " ?"
+        self.is_word = re.compile(f"{space}[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
         self.table = byte_symbols()
 
     def cut(self, text: str) -> list[str]:
         if self.drops_space:
             return text.replace("\n", " ").split(" ")
-        if re.search(r"\s \s", text):
+        if "\0" in text or re.search(r"\s \s", text):
             return re.split(r"(?<=\S)(?= )|(?= \S)", text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + r for r in rest)]
+        return text.replace(" ", "\0 ").split("\0")
 
-    def symbols(self, piece: str) -> list[str] | None:
-        if not self.plain(piece):
-            return None
+    def words(self, piece: str) -> list[str] | None:
+        if self.is_word(piece):
+            return [piece]
+        return self.find(piece.lower() if self.lower else piece) if self.plain(piece) else None
+
+    def symbols(self, word: str) -> str:
         if self.lower:
-            piece = piece.lower()
-        return [w.encode().decode("latin-1").translate(self.table) for w in self.find(piece)]
+            word = word.lower()
+        if word.isascii() and word.isalpha():
+            return word
+        return word.encode().decode("latin-1").translate(self.table)
 
 
 class WordIds(dict):
@@ -83,12 +89,15 @@ class WordIds(dict):
         self.model = self.pieces.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
-        words = self.pieces.symbols(piece)
+        words = self.pieces.words(piece)
         if words is None:
             ids = self.pieces.tokenizer.encode(piece, add_special_tokens=False).ids
+            packed = pack(f"<{len(ids)}I", *ids)
+        elif len(words) == 1:
+            ids = [t.id for t in self.model.tokenize(self.pieces.symbols(words[0]))]
+            packed = pack(f"<{len(ids)}I", *ids)
         else:
-            ids = [t.id for w in words for t in self.model.tokenize(w)]
-        packed = pack(f"<{len(ids)}I", *ids)
+            packed = b"".join([self[w] for w in words])
         if len(piece) <= MEMO_CHARS:
             if len(self) >= MEMO_PIECES:
                 self.clear()
