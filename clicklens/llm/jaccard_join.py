@@ -239,9 +239,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links of similarity 0.75
     or more lead to, the document itself included. Null and empty texts have
-    no shingles and no links. ``doc_id`` must not be null; repeated rows get
-    equal results; other columns are ignored.
+    no shingles and no links. Rows with a null ``doc_id`` are left out;
+    repeated rows get equal results; other columns are ignored.
     """
+    docs = docs.where("doc_id is not null")
     sets = stored(_sets(docs, LOWER), "shingle-sets")
     classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size"))
     alone = stored(sets.dropDuplicates(["doc_id"]).join(classes.select("doc_id"), "doc_id", "left_semi"), "class-sets")

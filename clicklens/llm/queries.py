@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import (byte_bpe, exact_dedup, jaccard_join, packing, quality, token_counts, token_files, toxicity,
-                           vector_search)
+from clicklens.llm import (byte_bpe, exact_dedup, jaccard_join, packing, quality, repeated_passages,
+                           token_counts, token_files, toxicity, vector_search)
 from clicklens.session import fresh_dir
 from clicklens.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return jaccard_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def repeated_passage_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of each document that an earlier document has too."""
+    return repeated_passages.repeated_passages(read_table(spark, root, "documents"))

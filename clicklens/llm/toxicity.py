@@ -218,3 +218,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(
         run, "doc_id long, score double, toxic boolean")
+
+
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text stays below
+    the threshold of their ``lang``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+
+    def run(batches):
+        known = shared.value
+        for batch in batches:
+            limits = [known.thresholds.get(x, known.thresholds[None]) for x in batch.column(lang).to_pylist()]
+            yield batch.filter(pa.array([known.score(HASHES.of(t.as_py())) < limit
+                                         for t, limit in zip(batch.column(text), limits)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
