@@ -93,6 +93,7 @@ def sha1_hex(col) -> Column:
 
 
 # Type names accepted by a type map, with the Spark type each one casts to.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TYPE_NAMES = {"int": "int", "long": "bigint", "float": "double"}
 
 
@@ -102,7 +103,8 @@ def typed(col, type_name: str) -> Column:
     t = F.trim(unquote(col))
     spark_type = TYPE_NAMES[type_name.lower()]
     if spark_type == "double":
-        return t.try_cast("double")
+        number = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+        return F.when(F.abs(number) < float("inf"), number)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(spark_type))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Action times are written as yyyy-MM-dd H:mm:ss; the hour may lack its zero.
 ACTION_TIME_PATTERN = "yyyy-MM-dd H:mm:ss"
+ACTION_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}\z"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
@@ -17,7 +18,7 @@ def _c(col: Column | str) -> Column:
 
 def action_ts(col: Column | str) -> Column:
     """Strictly parse an action time in UTC; anything else gives null."""
-    return F.try_to_timestamp(_c(col), F.lit(ACTION_TIME_PATTERN))
+    return F.when(_c(col).rlike(ACTION_TIME_SHAPE), F.try_to_timestamp(_c(col), F.lit(ACTION_TIME_PATTERN)))
 
 
 def whole_number(col: Column | str, dtype: str = "bigint") -> Column:
@@ -54,7 +55,10 @@ def id_list_elements(col: Column | str) -> Column:
 def json_field(col: Column | str, field: str) -> Column:
     """Text of a top-level JSON field: digits for a number, the content of a
     quoted string. Null for null or malformed JSON or a missing field."""
-    return F.get_json_object(_c(col), f"$.{field}")
+    # As the only element of an array, the text can't be followed by anything.
+    whole = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit("]")))
+    single = whole.isNotNull() & F.try_variant_get(whole, "$[1]", "string").isNull()
+    return F.when(single, F.get_json_object(_c(col), f"$.{field}"))
 
 
 def half_up_ratio(num: Column, den: Column, scale: int = 2) -> Column:
@@ -65,11 +69,6 @@ def half_up_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     return F.when(den != 0, (q / F.lit(float(m))).cast("double"))
 
 
-def nullif_empty(col: Column | str) -> Column:
-    c = _c(col)
-    return F.when(c != "", c)
-
-
 def chunks(arr: Column, size: int) -> Column:
     """An array cut into consecutive pieces of ``size`` elements (the last may
     be shorter); an empty array gives no pieces, null stays null."""

@@ -2,7 +2,7 @@
 
 HTML entity decoding has no Spark built-in, so it is the one Python-evaluated
 helper: an Arrow-batched pandas function over the HTML 4 entity table of the
-standard library, applied only to rows that contain ``&``.
+standard library.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def _decode_entity(m: re.Match) -> str:
     try:
         if body[0] == "#":
             cp = int(body[2:], 16) if body[1] in "xX" else int(body[1:])
-            return chr(cp) if 0 < cp <= 0x10FFFF else m.group(0)
+            return chr(cp) if 0 < cp <= 0x10FFFF and not 0xD800 <= cp <= 0xDFFF else m.group(0)
         return chr(_HTML4[body]) if body in _HTML4 else m.group(0)
     except (ValueError, OverflowError):
         return m.group(0)
@@ -38,7 +38,8 @@ def _decode_entity(m: re.Match) -> str:
 
 def decode_html4(text: str | None) -> str | None:
     """Decode HTML 4 named and numeric character entities once; unknown
-    entities and entities without their semicolon stay as they are."""
+    entities, halves of surrogate pairs and entities without their semicolon
+    stay as they are."""
     if text is None or "&" not in text:
         return text
     return _ENTITY.sub(_decode_entity, text)
@@ -50,12 +51,8 @@ def decode_html4_udf(s: pd.Series) -> pd.Series:
 
 
 def with_decoded_entities(df: DataFrame, col: str) -> DataFrame:
-    """Replace ``col`` by its entity-decoded text. Only rows containing ``&``
-    go through Python; the others stay in the JVM."""
-    has_amp = F.col(col).contains("&")
-    plain = df.where(~has_amp | F.col(col).isNull())
-    marked = df.where(has_amp).withColumn(col, decode_html4_udf(F.col(col)))
-    return plain.unionByName(marked)
+    """Replace ``col`` by its entity-decoded text, in one pass."""
+    return df.withColumn(col, decode_html4_udf(F.col(col)))
 
 
 def words(text: Column) -> Column:

@@ -119,10 +119,12 @@ def packed_field(packed: Column, key: str) -> Column:
 
 
 def set_packed_field(packed: Column, key: str, value: Column) -> Column:
-    """Replace the value of an existing ``key``; a missing key is not added."""
-    parts = F.transform(F.split(packed, r"\|"), lambda e: F.when(
-        e.startswith(f"{key}="), F.concat(F.lit(f"{key}="), value.cast("string"))).otherwise(e))
-    return F.array_join(parts, "|")
+    """Replace the first value of an existing ``key``; a missing key is not added."""
+    parts = F.split(packed, r"\|")
+    first = F.array_position(parts, F.try_element_at(F.filter(parts, lambda e: e.startswith(f"{key}=")), F.lit(1)))
+    changed = F.transform(parts, lambda e, i: F.when(
+        i + 1 == first, F.concat(F.lit(f"{key}="), value.cast("string"))).otherwise(e))
+    return F.array_join(changed, "|")
 
 
 def pack_session_record(sessions: DataFrame) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clicklens.functions.parsing import whole_number
 from clicklens.operators.relational import period_stats
 
+# Milliseconds of the first and last instant a timestamp can show.
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 RECORD_KEY = ["topic", "partition", "offset"]
 CLICK_COLUMNS = ["partition", "offset", "event_ts", "date", "province", "city", "user_id", "ad_id"]
 
@@ -25,9 +27,11 @@ def value_fields(value: Column) -> Column:
 
 def parsed_click(value: Column) -> Column:
     """Struct of the typed fields, or null when the value does not parse:
-    exactly five non-empty fields with whole-number time, user and ad."""
+    exactly five non-empty fields with whole-number time, user and ad, the time
+    within the years 1 to 9999."""
     f = value_fields(value)
     epoch, user, ad = (whole_number(F.try_element_at(f, F.lit(i))) for i in (1, 4, 5))
+    epoch = F.when(epoch.between(*EPOCH_MS_RANGE), epoch)
     ok = ((F.size(f) == 5) & ~F.array_contains(f, "")
           & epoch.isNotNull() & user.isNotNull() & ad.isNotNull())
     ts = F.timestamp_millis(epoch)
@@ -109,12 +113,12 @@ def top_users_per_ad(clicks_df: DataFrame, n: int = 3) -> DataFrame:
 
 def city_ad_grid(clicks_df: DataFrame, cities: DataFrame) -> DataFrame:
     """Every (city, ad) pair with its click count, zero included. The grid is
-    the product of the city dimension and the distinct ads; the city side is
-    a small fixed dimension and is broadcast."""
+    the product of the city dimension and the distinct ads; the planner
+    broadcasts the smaller side where its size allows it."""
     ads = clicks_df.select("ad_id").distinct()
-    counts = (clicks_df.join(F.broadcast(cities.select("city_id", F.col("city_name").alias("city"))), "city")
+    counts = (clicks_df.join(cities.select("city_id", F.col("city_name").alias("city")), "city")
               .groupBy("city_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
-    grid = ads.crossJoin(F.broadcast(cities.select("city_id")))
+    grid = ads.crossJoin(cities.select("city_id"))
     return (grid.join(counts, ["city_id", "ad_id"], "left")
             .select("city_id", "ad_id", F.coalesce("click_count", F.lit(0)).alias("click_count")))
 

@@ -25,9 +25,6 @@ from clicklens.operators.ranking import smallest_distinct
 
 COORDS = ["row_key", "family", "qualifier", "ts"]
 CELL = ["row_key", "family", "qualifier", "ts", "value"]
-# Lists up to this length become an IN list; longer ones a broadcast join of
-# the given keys (their size is that of the caller's list).
-MAX_INLINE_KEYS = 1000
 
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
@@ -41,15 +38,10 @@ def _keys_df(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def where_keys(cells: DataFrame, keys: Sequence[str] | DataFrame, keep: bool = True) -> DataFrame:
     """Cells whose row key is (or, with ``keep=False``, is not) in ``keys``:
-    a list of keys or a DataFrame with a ``row_key`` column (joined without
-    a broadcast hint, so its size decides the join)."""
-    if isinstance(keys, DataFrame):
-        return cells.join(keys.select("row_key"), "row_key", "left_semi" if keep else "left_anti")
-    keys = list(dict.fromkeys(keys))
-    if len(keys) <= MAX_INLINE_KEYS:
-        cond = F.col("row_key").isin(keys) if keys else F.lit(False)
-        return cells.where(cond if keep else ~cond)
-    return cells.join(F.broadcast(_keys_df(cells, keys)), "row_key", "left_semi" if keep else "left_anti")
+    a list of keys or a DataFrame with a ``row_key`` column. The size of the
+    key table decides how the planner joins it."""
+    table = keys.select("row_key") if isinstance(keys, DataFrame) else _keys_df(cells, keys)
+    return cells.join(table, "row_key", "left_semi" if keep else "left_anti")
 
 
 def cells_from_rows(rows: DataFrame, key: str, columns: Sequence[str], ts: int,

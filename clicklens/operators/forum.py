@@ -13,7 +13,8 @@ ROW_ATTRIBUTES = ["Id", "PostId", "Score", "Text", "CreationDate", "UserId", "Re
                   "DisplayName", "LastAccessDate", "AboutMe"]
 FORUM_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 # A data line: one self-closing <row .../> element, optionally padded by spaces.
-ROW_LINE = r"^\s*<row[\s/].*/>\s*$"
+# No attribute value can hold "<", so a second element never matches.
+ROW_LINE = r"^\s*<row[\s/][^<]*/>\s*\z"
 # Non-characters XML 1.0 forbids in documents.
 NON_XML_CHARS = "[\\x{FFFE}\\x{FFFF}]"
 _XML_OPTIONS = {"mode": "PERMISSIVE", "attributePrefix": "", "rowTag": "row", "ignoreSurroundingSpaces": "false",

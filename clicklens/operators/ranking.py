@@ -30,56 +30,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") ->
             .sortWithinPartitions(rank_name))
 
 
-def smallest_distinct(df: DataFrame, col: str, k: int, rows_per_value: int = 64) -> DataFrame:
-    """The ``k`` smallest distinct values of a string column, in order.
-
-    First a plain top-n of ``k * rows_per_value`` rows (each partition keeps
-    its own top-n, then they merge; no full shuffle): when those rows hold at
-    least ``k`` distinct values, or are all the rows there are, the first
-    ``k`` distinct ones are the answer. Otherwise, when some values repeat
-    very often, each partition proposes only its own ``k`` smallest distinct
-    values (one Arrow-batched pass per partition) and the final top-k runs
-    over at most ``k`` candidates per partition.
-    """
-    n = k * rows_per_value
-    top = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).orderBy(col).limit(n).collect()]
-    distinct = list(dict.fromkeys(top))
-    spark = df.sparkSession
-    if len(distinct) >= k or len(top) < n:
-        return spark.createDataFrame([(v,) for v in distinct[:k]], f"{col} string")
-
-    import pandas as pd
-
-    def smallest(batches):
-        best: list[str] = []
-        for pdf in batches:
-            vals = pdf[col].dropna()
-            if len(best):
-                vals = pd.concat([vals, pd.Series(best, dtype=object)])
-            best = sorted(set(vals.tolist()), key=lambda v: v.encode("utf-8"))[:k]
-        yield pd.DataFrame({col: pd.Series(best, dtype=object)})
-
-    candidates = df.select(col).mapInPandas(smallest, f"{col} string")
-    return candidates.distinct().orderBy(col).limit(k)
-
-
-def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column], rank_name: str = "rank",
-                       bounded_groups: bool = False) -> DataFrame:
-    """1-based rank of each row within its group, in ``order``.
-
-    Rows get a global position from a range sort on (groups, order), which
-    splits even a group holding a third of all rows over many tasks; a
-    group's rank is its position minus the group's first position. Set
-    ``bounded_groups`` when the number of groups has a known small bound (for
-    example one per hour of a date range) to broadcast the group starts.
-    """
-    ranked = global_rank(df, [F.asc(g) for g in groups] + list(order), "_gpos")
-    starts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
-    if bounded_groups:
-        starts = F.broadcast(starts)
-    return (ranked.join(starts, groups)
-            .withColumn(rank_name, F.col("_gpos") - F.col("_start") + 1)
-            .drop("_gpos", "_start"))
+def smallest_distinct(df: DataFrame, col: str, k: int) -> DataFrame:
+    """The ``k`` smallest distinct non-null values of a column, in order."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(k)
 
 
 def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str, next_name: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Generic relational jobs: broadcast joins behind a size check, ordered
-joins, parent-child joins, sort-merge joins, averages and simple sorts."""
+"""Generic relational jobs: ordered joins, parent-child joins, sort-merge joins, averages and simple sorts."""
 
 from __future__ import annotations
 
@@ -8,30 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. The check reads at
-    most ``max_rows + 1`` rows, so it stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_broadcast(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Map-side join when ``small`` is proven small, otherwise a shuffle
-    join (sort-merge, with AQE free to re-plan it)."""
-    side = F.broadcast(small) if fits_rows(small, max_rows) else small
-    return big.join(side, on, how)
-
-
-def customer_orders_sorted(orders: DataFrame, customers: DataFrame,
-                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Orders with their customer, ordered by customer then order."""
+def customer_orders_sorted(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with their customer, ordered by customer then order. The planner
+    broadcasts the customers where their size in bytes allows it."""
     c = customers.select("c_custkey", "c_name")
     o = orders.select(F.col("o_custkey").alias("c_custkey"), "o_orderkey", "o_totalprice")
-    return (join_broadcast(o, c, "c_custkey", "inner", max_rows)
+    return (o.join(c, "c_custkey")
             .select("c_custkey", "c_name", "o_orderkey", "o_totalprice")
             .orderBy("c_custkey", "o_orderkey"))
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import action_ts, half_up_ratio, id_list
-from clicklens.operators.ranking import rank_within_groups
 
 PROFILE_COLUMNS = ["session_id", "user_id", "search_keywords", "click_category_ids",
                    "start_time", "visit_length", "step_length"]
@@ -208,8 +207,7 @@ def sessions_per_hour(sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("session_count")))
 
 
-def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0,
-                    max_hour_rows: int = 2_000_000) -> DataFrame:
+def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0) -> DataFrame:
     """Sample without replacement, spread over days and hours by traffic.
 
     ``per_day = total div days``; each (date, hour) with ``n_hour`` of the
@@ -217,10 +215,8 @@ def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0,
     sessions, the first ones in the order of ``md5(seed:session_id)``.
 
     The quotas come from a per-hour count, which has at most 24 rows per
-    calendar day and is collected. When every hour holds at most
-    ``max_hour_rows`` sessions, a window per hour draws the sample; when one
-    hour is larger, ranks come from a global range sort instead, which splits
-    that hour over many tasks.
+    calendar day and is collected. No quota exceeds ``per_day``, so each task
+    keeps at most that many sessions of an hour before they are ranked.
     """
     s = sessions.select("session_id", "start_time", "search_keywords", "click_category_ids",
                         F.to_date("start_time").alias("_date"), F.hour("start_time").alias("_hour"),
@@ -235,11 +231,7 @@ def sample_sessions(sessions: DataFrame, total: int = 1500, seed: int = 0,
     per_day = int(total) // len(per_date)
     quota_rows = [(r._date, r._hour, min(r.n_hour, r.n_hour * per_day // per_date[r._date])) for r in hours]
     quotas = s.sparkSession.createDataFrame(quota_rows, "_date date, _hour int, quota long")
-    order = [F.asc("_key"), F.asc("session_id")]
-    if max(r.n_hour for r in hours) <= max_hour_rows:
-        w = Window.partitionBy("_date", "_hour").orderBy(*order)
-        ranked = s.withColumn("_rn", F.row_number().over(w))
-    else:
-        ranked = rank_within_groups(s, ["_date", "_hour"], order, "_rn", bounded_groups=True)
+    w = Window.partitionBy("_date", "_hour").orderBy("_key", "session_id")
+    ranked = s.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_day)
     return (ranked.join(F.broadcast(quotas), ["_date", "_hour"]).where(F.col("_rn") <= F.col("quota"))
             .select(*cols))

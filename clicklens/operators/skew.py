@@ -35,11 +35,11 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.05) -> DataFrame:
             .select(key, "action_count", (F.col("action_count") / F.col("_total")).alias("share")))
 
 
-def salt_plan(hot: DataFrame, key: str, partitions: int, max_salts: int = 4096) -> dict:
+def salt_plan(hot: DataFrame, key: str, partitions: int) -> dict:
     """Salts per hot key, about ``share * partitions`` (at least 2), so each
     salt of a hot key carries roughly one average partition. ``hot`` has at
     most ``1 / fraction`` rows, so collecting it is bounded."""
-    return {r[key]: salts_for(r["share"], partitions, max_salts) for r in hot.select(key, "share").collect()}
+    return {r[key]: salts_for(r["share"], partitions) for r in hot.select(key, "share").collect()}
 
 
 def _row_salt(columns: Sequence[str], n: Column) -> Column:
@@ -57,8 +57,7 @@ def _salt_count(key: str, plan: dict) -> Column:
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
-                how: str = "inner", partitions: int | None = None,
-                max_salts: int = 4096) -> DataFrame:
+                how: str = "inner", partitions: int | None = None) -> DataFrame:
     """Equi-join on ``key`` that splits hot keys over several partitions.
 
     ``hot`` holds the hot keys with their ``share`` (see ``hot_keys``). Rows
@@ -69,7 +68,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
     """
     spark = big.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    plan = salt_plan(hot, key, parts, max_salts)
+    plan = salt_plan(hot, key, parts)
     n = _salt_count(key, plan)
     b = big.withColumn("_salt", F.when(n > 1, _row_salt(big.columns, n)).otherwise(F.lit(0)))
     s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
@@ -116,5 +115,5 @@ def per_user_activity(actions: DataFrame) -> DataFrame:
         F.min("d0").alias("first_date"), F.max("d1").alias("last_date"))
 
 
-def salts_for(share: float, partitions: int, max_salts: int = 4096) -> int:
-    return int(min(max_salts, max(2, math.ceil(share * partitions))))
+def salts_for(share: float, partitions: int) -> int:
+    return max(2, math.ceil(share * partitions))

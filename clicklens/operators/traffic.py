@@ -14,7 +14,7 @@ MIN_FIELDS = 9
 
 def _fields(line: str = "line") -> F.Column:
     """Tab fields of a line without one trailing CR, empty fields dropped."""
-    return F.array_remove(F.split(F.regexp_replace(F.col(line), "\r$", ""), "\t"), "")
+    return F.array_remove(F.split(F.regexp_replace(F.col(line), "\r\\z", ""), "\t"), "")
 
 
 def parse_traffic(log: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ the validated ingest into a date-partitioned table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators import actions as ops
@@ -65,13 +67,39 @@ def actions_with_users_skewed(spark: SparkSession, root: str, fraction: float =
             .select("session_id", "action_time", "page_id", "user_id", "age", "professional", "city", "sex"))
 
 
+def daily_top_keywords(spark: SparkSession, root: str, n: int = 3, start_date: str | None = None,
+                       end_date: str | None = None) -> DataFrame:
+    """The ``n`` keywords that the most users searched for on each day; ties
+    go by number of searches, then by keyword."""
+    found = _actions(spark, root).where(F.col("search_keyword") != "")
+    for bound, test in ((start_date, F.col("date") >= start_date), (end_date, F.col("date") <= end_date)):
+        found = found.where(test) if bound else found
+    # Per user first: a user with very many searches is one row per keyword.
+    per_user = found.groupBy("date", F.col("search_keyword").alias("keyword"), "user_id").agg(F.count("*").alias("n"))
+    counts = per_user.groupBy("date", "keyword").agg(F.count("*").alias("user_count"), F.sum("n").alias("search_count"))
+    order = Window.partitionBy("date").orderBy(F.desc("user_count"), F.desc("search_count"), "keyword")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+def user_product_batches(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
+    """Each user's distinct clicked products in ascending order, cut into
+    batches of ``size`` ids for bulk lookups. Products are numbered per user,
+    so no user's whole list is gathered."""
+    clicked = _actions(spark, root).where("click_product_id is not null").select("user_id", "click_product_id").distinct()
+    if size < 1:
+        clicked, size = clicked.limit(0), 1
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("click_product_id"))
+    return clicked.withColumn("batch", F.floor((place - 1) / size).cast("int") + 1).groupBy("user_id", "batch").agg(
+        F.array_sort(F.collect_list("click_product_id")).alias("product_ids"))
+
+
 def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = None,
                          quarantine: str | None = None) -> DataFrame:
     """Validate, type and de-duplicate raw actions into a date-partitioned table.
 
-    Invalid rows go unchanged, with a reason, to a quarantine table. Both
-    writes overwrite only the dates (or reasons) they contain, so a rerun
-    gives the same table. Returns the written rows of the dates this run wrote.
+    Invalid rows go unchanged, with a reason, to a quarantine table, where
+    each source has a part of its own. The typed table is overwritten for the
+    dates that a load contains, so a rerun changes neither. Returns the written rows of the dates this run wrote.
     """
     raw = spread(spark.read.schema(SCHEMAS["user_visit_action"]).parquet(table_path(root, "user_visit_action")))
     target = target or shared_dir(spark, "tables", "visit_actions")
@@ -81,10 +109,10 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     valid, bad = ops.split_validated(checked)
     # Range partitioning by (date, session) gives each task a contiguous slice
     # of one or two dates, so every date is written as a few large files.
-    (valid.repartitionByRange("date", "session_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (valid.repartitionByRange("date", "session_id", F.xxhash64(*valid.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(target))
-    (bad.repartitionByRange("reason", "session_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(quarantine))
+    load = hashlib.md5(table_path(root, "user_visit_action").encode()).hexdigest()
+    bad.write.mode("overwrite").partitionBy("reason").parquet(f"{quarantine}/load={load}")
     spark.catalog.refreshByPath(target)
     spark.catalog.refreshByPath(quarantine)
     # One row per calendar day written: bounded by the date range, not the data.
@@ -212,3 +240,18 @@ SELECT s.*, u.age, u.professional, u.city, u.sex FROM s JOIN user_info u USING (
 USER_PAGE_TOTALS_SALTED_SQL = """
 SELECT user_id, count(page_id) AS pages, sum(page_id) AS page_sum, min(page_id) AS min_page, max(page_id) AS max_page
 FROM user_visit_action GROUP BY user_id"""
+
+DAILY_TOP_KEYWORDS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY user_count DESC, search_count DESC, keyword)::INT AS rank
+  FROM (SELECT date, search_keyword AS keyword, count(DISTINCT user_id) AS user_count, count(*) AS search_count
+        FROM user_visit_action WHERE search_keyword <> '' GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+USER_PRODUCT_BATCHES_SQL = """
+SELECT user_id, batch::INT AS batch, list(click_product_id ORDER BY click_product_id) AS product_ids
+FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY click_product_id) - 1) // 10 + 1 AS batch
+      FROM (SELECT DISTINCT user_id, click_product_id FROM user_visit_action WHERE click_product_id IS NOT NULL))
+GROUP BY user_id, batch
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import cells as ops
 from clicklens.operators.cells import ValueCondition
 from clicklens.operators import traffic as traffic_ops
-from clicklens.session import fresh_dir, shared_dir
+from clicklens.session import fresh_dir
 from clicklens.sources.tables import read_table
 
 USER_FIELDS = ["username", "name", "age", "professional", "city", "sex"]
@@ -45,7 +45,7 @@ def cells_bulk_import(spark: SparkSession, root: str, import_ts: int = DEFAULT_I
     """User rows unpivoted into cells, one per non-null field, written as a cell table."""
     users = read_table(spark, root, "user_info")
     cells = ops.cells_from_rows(users, "user_id", USER_FIELDS, import_ts)
-    return write_cell_table(cells, target or shared_dir(spark, "tables", "user_cells"))
+    return write_cell_table(cells, target or fresh_dir(spark, "user-cells"))
 
 
 def cells_to_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -129,10 +129,33 @@ def cells_salt_keys(spark: SparkSession, root: str, split_points: Sequence[str]
     partitioning keeps the writers balanced however large a range is."""
     salted = ops.cells_salt_keys(_cells(spark, root))
     laid = (salted.withColumn("key_range", ops.salt_range(F.col("row_key"), split_points))
-            .repartitionByRange("row_key").sortWithinPartitions("row_key"))
+            .repartitionByRange("row_key").sortWithinPartitions("key_range", "row_key"))
     target = target or fresh_dir(spark, "salted-cells")
     laid.write.mode("overwrite").partitionBy("key_range").parquet(target)
-    return salted
+    return spark.read.parquet(target).select(*ops.CELL)
+
+
+def cells_versions_between(spark: SparkSession, root: str, start_ts: int = 1709251200000,
+                           end_ts: int = 1709856000000) -> DataFrame:
+    """Every distinct version of every cell written from ``start_ts`` until
+    just before ``end_ts``, to audit a batch of writes."""
+    return ops.distinct_cells(_cells(spark, root).where((F.col("ts") >= start_ts) & (F.col("ts") < end_ts)))
+
+
+def cells_filter_family(spark: SparkSession, root: str, prefix: str = "inf") -> DataFrame:
+    """Distinct cells of the families whose name starts with ``prefix``."""
+    return ops.distinct_cells(_cells(spark, root).where(F.col("family").startswith(prefix)))
+
+
+def phone_call_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, talk time and price per phone and month, from the newest values
+    of each call record. A missing talk time or price adds nothing."""
+    calls = ops.cells_to_rows(_cells(spark, root)).where(F.instr("row_key", "_") > 0)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return calls.groupBy(
+        F.substring_index("row_key", "_", 1).alias("phone"),
+        F.expr("substring(row_key, instr(row_key, '_') + 1, 6)").alias("month")).agg(
+        F.count("*").alias("calls"), total("talktime"), total("price"))
 
 
 def cells_copy(spark: SparkSession, root: str, columns: Sequence[str] = ("info:area", "info:price"),
@@ -150,7 +173,7 @@ def cells_count(spark: SparkSession, root: str) -> DataFrame:
 def cells_secondary_index(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the phone-and-time index, written sorted by index key."""
     index = ops.secondary_index(_cells(spark, root))
-    target = target or shared_dir(spark, "tables", "call_index")
+    target = target or fresh_dir(spark, "call-index")
     index.orderBy("index_key").write.mode("overwrite").parquet(target)
     spark.catalog.refreshByPath(target)
     return spark.read.parquet(target)
@@ -254,3 +277,11 @@ FROM t FULL OUTER JOIN c ON t.phone = c.phone"""
 
 
 PHONE_TRAFFIC_CALLS_OUTER_SQL = _phone_traffic_calls_outer_sql()
+
+CELLS_VERSIONS_BETWEEN_SQL = """
+SELECT DISTINCT row_key, family, qualifier, ts, value FROM cells WHERE ts >= 1709251200000 AND ts < 1709856000000
+"""
+
+CELLS_FILTER_FAMILY_SQL = """
+SELECT DISTINCT row_key, family, qualifier, ts, value FROM cells WHERE starts_with(family, 'inf')
+"""

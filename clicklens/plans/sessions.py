@@ -99,7 +99,7 @@ def top_sessions_per_category(spark: SparkSession, root: str, task_id: int = 3,
     write_task_result(top, "top10_session", task_id)
     stored = read_task_result(spark, "top10_session", task_id)
     write_task_result(details.join(stored.select("session_id").distinct(), "session_id", "left_semi")
-                      .select(*ops.DETAIL_COLUMNS), "session_detail", task_id)
+                      .select(*ops.DETAIL_COLUMNS), "session_detail", task_id, part="top_sessions")
     return stored.drop("task_id")
 
 
@@ -134,7 +134,7 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int = 3, n: in
               .unionByName(read_task_result(spark, "top10_session", task_id).select("session_id"))
               .distinct())
     paths["session_detail"] = write_task_result(
-        details.join(picked, "session_id", "left_semi"), "session_detail", task_id)
+        details.join(picked, "session_id", "left_semi"), "session_detail", task_id, part="analysis")
     return paths
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import forum
 from clicklens.operators import words as ops
-from clicklens.session import fresh_dir, shared_dir
+from clicklens.session import fresh_dir
 from clicklens.sources.sequence import read_sequence, write_sequence
 from clicklens.sources.sinks import sink_by_key
 from clicklens.sources.tables import read_table, spread
@@ -31,7 +31,7 @@ def words_by_frequency(spark: SparkSession, root: str) -> DataFrame:
 def inverted_index(spark: SparkSession, root: str, stage_one_path: str | None = None) -> DataFrame:
     """Stage one (counts per word and file) is written as an intermediate
     table; stage two reads it back and builds the postings."""
-    path = stage_one_path or shared_dir(spark, "tables", "inverted_index_stage_one")
+    path = stage_one_path or fresh_dir(spark, "inverted-index-stage-one")
     ops.index_stage_one(_docs(spark, root)).write.mode("overwrite").parquet(path)
     spark.catalog.refreshByPath(path)
     return ops.index_stage_two(spark.read.parquet(path))
@@ -70,7 +70,7 @@ def users_by_access_year(spark: SparkSession, root: str, min_year: int = 2013,
     """User rows bucketed by last-access year; the raw lines are written as
     one text folder per bucket."""
     rows = forum.users_by_access_year(_lines(spark, root), min_year)
-    target = target or shared_dir(spark, "tables", "forum_users_by_year")
+    target = target or fresh_dir(spark, "forum-users-by-year")
     sink_by_key(rows.select("bucket", F.col("line").alias("value")), "bucket", target, fmt="text")
     return rows
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import traffic as ops
 from clicklens.operators.ranking import global_rank
-from clicklens.session import shared_dir
+from clicklens.session import fresh_dir
 from clicklens.sources.sinks import sink_by_key, sink_text
 from clicklens.sources.tables import read_table, spread
 
@@ -19,9 +19,11 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 def traffic_totals_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Totals per phone, written as phone<TAB>up<TAB>down<TAB>total lines."""
     totals = ops.traffic_totals(_parsed(spark, root)).select("phone", "up", "down", "total")
-    target = sink_text(totals, target or shared_dir(spark, "tables", "traffic_totals"))
+    target = sink_text(totals, target or fresh_dir(spark, "traffic-totals"))
     spark.catalog.refreshByPath(target)
-    return spark.read.csv(target, sep="\t", schema="phone string, up bigint, down bigint, total bigint")
+    fields = F.split("value", "\t")
+    return spark.read.text(target).select(fields[0].alias("phone"), *(
+        fields[i].cast("bigint").alias(name) for i, name in enumerate(("up", "down", "total"), 1)))
 
 
 def traffic_ranking(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -29,7 +31,7 @@ def traffic_ranking(spark: SparkSession, root: str, target: str | None = None) -
     totals = ops.traffic_totals(_parsed(spark, root))
     ranked = global_rank(totals, [F.desc("total"), F.asc("phone")], "rank").select(
         "rank", "phone", "up", "down", "total")
-    sink_text(ranked, target or shared_dir(spark, "tables", "traffic_ranking"))
+    sink_text(ranked, target or fresh_dir(spark, "traffic-ranking"))
     return ranked
 
 
@@ -37,8 +39,8 @@ def traffic_by_phone_prefix(spark: SparkSession, root: str, target: str | None =
     """Totals with a prefix bucket, written as one folder per bucket."""
     out = ops.with_prefix_bucket(ops.traffic_totals(_parsed(spark, root))).select(
         "phone", "up", "down", "total", "bucket")
-    sink_by_key(out, "bucket", target or shared_dir(spark, "tables", "traffic_by_prefix"))
-    return out
+    path = sink_by_key(out, "bucket", target or fresh_dir(spark, "traffic-by-prefix"))
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def phone_region_traffic(spark: SparkSession, root: str) -> DataFrame:

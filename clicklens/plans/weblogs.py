@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators import weblogs as ops
-from clicklens.session import shared_dir
+from clicklens.session import fresh_dir
 from clicklens.sources.tables import read_table, spread
 
 DEFAULT_TYPE_MAP = {"status": "int", "body_bytes_sent": "long"}
@@ -19,7 +19,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_access_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleansed rows, written as a table; returns the written rows."""
-    target = target or shared_dir(spark, "tables", "access_log_clean")
+    target = target or fresh_dir(spark, "access-log-clean")
     ops.clean_access_log(_log(spark, root)).write.mode("overwrite").parquet(target)
     spark.catalog.refreshByPath(target)
     return spark.read.parquet(target)

@@ -12,17 +12,19 @@ def result_path(spark: SparkSession, table: str) -> str:
     return shared_dir(spark, "results", table)
 
 
-def write_task_result(df: DataFrame, table: str, task_id: int) -> str:
+def write_task_result(df: DataFrame, table: str, task_id: int, part: str | None = None) -> str:
     """Store a job result under ``<results>/<table>/task_id=<id>``.
 
     The task's folder is overwritten as a whole, so a rerun replaces the
     task's earlier rows (also when the new result is empty) and leaves other
-    tasks untouched. Returns the table folder, readable with partition
+    tasks untouched. Jobs that share a table name a ``part`` each, and only
+    overwrite their own. Returns the table folder, readable with partition
     discovery.
     """
     spark = df.sparkSession
     base = result_path(spark, table)
-    df.drop("task_id").write.mode("overwrite").parquet(f"{base}/task_id={int(task_id)}")
+    folder = f"{base}/task_id={int(task_id)}" + (f"/part={part}" if part else "")
+    df.drop("task_id").write.mode("overwrite").parquet(folder)
     spark.catalog.refreshByPath(base)
     return base
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+SCAN_PARTITIONS_CONF = "clicklens.scan.partitions"
+
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
 
@@ -77,16 +79,12 @@ def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the
-    cluster's default parallelism) before CPU-heavy per-row work.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal a scan over ``partitions`` tasks before CPU-heavy per-row work.
 
-    A large table already arrives in many splits and is returned unchanged;
-    only a scan with fewer splits than cores (for example one row group of
-    long texts) pays for a round-robin shuffle, so its parsing is not left to
-    a single task.
+    The number defaults to the setting ``clicklens.scan.partitions``; where
+    neither is given, the scan keeps its own splits. Set it for tables stored
+    as a few large row groups, which Spark can't split further.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    n = partitions or df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(n)) if n else df

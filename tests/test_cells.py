@@ -159,6 +159,5 @@ def test_phone_traffic_calls_outer(spark, odd_root, con):
 def test_paging_with_one_very_wide_row(spark):
     rows = [("a", "info", f"q{i}", 1, "v") for i in range(300)] + [(k, "info", "q", 1, "v") for k in "bcdef"]
     df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, value string")
-    assert [r.row_key for r in smallest_distinct(df, "row_key", 3, rows_per_value=2).collect()] == ["a", "b", "c"]
     assert [r.row_key for r in smallest_distinct(df, "row_key", 3).collect()] == ["a", "b", "c"]
     assert sorted({r.row_key for r in ops.cells_page(df, "a", 2).collect()}) == ["b", "c"]

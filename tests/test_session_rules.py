@@ -3,6 +3,7 @@ ratios, distinct sets, unknown users, optional conditions, sampling quotas
 and page-flow edge cases."""
 
 import datetime as dt
+import hashlib
 
 
 from clicklens.operators import pages, sessions
@@ -119,11 +120,18 @@ def test_page_flow_edges(spark):
     assert conv == [(1, 1, 1.0), (2, 1, 1.0), (3, 0, 0.0), (4, 0, None)]
 
 
-def test_sample_with_split_hours_matches_window(spark):
+def test_sample_takes_each_hours_share(spark):
+    # Made-up sessions: two thirds of each day start in one hour.
     base = dt.datetime(2024, 3, 5, 7)
-    rows = [(f"s{i:03d}", base + dt.timedelta(hours=i % 3, days=i % 2), [], []) for i in range(120)]
+    rows = [(f"s{i:03d}", base + dt.timedelta(hours=int(i % 6 > 3), days=i % 2), [], []) for i in range(120)]
     df = spark.createDataFrame(rows, "session_id string, start_time timestamp, search_keywords array<string>, "
                                      "click_category_ids array<bigint>")
-    small = sorted(r.session_id for r in sessions.sample_sessions(df, total=30, seed=3).collect())
-    split = sorted(r.session_id for r in sessions.sample_sessions(df, total=30, seed=3, max_hour_rows=5).collect())
-    assert small == split and len(small) > 0
+    got = {r.session_id for r in sessions.sample_sessions(df, total=30, seed=3).collect()}
+    want, hours = set(), {}
+    for session, start, *_ in rows:
+        hours.setdefault(start, []).append(session)
+    for start, members in hours.items():
+        day = sum(len(m) for s, m in hours.items() if s.date() == start.date())
+        members.sort(key=lambda s: hashlib.md5(f"3:{s}".encode()).hexdigest())
+        want.update(members[:len(members) * 15 // day])
+    assert got == want and len(got) > 20
