@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs.join(labels.hint("merge"), "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic")
 
