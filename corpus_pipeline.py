@@ -18,7 +18,7 @@ from clicklens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that a classifier fitted on ``labels`` finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.without_toxic(docs, toxicity.train(docs.join(labels, "doc_id")))
+    return toxicity.without_toxic(docs, toxicity.train(docs.join(labels.hint("merge"), "doc_id")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
