@@ -12,9 +12,9 @@ def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (``a, b``); the component
     is the smallest id that links lead to.
 
-    Each pass hangs every node, and the larger end of each of its links, on
-    the smallest neighbour, which shortens all paths at once; passes stop
-    when no link changes. Links are never gathered per node.
+    Each pass hangs a node and all its neighbours on the smallest of them,
+    which shortens all paths at once; passes stop when no link changes. Links
+    are never gathered per node.
     """
     def ordered(a, b):
         return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
@@ -28,7 +28,7 @@ def components(links: DataFrame) -> DataFrame:
         mark = state
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        hung = now.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("least").alias("b"))
+        hung = both.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         now = stored(hung.union(least.select("a", "least")).select(*ordered(F.col("a"), F.col("b"))).where(
             "a <> b").distinct(), "links")
     roots = now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
