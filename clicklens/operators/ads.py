@@ -63,6 +63,13 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_KEY)
 
 
+def counted_records(log: DataFrame) -> DataFrame:
+    """``distinct_records`` with the number of times each was delivered (``copies``)."""
+    rest = [c for c in log.columns if c not in RECORD_KEY]
+    grouped = log.groupBy(*RECORD_KEY).agg(F.any_value(F.struct(*rest)).alias("_rest"), F.count(F.lit(1)).alias("copies"))
+    return grouped.select(*RECORD_KEY, "_rest.*", "copies")
+
+
 def clicks(log: DataFrame) -> DataFrame:
     """Distinct parsed records (batch) with broker time kept as ``broker_ts``."""
     p = with_parsed(distinct_records(log))
@@ -83,10 +90,11 @@ def blacklist(counts: DataFrame, threshold: int = 100) -> DataFrame:
 
 def clicks_excluding_blacklist(clicks_df: DataFrame, threshold: int = 100) -> DataFrame:
     """Daily clicks and users per ad after removing every listed user."""
-    listed = blacklist(daily_counts(clicks_df), threshold)
-    kept = clicks_df.join(listed, "user_id", "left_anti")
-    return kept.groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("click_count"),
-                                             F.count_distinct("user_id").alias("users"))
+    counts = daily_counts(clicks_df)
+    kept = counts.join(blacklist(counts, threshold), "user_id", "left_anti")
+    # Each remaining row is one user of the ad on that day.
+    return kept.groupBy("date", "ad_id").agg(F.sum("click_count").alias("click_count"),
+                                             F.count(F.lit(1)).alias("users"))
 
 
 def delivery_latency(clicks_df: DataFrame, all_records: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,10 +132,12 @@ def column_condition(families: Sequence[str] | None = None,
     if families:
         conds.append(F.col("family").isin(list(families)))
     if columns:
-        conds.append(F.concat_ws(":", "family", "qualifier").isin(list(columns)))
+        # Plain comparisons of the two columns reach the scan.
+        for family, _, qualifier in (c.partition(":") for c in columns):
+            conds.append((F.col("family") == family) & (F.col("qualifier") == qualifier))
     if not conds:
         return None
-    return conds[0] if len(conds) == 1 else conds[0] | conds[1]
+    return reduce(or_, conds)
 
 
 def cells_scan(cells: DataFrame, start: str | None = None, stop: str | None = None,

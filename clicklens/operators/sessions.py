@@ -132,9 +132,10 @@ def _role_ids(ids: Column, role: str) -> Column:
     return F.transform(ids, lambda x: F.struct(x.alias("category_id"), F.lit(role).alias("role")))
 
 
-def category_roles(actions: DataFrame) -> DataFrame:
-    """One row per (category_id, role) occurrence: the click category, and
-    every numeric element of the order and pay category lists."""
+def category_roles(actions: DataFrame, *keys: str) -> DataFrame:
+    """One row per (category_id, role) occurrence, with the columns ``keys``:
+    the click category, and every numeric element of the order and pay
+    category lists."""
     click = F.when(F.col("click_category_id").isNotNull(),
                    F.array(F.struct(F.col("click_category_id").alias("category_id"),
                                     F.lit("click").alias("role"))))
@@ -142,18 +143,30 @@ def category_roles(actions: DataFrame) -> DataFrame:
     roles = F.concat(F.coalesce(click, empty),
                      F.coalesce(_role_ids(id_list("order_category_ids"), "order"), empty),
                      F.coalesce(_role_ids(id_list("pay_category_ids"), "pay"), empty))
-    return actions.select(F.inline(roles))
+    return actions.select(*keys, F.inline(roles))
 
 
 def category_counts(actions: DataFrame) -> DataFrame:
     """Clicks, orders and payments per category in a single aggregation
     (partial counts are combined map-side before the shuffle)."""
-    r = category_roles(actions)
-    return r.groupBy("category_id").agg(
-        F.count_if(F.col("role") == "click").alias("click_count"),
-        F.count_if(F.col("role") == "order").alias("order_count"),
-        F.count_if(F.col("role") == "pay").alias("pay_count"),
-    )
+    return _role_counts(actions)
+
+
+def _role_counts(actions: DataFrame, *keys: str) -> DataFrame:
+    return category_roles(actions, *keys).groupBy(*keys, "category_id").agg(
+        *[F.count_if(F.col("role") == role).alias(f"{role}_count") for role in ("click", "order", "pay")])
+
+
+def session_category_counts(actions: DataFrame) -> DataFrame:
+    """Clicks, orders and payments of each session per category: all that the
+    rankings of categories and sessions need of the raw actions."""
+    return _role_counts(actions, "session_id")
+
+
+def category_totals(session_counts: DataFrame) -> DataFrame:
+    """``category_counts`` from the counts of each session."""
+    return session_counts.groupBy("category_id").agg(
+        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")])
 
 
 def touched_categories(actions: DataFrame) -> DataFrame:
@@ -169,14 +182,13 @@ def top_categories(counts: DataFrame, n: int = 10) -> DataFrame:
                           F.asc("category_id")).limit(n)
 
 
-def top_sessions_per_category(details: DataFrame, categories: DataFrame, n: int = 10) -> DataFrame:
+def top_sessions_per_category(session_counts: DataFrame, categories: DataFrame, n: int = 10) -> DataFrame:
     """For each given category, the n sessions clicking it most (ties by
-    session_id). ``categories`` is a top-n list, so broadcasting it is bounded;
-    the ``row_number() <= n`` filter lets Spark cut each group early."""
-    cats = F.broadcast(categories.select(F.col("category_id").alias("click_category_id")))
-    pairs = (details.join(cats, "click_category_id", "left_semi")
-             .groupBy(F.col("click_category_id").alias("category_id"), "session_id")
-             .agg(F.count(F.lit(1)).alias("click_count")))
+    session_id), from the counts of each session. ``categories`` is a top-n
+    list, so broadcasting it is bounded; the ``row_number() <= n`` filter lets
+    Spark cut each group early."""
+    pairs = session_counts.where(F.col("click_count") > 0).join(
+        F.broadcast(categories.select("category_id")), "category_id", "left_semi")
     w = Window.partitionBy("category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
     return (pairs.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
             .select("category_id", "session_id", "click_count"))

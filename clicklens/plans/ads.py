@@ -42,11 +42,13 @@ def stream_ad_click_counts(spark: SparkSession, root: str, watermark: str | None
 
 
 def stream_restart_ad_counts(spark: SparkSession, root: str, feed_dir: str | None = None,
-                             first_batches: int = 1, run_dir: str | None = None) -> DataFrame:
+                             first_batches: int = 1, run_dir: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     """Running counts from a job stopped after ``first_batches`` micro-batches
-    and restarted from its checkpoint until the feed is read."""
+    (of ``max_files`` files of ``feed_dir``) and restarted from its checkpoint
+    until the feed is read."""
     run = run_dir or fresh_dir(spark, "ad-restart")
-    q = stream.start_running_counts(_feed(spark, root, feed_dir), f"{run}/counts", f"{run}/_checkpoint",
+    q = stream.start_running_counts(_feed(spark, root, feed_dir, max_files), f"{run}/counts", f"{run}/_checkpoint",
                                     trigger={"processingTime": "100 milliseconds"})
     try:
         while q.isActive:
@@ -56,7 +58,7 @@ def stream_restart_ad_counts(spark: SparkSession, root: str, feed_dir: str | Non
             q.awaitTermination(0.2)
     finally:
         q.stop()
-    stream.start_running_counts(_feed(spark, root, feed_dir), f"{run}/counts",
+    stream.start_running_counts(_feed(spark, root, feed_dir, max_files), f"{run}/counts",
                                 f"{run}/_checkpoint").awaitTermination()
     return stream.current_counts(spark, f"{run}/counts")
 
@@ -74,19 +76,19 @@ def stream_blacklist(spark: SparkSession, root: str, threshold: int = 100,
 
 
 def stream_filter_blacklisted(spark: SparkSession, root: str, threshold: int = 100,
-                              feed_dir: str | None = None) -> DataFrame:
+                              feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Counts of the clicks that passed the blacklist, per (date, user, ad)."""
     run = fresh_dir(spark, "ad-filtered")
-    stream.start_filtered_counts(_feed(spark, root, feed_dir), f"{run}/state", f"{run}/_checkpoint",
+    stream.start_filtered_counts(_feed(spark, root, feed_dir, max_files), f"{run}/state", f"{run}/_checkpoint",
                                  threshold).awaitTermination()
     return stream.filtered_counts(spark, f"{run}/state")
 
 
 def ad_click_realtime_job(spark: SparkSession, root: str, threshold: int = 100,
-                          feed_dir: str | None = None) -> DataFrame:
+                          feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The whole feedback job; returns the counts with each user's blacklist flag."""
     run = fresh_dir(spark, "ad-realtime")
-    stream.start_filtered_counts(_feed(spark, root, feed_dir), f"{run}/state", f"{run}/_checkpoint",
+    stream.start_filtered_counts(_feed(spark, root, feed_dir, max_files), f"{run}/state", f"{run}/_checkpoint",
                                  threshold).awaitTermination()
     counts = stream.filtered_counts(spark, f"{run}/state")
     listed = spark.read.parquet(f"{run}/state/blacklist").select("user_id").distinct().withColumn("blacklisted", F.lit(True))
@@ -107,12 +109,14 @@ def ad_clicks_excluding_blacklist(spark: SparkSession, root: str, threshold: int
 def ad_log_quality_counters(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Feed health counters observed during the pass that writes the parsed
     rows (no second scan): rows, distinct records, parsed, empty, malformed
-    and late (broker time more than an hour after event time)."""
-    raw_obs, rec_obs = Observation("ad_feed_rows"), Observation("ad_feed_records")
-    log = read_table(spark, root, FEED_TABLE).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    recs = ops.with_parsed(ops.distinct_records(log))
+    and late (broker time more than an hour after event time). All counts are
+    taken in the writing stage, so a repeated task of an earlier one adds
+    nothing to them."""
+    seen = Observation("ad_feed_records")
+    recs = ops.with_parsed(ops.counted_records(read_table(spark, root, FEED_TABLE)))
     late = ((F.unix_micros(ops.broker_ts()) - F.unix_micros(F.col("_p.event_ts"))) > 3600 * 1_000_000)
-    recs = recs.observe(rec_obs, F.count(F.lit(1)).alias("distinct_records"),
+    recs = recs.observe(seen, F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+                        F.count(F.lit(1)).alias("distinct_records"),
                         F.count_if(F.col("status") == "parsed").alias("parsed"),
                         F.count_if(F.col("status") == "empty").alias("empty"),
                         F.count_if(F.col("status") == "malformed").alias("malformed"),
@@ -121,8 +125,8 @@ def ad_log_quality_counters(spark: SparkSession, root: str, target: str | None =
     (recs.where(F.col("status") == "parsed")
      .select("partition", "offset", "_p.event_ts", "_p.date", "_p.province", "_p.city", "_p.user_id", "_p.ad_id")
      .write.mode("overwrite").parquet(target))
-    r, m = raw_obs.get, rec_obs.get
-    row = (r["rows"], m["distinct_records"], m["parsed"], m["empty"], m["malformed"], m["late"])
+    m = seen.get
+    row = (m["rows"], m["distinct_records"], m["parsed"], m["empty"], m["malformed"], m["late"])
     return spark.createDataFrame([row], "rows bigint, distinct_records bigint, parsed bigint, empty bigint, "
                                         "malformed bigint, late bigint")
 

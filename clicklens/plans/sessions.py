@@ -69,7 +69,7 @@ def sample_sessions(spark: SparkSession, root: str, task_id: int = 3, total: int
                     seed: int = 0) -> DataFrame:
     """Stratified sample of the task's sessions, stored as the task's
     ``session_random_extract`` result; returns the stored rows."""
-    sample = ops.sample_sessions(filter_sessions(spark, root, task_id), total, seed)
+    sample = ops.sample_sessions(checkpointed(filter_sessions(spark, root, task_id)), total, seed)
     write_task_result(sample, "session_random_extract", task_id)
     return read_task_result(spark, "session_random_extract", task_id).drop("task_id")
 
@@ -94,12 +94,12 @@ def top_sessions_per_category(spark: SparkSession, root: str, task_id: int = 3,
                               n: int = 10) -> DataFrame:
     """Top sessions per top category, stored as ``top10_session`` with the
     actions of those sessions stored as ``session_detail``."""
-    details = checkpointed(session_details(spark, root, task_id))
-    top = ops.top_sessions_per_category(details, ops.top_categories(ops.category_counts(details), n), n)
+    counts = checkpointed(ops.session_category_counts(session_details(spark, root, task_id)))
+    top = ops.top_sessions_per_category(counts, ops.top_categories(ops.category_totals(counts), n), n)
     write_task_result(top, "top10_session", task_id)
     stored = read_task_result(spark, "top10_session", task_id)
-    write_task_result(details.join(stored.select("session_id").distinct(), "session_id", "left_semi")
-                      .select(*ops.DETAIL_COLUMNS), "session_detail", task_id, part="top_sessions")
+    write_task_result(_details(spark, root, load_task(spark, root, task_id), stored), "session_detail", task_id,
+                      part="top_sessions")
     return stored.drop("task_id")
 
 
@@ -112,29 +112,30 @@ def run_session_analysis(spark: SparkSession, root: str, task_id: int = 3, n: in
                          sample_total: int = 1500, seed: int = 0) -> dict[str, str]:
     """Run the whole analysis for one task and store its five results.
 
-    The filtered sessions and their actions are each checkpointed once (to the
-    shared ``spark.checkpoint.dir``), which cuts lineage and lets the five
-    branches reuse them; a lost executor re-reads the checkpoint instead of
-    recomputing the scan and joins. A missing task raises before any write.
+    The filtered sessions and their counts per category are each checkpointed
+    once (to the shared ``spark.checkpoint.dir``), which cuts lineage and lets
+    the branches reuse them; a lost executor re-reads the checkpoint instead
+    of recomputing the scan and joins. Raw actions are read again only for the
+    few sessions picked at the end. A missing task raises before any write.
     """
     p = load_task(spark, root, task_id)
     sessions = checkpointed(_filtered(spark, root, p))
-    details = checkpointed(_details(spark, root, p, sessions))
+    counts = checkpointed(ops.session_category_counts(_details(spark, root, p, sessions)))
     paths = {
         "session_aggr_stat": write_task_result(ops.session_length_stats(sessions), "session_aggr_stat", task_id),
         "session_random_extract": write_task_result(
             ops.sample_sessions(sessions, sample_total, seed), "session_random_extract", task_id),
     }
-    top = ops.top_categories(ops.category_counts(details), n)
+    top = ops.top_categories(ops.category_totals(counts), n)
     paths["top10_category"] = write_task_result(top, "top10_category", task_id)
     stored_top = read_task_result(spark, "top10_category", task_id).drop("task_id")
     paths["top10_session"] = write_task_result(
-        ops.top_sessions_per_category(details, stored_top, n), "top10_session", task_id)
+        ops.top_sessions_per_category(counts, stored_top, n), "top10_session", task_id)
     picked = (read_task_result(spark, "session_random_extract", task_id).select("session_id")
               .unionByName(read_task_result(spark, "top10_session", task_id).select("session_id"))
               .distinct())
     paths["session_detail"] = write_task_result(
-        details.join(picked, "session_id", "left_semi"), "session_detail", task_id, part="analysis")
+        _details(spark, root, p, picked), "session_detail", task_id, part="analysis")
     return paths
 
 

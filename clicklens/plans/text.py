@@ -3,7 +3,7 @@ round trip over the document texts; forum XML queries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import forum
@@ -48,10 +48,13 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "forum_xml"))
 
 
-def scan_forum_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed columns of every well-formed one-line ``<row/>`` element; other lines are skipped."""
-    rows, _ = forum.scan_forum_rows(_lines(spark, root))
-    return rows
+def scan_forum_rows(spark: SparkSession, root: str, report: Observation | None = None) -> DataFrame:
+    """Typed columns of every well-formed one-line ``<row/>`` element; other
+    lines are skipped. Their number (``skipped_lines``) is observed while the
+    rows are read: ``report`` receives it, and so do query listeners."""
+    parsed = forum.parse_row_lines(_lines(spark, root))
+    skipped = F.count_if(~F.col("_is_row")).alias("skipped_lines")
+    return forum.typed_rows(parsed.observe(report or Observation("forum_lines"), skipped))
 
 
 def forum_scan_report(spark: SparkSession, root: str) -> DataFrame:

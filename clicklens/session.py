@@ -35,6 +35,9 @@ def build_session(master: str | None = None, app_name: str = "clicklens",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Spark deletes a checkpoint once nothing refers to it any more, so
+        # long-running jobs don't fill the shared folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -5,6 +5,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import Observation
 
 from clicklens.operators import cells, products
 from clicklens.plans import pages, relational, sessions, text, traffic, weblogs
@@ -50,3 +51,15 @@ def test_no_python_evaluation(spark, root, query):
 def test_range_scan_is_pushed(spark, root):
     p = plan(cells.cells_scan(read_table(spark, root, "cells"), "138", "139"))
     assert "GreaterThanOrEqual(row_key,138)" in p and "LessThan(row_key,139)" in p
+
+
+def test_column_conditions_reach_the_cell_scan(spark, root):
+    p = plan(cells.cells_scan(read_table(spark, root, "cells"), columns=["info:name", "info:a:b"]))
+    assert "EqualTo(family,info)" in p and "EqualTo(qualifier,a:b)" in p
+
+
+def test_skipped_forum_lines_are_counted_while_rows_are_read(spark, root):
+    report = Observation("skipped")
+    rows = text.scan_forum_rows(spark, root, report).collect()
+    want = text.forum_scan_report(spark, root).first()
+    assert (len(rows), report.get["skipped_lines"]) == (want.data_lines, want.skipped_lines)
