@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from clicklens.session import checkpointed
 
 
+def sorted_parts(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted by range and written once, with the number of each row's
+    sorted partition (``_part``) and a position (``_pos``) that grows within
+    it."""
+    return checkpointed(df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                                  F.monotonically_increasing_id().alias("_pos")))
+
+
 def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank") -> DataFrame:
     """``df`` with a 1-based ``rank_name`` in ``order`` (which must be a total
     order for ranks to be reproducible), returned in rank order."""
-    sorted_df = checkpointed(df.orderBy(*order)
-                             .select("*", F.spark_partition_id().alias("_part"),
-                                     F.monotonically_increasing_id().alias("_pos")))
+    sorted_df = sorted_parts(df, order)
     # One row per partition of the sorted data: bounded by the partition count.
     per_part = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -39,14 +45,18 @@ def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str, n
     """(group, value, next value) for each two directly consecutive rows of a
     group in ``order``.
 
-    Instead of a window per group (one task per group), rows get a global
-    position from a range sort and each row is joined to the row one
-    position further, an equi-join on a unique key that stays balanced
-    however large a group is; pairs that cross a group boundary are dropped.
+    Instead of a window per group (one task per group), rows are sorted by
+    range and each looks one row ahead within its sorted partition, which
+    stays balanced however large a group is. The last row of a partition
+    takes the first one of the next partition (one small row per partition);
+    pairs that cross a group boundary are dropped.
     """
-    ranked = global_rank(df.select(group, *order, value), [F.asc(group)] + [F.asc(c) for c in order], "_gpos")
-    here = ranked.select(group, value, "_gpos")
-    after = ranked.select(F.col(group).alias("_next_group"), F.col(value).alias(next_name),
-                          (F.col("_gpos") - 1).alias("_gpos"))
-    return (here.join(after, "_gpos").where(F.col(group) == F.col("_next_group"))
-            .select(group, value, next_name))
+    rows = sorted_parts(df.select(group, *order, value), [F.asc(group)] + [F.asc(c) for c in order]).select(
+        group, value, "_part", "_pos", F.struct(F.col(group).alias("g"), F.col(value).alias("v")).alias("_row"))
+    firsts = rows.groupBy("_part").agg(F.min_by("_row", "_pos").alias("_first"))
+    following = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_across"))
+    ahead = rows.withColumn("_next", F.lead("_row").over(Window.partitionBy("_part").orderBy("_pos")))
+    return (ahead.join(F.broadcast(following), "_part")
+            .withColumn("_next", F.coalesce("_next", "_across"))
+            .where(F.col(group) == F.col("_next.g"))
+            .select(group, value, F.col("_next.v").alias(next_name)))

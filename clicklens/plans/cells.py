@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicklens.operators import cells as ops
 from clicklens.operators.cells import ValueCondition
 from clicklens.operators import traffic as traffic_ops
-from clicklens.session import fresh_dir
+from clicklens.session import checkpointed, fresh_dir
 from clicklens.sources.tables import read_table
 
 USER_FIELDS = ["username", "name", "age", "professional", "city", "sex"]
@@ -35,7 +35,7 @@ def sorted_cells_export(spark: SparkSession, root: str, parts: int = 16, target:
     row key alone keeps each row key in one file."""
     target = target or fresh_dir(spark, "sorted-cells")
     order = [F.asc("row_key"), F.asc("family"), F.asc("qualifier"), F.desc("ts")]
-    laid = _cells(spark, root).repartitionByRange(parts, "row_key").sortWithinPartitions(*order)
+    laid = checkpointed(_cells(spark, root).repartitionByRange(parts, "row_key").sortWithinPartitions(*order))
     laid.write.mode("overwrite").parquet(target)
     return laid
 

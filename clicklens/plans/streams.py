@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.session import fresh_dir
 from clicklens.sources.tables import SCHEMAS
-from clicklens.streaming.text_lines import lines_of, start_batch_word_counts
+from clicklens.streaming.text_lines import lines_of, start_batch_word_counts, stream_lines
 
 
 def stream_word_count(spark: SparkSession, root: str, feed_dir: str | None = None) -> DataFrame:
@@ -14,6 +14,16 @@ def stream_word_count(spark: SparkSession, root: str, feed_dir: str | None = Non
     (one parquet file per trigger); returns (batch_id, word, n)."""
     reader = spark.readStream.schema(SCHEMAS["documents"]).option("maxFilesPerTrigger", "1")
     docs = reader.parquet(feed_dir) if feed_dir else reader.option("pathGlobFilter", "documents.parquet").parquet(root)
+    return _counted(spark, lines_of(docs))
+
+
+def text_folder_word_count(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+    """Per-micro-batch word counts of a folder that text files are dropped
+    into, at most ``max_files`` files a batch; returns (batch_id, word, n)."""
+    return _counted(spark, stream_lines(spark, "text", path=folder, maxFilesPerTrigger=str(max_files)))
+
+
+def _counted(spark: SparkSession, lines: DataFrame) -> DataFrame:
     run = fresh_dir(spark, "stream-words")
-    start_batch_word_counts(lines_of(docs), f"{run}/counts", f"{run}/_checkpoint").awaitTermination()
+    start_batch_word_counts(lines, f"{run}/counts", f"{run}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/counts").select("batch_id", "word", "n")

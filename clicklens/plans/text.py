@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import forum
 from clicklens.operators import words as ops
-from clicklens.session import fresh_dir
+from clicklens.session import checkpointed, fresh_dir
 from clicklens.sources.sequence import read_sequence, write_sequence
 from clicklens.sources.sinks import sink_by_key
 from clicklens.sources.tables import read_table, spread
@@ -72,7 +72,7 @@ def users_by_access_year(spark: SparkSession, root: str, min_year: int = 2013,
                          target: str | None = None) -> DataFrame:
     """User rows bucketed by last-access year; the raw lines are written as
     one text folder per bucket."""
-    rows = forum.users_by_access_year(_lines(spark, root), min_year)
+    rows = checkpointed(forum.users_by_access_year(_lines(spark, root), min_year))
     target = target or fresh_dir(spark, "forum-users-by-year")
     sink_by_key(rows.select("bucket", F.col("line").alias("value")), "bucket", target, fmt="text")
     return rows

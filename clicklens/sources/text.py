@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: A double-quoted field with its backslash escapes.
+QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines (``line``) with the base name of their file (``file``)."""
     return spark.read.text(path).select(F.col("value").alias("line"),
@@ -16,12 +20,14 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
-    """Typed rows of separated text; rows with too few fields are dropped."""
+    """Typed rows of separated text; rows with too few fields are dropped.
+    A separator inside double quotes is part of its field."""
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     df = (spark.read.schema(T.StructType([*st.fields, T.StructField("_bad", T.StringType())]))
           .option("sep", sep).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_bad")
           .csv(path))
-    short = F.size(F.split(F.col("_bad"), _regex_literal(sep))) < len(st.fields)
+    unquoted = F.regexp_replace("_bad", QUOTED, "")
+    short = F.size(F.split(unquoted, _regex_literal(sep))) < len(st.fields)
     return df.where(F.col("_bad").isNull() | ~short).drop("_bad")
 
 

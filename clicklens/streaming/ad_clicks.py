@@ -105,17 +105,44 @@ def running_counts(feed: DataFrame, watermark: str | None = None, dedupe_delay:
 
 
 def start_running_counts(feed: DataFrame, out_dir: str, checkpoint: str, watermark: str | None = None,
-                         trigger: dict | None = None, dedupe_delay: str | None = None) -> StreamingQuery:
-    """Updated counts of each micro-batch to ``out_dir/batch_id=<b>``."""
-    use_rocksdb_state(feed.sparkSession)
+                         trigger: dict | None = None, dedupe_delay: str | None = None,
+                         compact_every: int = 50) -> StreamingQuery:
+    """Updated counts of each micro-batch to ``out_dir/batch_id=<b>``. Every
+    ``compact_every`` batches, all current counts go to a snapshot beside
+    ``out_dir``, so readers need only the batches after it."""
+    spark = feed.sparkSession
+    use_rocksdb_state(spark)
+    write_batch = _batch_writer(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            current_counts(spark, out_dir, batch_id).write.mode("overwrite").parquet(
+                f"{_snapshots(out_dir)}/upto={batch_id}")
+
     return (running_counts(feed, watermark, dedupe_delay).writeStream.outputMode("update")
-            .foreachBatch(_batch_writer(out_dir)).option("checkpointLocation", checkpoint)
+            .foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current count of each key: its value in the newest batch that updated it."""
+def _snapshots(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}-snapshots"
+
+
+def current_counts(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Current count of each key: its value in the newest batch that updated
+    it, from the newest snapshot and the batches after it. With ``batch_id``,
+    the counts after that batch, from snapshots of earlier ones."""
+    spark.catalog.refreshByPath(out_dir)
     log = spark.read.parquet(out_dir)
+    snapshots = _read_if_present(spark, _snapshots(out_dir))
+    if batch_id is not None:
+        log = log.where(F.col("batch_id") <= batch_id)
+        snapshots = snapshots and snapshots.where(F.col("upto") < batch_id)
+    upto = snapshots and snapshots.agg(F.max("upto")).first()[0]
+    if upto is not None:
+        log = log.where(F.col("batch_id") > upto).unionByName(
+            snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
     return (log.groupBy("date", "user_id", "ad_id")
             .agg(F.max_by("click_count", "batch_id").alias("click_count")))
 

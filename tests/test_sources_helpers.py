@@ -21,6 +21,15 @@ def test_text_sources_and_sinks(spark, scratch_dir):
     assert sorted(os.listdir(f"{scratch_dir}/by"))[-2:] == ["phone=13612345678", "phone=18800000000"]
 
 
+def test_scan_delimited_drops_short_rows_with_quoted_separators(spark, scratch_dir):
+    # Made-up lines: a full row, a row short of one field whose quoted value
+    # holds the separator, and a row with a number that can't be read.
+    with open(f"{scratch_dir}/d.txt", "w") as f:
+        f.write('1,"a,b",x\n2,"a,b"\nq,c,y\n')
+    rows = scan_delimited(spark, f"{scratch_dir}/d.txt", "n long, s string, t string").collect()
+    assert sorted((r.t, r.n, r.s) for r in rows) == [("x", 1, "a,b"), ("y", None, "c")]
+
+
 def test_scan_quoted_rejects_wrong_field_counts(spark, scratch_dir):
     # Made-up quoted lines: an escaped quote, a short row and a long row.
     with open(f"{scratch_dir}/q.txt", "w") as f:

@@ -70,6 +70,12 @@ def test_threshold_edges_across_midnight(spark, tmp_path):
     got = {(str(r.date), r.user_id): r.click_count for r in stream.current_counts(spark, str(tmp_path / "c")).collect()}
     assert got == {("2024-03-01", 1): 99, ("2024-03-02", 1): 2, ("2024-03-02", 2): 100,
                    ("2024-03-02", 3): 101, ("2024-03-02", 4): 2}
+    # With snapshots, the batches before the newest one aren't needed.
+    feed = stream.read_feed(spark, str(tmp_path / "feed"), max_files_per_trigger=1)
+    stream.start_running_counts(feed, str(tmp_path / "s"), str(tmp_path / "ck3"), compact_every=2).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "s-snapshots")).select("upto").distinct().collect() == [(1,)]
+    assert_same_rows(spark_rows(stream.current_counts(spark, str(tmp_path / "s"))),
+                     spark_rows(stream.current_counts(spark, str(tmp_path / "c"))))
 
 
 def test_parse_rules(spark):
