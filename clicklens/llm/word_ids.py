@@ -1,9 +1,10 @@
 """Token ids of whole texts through the ``tokenizers`` library, each distinct
 word encoded once per worker.
 
-A text is cut at spaces where no match of the tokenizer's split pattern can
-span the cut, so the ids of the text are the ids of its pieces in a row. The
-pieces repeat heavily; a bounded memo keeps the ids of those already seen.
+A text is cut where no match of the tokenizer's split pattern spans the cut
+(after every match in plain Latin texts, at spaces in others), so the ids of
+the text are the ids of its pieces in a row. The pieces repeat heavily; a
+bounded memo keeps the ids of those already seen.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import re
 from collections.abc import Callable
 from struct import pack
 
-import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,6 +23,15 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: A piece beyond this length is encoded but not kept.
 MEMO_CHARS = 64
 MEMO_PIECES = 800_000
+#: The letters of the quick path, as a character class's content.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
+
+def plain_pattern(pattern: str) -> str:
+    """``pattern`` with its Unicode classes spelled out as ASCII digits and
+    ``LETTERS``, which matches the same in texts without others."""
+    inside = re.sub(r"\[[^]]*\]", lambda m: m[0].replace(r"\p{L}", LETTERS).replace(r"\p{N}", "0-9"), pattern)
+    return inside.replace(r"\p{L}", f"[{LETTERS}]").replace(r"\p{N}", "[0-9]")
 
 
 def byte_symbols() -> dict[int, str]:
@@ -49,16 +58,20 @@ class Pieces:
         steps = pre.get("pretokenizers", [pre])
         split = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), None)
         self.drops_space = split is not None
-        self.find = regex.compile(split or BYTE_LEVEL_PATTERN).findall
+        self.find = re.compile(plain_pattern(split or BYTE_LEVEL_PATTERN)).findall
         self.lower = bool(config["normalizer"])
         specials = {t["content"][0] for t in config["added_tokens"]}
         alphabet = "".join(c for c in map(chr, range(32, 127)) if c not in specials)
-        self.plain = re.compile(f"[\t\n\r{re.escape(alphabet)}À-ÖØ-öø-ÿ]*").fullmatch
+        self.plain = re.compile(f"[\t\n\r{re.escape(alphabet)}{LETTERS}]*").fullmatch
         space = "" if self.drops_space else " ?"
-        self.is_word = re.compile(f"{space}[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+        self.is_word = re.compile(f"{space}[{LETTERS}]+").fullmatch
         self.table = byte_symbols()
 
     def cut(self, text: str) -> list[str]:
+        """Single words where the quick path holds for the whole text, else
+        the stretches between safe cuts."""
+        if self.plain(text):
+            return self.find(text.lower() if self.lower else text)
         if self.drops_space:
             return text.replace("\n", " ").split(" ")
         if "\0" in text or re.search(r"\s \s", text):
