@@ -3,10 +3,14 @@
 Only suffixes at positions that the content selects are retained: of every 35
 consecutive 16-word sequences the one with the smallest hash. Two copies of a
 passage of 50 words therefore retain a suffix at the same place of it. Retained
-suffixes that start alike are sorted together and compared, first with the one
-of the smallest document and then with their neighbours, and each match is
-extended to the right and to the left. A match of 50 words or more is a repeat
-in the larger document of the two.
+suffixes that start alike are sorted together, so that those with a common
+continuation stand side by side. Of those that also agree to the left, over 50
+words in all, each has a repeat unless it is of the smallest document.
+
+Starts with very many suffixes, such as those of a common notice, are not
+gathered. There every passage around the start is hashed, and the smallest
+document of each hash is found by an aggregation that any number of copies can
+share.
 """
 
 from __future__ import annotations
@@ -28,20 +32,35 @@ PASSAGE = 50
 START = 16
 #: Words compared on either side of a start; longer repeats have more starts.
 SIDE = PASSAGE - START
-#: About as many suffixes of one start are compared together.
+#: Starts with more suffixes than this are not sorted together.
 GROUP = 4096
+MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def retained(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the retained suffixes and the hash of each one's start."""
-    if len(words) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def _starts(words: list[str]) -> np.ndarray:
+    """Hash of each sequence of START words."""
     starts = np.fromiter((xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
     width = 1
     while width < START:
-        starts = (starts[:-width] ^ (starts[:-width] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + starts[width:]
+        starts = (starts[:-width] ^ (starts[:-width] >> np.uint64(31))) * MIX + starts[width:]
         width *= 2
-    starts = (starts ^ (starts >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return (starts ^ (starts >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+
+
+def _passages(starts: np.ndarray) -> np.ndarray:
+    """Hash of each sequence of PASSAGE words, from those of its starts."""
+    n = len(starts) - SIDE
+    mixed = np.zeros(n, np.uint64)
+    for i in (*range(0, SIDE, START), SIDE):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX + starts[i:i + n]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def retained(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the retained suffixes and the hash of each one's start."""
+    if len(words) < PASSAGE:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    starts = _starts(words)
     windows = np.lib.stride_tricks.sliding_window_view(starts, SIDE + 1)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     # A phrase repeated on and on selects every position; one in 16 is enough.
@@ -76,16 +95,33 @@ def _sides(texts: DataFrame) -> DataFrame:
                 for place in places.as_py():
                     at = place["at"] + SIDE
                     left, right = codes[at - SIDE:at][::-1].tobytes(), codes[at + START:at + START + SIDE].tobytes()
-                    # The smallest document's suffix joins every group of its start.
-                    groups = range(place["groups"]) if place["first"] else (doc % place["groups"],)
-                    rows += [(place["start"], g, doc, place["at"], left, right) for g in groups]
+                    rows.append((place["start"], doc, place["at"], left, right))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int32(),
-                                                               pa.binary(), pa.binary()))],
-                    ["start", "part", "doc_id", "at", "left", "right"])
+                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["start", "doc_id", "at", "left", "right"])
 
     return texts.select("doc_id", "text", "places").mapInArrow(
-        run, "start long, part int, doc_id long, at int, left binary, right binary")
+        run, "start long, doc_id long, at int, left binary, right binary")
+
+
+def _around(texts: DataFrame) -> DataFrame:
+    """``passage, doc_id, at``: hash and first word of every passage that
+    holds one of the shared starts."""
+    def run(batches):
+        for batch in batches:
+            for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                words = text.as_py().split()
+                if len(words) < PASSAGE:
+                    continue
+                hashes = _passages(_starts(words))
+                at = np.array([place["at"] for place in places.as_py()])
+                at = np.unique(at[:, None] - np.arange(SIDE + 1))
+                at = at[(at >= 0) & (at < len(hashes))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), doc, np.int64)), pa.array(at.astype(np.int32))],
+                    ["passage", "doc_id", "at"])
+
+    return texts.select("doc_id", "text", "places").mapInArrow(run, "passage long, doc_id long, at int")
 
 
 def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -93,28 +129,34 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
-def matches(docs: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """Repeats among sorted suffixes of one start, as columns: document, first
-    word, end and the smaller document that has the passage too."""
-    found = []
-
-    def compare(x, y):
-        """Suffixes ``x`` against ``y``, where ``y`` is of a smaller document."""
-        x, y = x[docs[y] < docs[x]], y[docs[y] < docs[x]]
-        before, after = _same(left[x], left[y]), _same(right[x], right[y])
-        long = before + START + after >= PASSAGE
-        x, y, before, after = x[long], y[long], before[long], after[long]
-        found.append(np.stack([docs[x], at[x] - before, at[x] + START + after, docs[y]]))
-        return x
-
-    rest = rows = np.arange(len(docs))
-    compare(rows[1:], rows[:-1])
-    compare(rows[:-1], rows[1:])
-    # The smallest document first; then, among those that don't match it, the next.
-    while len(rest) > 1:
-        first = rest[np.lexsort((at[rest], docs[rest]))[0]]
-        rest = np.setdiff1d(rest, [first, *compare(rest, np.full(len(rest), first))])
-    return list(np.concatenate(found, axis=1))
+def matches(starts: np.ndarray, docs: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """Repeats among suffixes sorted by start and right side, as columns:
+    document, first word, end and the smallest document that has a passage of
+    it too. All passages of a suffix hold its start, so they are one repeat."""
+    alike = np.append(-1, np.where(starts[1:] == starts[:-1], _same(right[1:], right[:-1]), -1))
+    by_doc = np.argsort(docs, kind="stable")
+    words = np.zeros(len(docs), np.uint64)
+    begin, end, first = np.zeros(len(docs), np.int64), np.zeros(len(docs), np.int64), docs.copy()
+    for before in range(SIDE + 1):
+        after = SIDE - before
+        inside = np.ones(len(docs), bool)
+        if before:
+            words = (words ^ (words >> np.uint64(31))) * MIX + left[:, before - 1]
+            inside &= left[:, before - 1] != 0
+        if after:
+            inside &= right[:, after - 1] != 0
+        # Suffixes with the next ``after`` words in common have one number.
+        common = np.cumsum(alike < after).astype(np.uint64)
+        rows = by_doc[inside[by_doc]]
+        names = (words ^ (words >> np.uint64(32))) + common * np.uint64(0x9E3779B97F4A7C15)
+        _, smallest, group = np.unique(names[rows], return_index=True, return_inverse=True)
+        other = docs[rows[smallest]][group]
+        rows, other = rows[other < docs[rows]], other[other < docs[rows]]
+        begin[rows] = at[rows] - before
+        end[rows] = np.maximum(end[rows], at[rows] - before + PASSAGE)
+        first[rows] = np.minimum(first[rows], other)
+    found = end > 0
+    return [docs[found], begin[found], end[found], first[found]]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -131,40 +173,40 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     suffixes = stored(_retained(texts), "suffixes")
     shared = suffixes.groupBy("start").agg(
-        F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("last"),
-        F.ceil(F.count("*") / GROUP).cast("int").alias("groups")).where("head.doc_id < last")
-    places = suffixes.join(shared, "start").groupBy("doc_id").agg(F.collect_set(F.struct(
-        "start", "at", "groups", (F.struct("doc_id", "at") == F.col("head")).alias("first"))).alias("places"))
-    sides = _sides(texts.join(places, "doc_id"))
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("held")).where("first < last")
+
+    def placed(starts):
+        places = suffixes.join(starts.select("start"), "start").groupBy("doc_id").agg(
+            F.collect_set(F.struct("start", "at")).alias("places"))
+        return texts.join(places, "doc_id")
 
     def run(batches):
-        held, now = [], None
+        held = None
 
-        def compare(rows):
-            columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.zeros(0)] * 4
-            spans = matches(*columns) if len(columns[0]) > 1 else [np.zeros(0, np.int64)] * 4
+        def compare(columns):
+            sides = [np.frombuffer(b"".join(c.to_pylist()), "<u4").reshape(-1, SIDE) for c in columns[3:]]
+            spans = matches(*(c.to_numpy() for c in columns[:3]), *sides)
             return pa.RecordBatch.from_arrays([pa.array(s.astype(np.int64)) for s in spans],
                                               ["doc_id", "start_word", "end_word", "first_doc_id"])
 
         for batch in batches:
-            key = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-            if not key.size:
-                continue
-            sides = [np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, SIDE) for c in (4, 5)]
-            columns = [batch.column(2).to_numpy(), batch.column(3).to_numpy(), *sides]
-            edges = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1), key.shape[1]]
-            done = []
-            for a, b in zip(edges[:-1], edges[1:]):
-                if tuple(key[:, a]) != now:
-                    done.append(compare(held))
-                    held, now = [], tuple(key[:, a])
-                held.append([c[a:b] for c in columns])
-            yield from pa.Table.from_batches(done).combine_chunks().to_batches() if done else []
-        yield compare(held)
+            held = pa.concat_batches([held, batch]) if held else batch
+            # The last start may go on in the next batch.
+            whole = int(np.searchsorted(held.column(0).to_numpy(), held.column(0)[-1].as_py())) if len(held) else 0
+            if whole:
+                yield compare(held.slice(0, whole).columns)
+                held = held.slice(whole)
+        if held:
+            yield compare(held.columns)
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = sides.repartition(tasks, "start", "part").sortWithinPartitions("start", "part", "right", "doc_id", "at").mapInArrow(
-        run, "doc_id long, start_word long, end_word long, first_doc_id long")
+    spans = _sides(placed(shared.where(F.col("held") <= GROUP))).repartition(tasks, "start").sortWithinPartitions(
+        "start", "right").mapInArrow(run, "doc_id long, start_word long, end_word long, first_doc_id long")
+    passages = _around(placed(shared.where(F.col("held") > GROUP)))
+    copied = passages.groupBy("passage").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where(
+        "first_doc_id < last").select("passage", "first_doc_id")
+    spans = spans.union(passages.join(copied, "passage").where("first_doc_id < doc_id").select(
+        "doc_id", F.col("at").cast("long"), (F.col("at") + PASSAGE).cast("long"), "first_doc_id"))
     order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     apart = F.col("start_word") > F.coalesce(F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return spans.distinct().withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(order)).groupBy(

@@ -65,6 +65,50 @@ def test_repeated_passages_are_cut_from_all_but_the_first(copies):
         assert len(w) >= 50 and min(counts[tuple(w[:50])]) < r.doc_id
 
 
+def repeats(texts):
+    """Words of each text that lie in 50 words which an earlier one has too."""
+    first, found = {}, set()
+    for doc, w in enumerate(texts):
+        for i in range(len(w) - 49):
+            if first.setdefault(tuple(w[i:i + 50]), doc) < doc:
+                found.update((doc, j) for j in range(i, i + 50))
+    return found
+
+
+def listed(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {(r.doc_id, j) for r in repeated_passages.repeated_passages(docs).collect() for j in range(r.start_word, r.end_word)}
+
+
+def test_copies_after_a_very_common_notice_meet(spark):
+    draw = random.Random(5)
+    notice = words(draw, 40)
+    # Texts of a notice and 12 words: all passages of 50 words hold some of both.
+    endings = [words(draw, 12) for _ in range(2201)]
+    texts = [notice + e for e in endings] + [notice + e for e in endings]
+    assert len(texts) > repeated_passages.GROUP
+    want = repeats(texts)
+    assert len(want) == 2201 * 52 and listed(spark, texts) == want
+
+
+def test_a_very_common_passage_and_what_follows_it(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP", 20)
+    draw = random.Random(7)
+    notice, others = words(draw, 70), [words(draw, 45) for _ in range(4)]
+    texts = [words(draw, 30) + notice[draw.randrange(15):] + draw.choice(others) + words(draw, 30) for _ in range(120)]
+    texts += [notice + words(draw, 5) + notice + others[0]]
+    assert listed(spark, texts) == repeats(texts)
+
+
+def test_overlapping_parts_of_one_text_are_listed_whole(spark):
+    draw = random.Random(6)
+    text, texts = words(draw, 300), []
+    for _ in range(150):
+        at = draw.randrange(240)
+        texts.append(words(draw, 20) + text[at:at + draw.randint(45, 120)] + words(draw, 20))
+    assert listed(spark, texts) == repeats(texts)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in draw.normal(size=(300, 6))] + [[0.5] * 6] * 50
