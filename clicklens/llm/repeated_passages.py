@@ -63,10 +63,19 @@ def retained(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts = _starts(words)
     windows = np.lib.stride_tricks.sliding_window_view(starts, SIDE + 1)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    # A phrase repeated on and on selects every position; one in 16 is enough.
-    fresh = np.append(True, starts[at[1:]] != starts[at[:-1]])
-    run = np.arange(len(at)) - np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-    at = at[run % START == 0]
+    # A phrase repeated on and on retains a suffix at each of its copies. Those
+    # with the same PASSAGE + SIDE words around have the same repeats, so the
+    # first, the last and others at most PASSAGE - START + 1 words apart do.
+    again = np.append(False, starts[at[1:]] == starts[at[:-1]])
+    if again.any():
+        around = _passages(starts)
+        inner = (at >= SIDE) & (at < len(around))
+        left, right = around[np.where(inner, at - SIDE, 0)], around[np.where(inner, at, 0)]
+        again[1:] &= inner[1:] & inner[:-1] & (left[1:] == left[:-1]) & (right[1:] == right[:-1])
+        order = np.arange(len(at))
+        place = order - np.maximum.accumulate(np.where(again, 0, order))
+        every = (SIDE + 1) // np.diff(at, prepend=at[0] - 1)
+        at = at[~again | ~np.append(again[1:], False) | (place % every == 0)]
     return at, starts[at]
 
 

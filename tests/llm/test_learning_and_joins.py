@@ -109,6 +109,15 @@ def test_overlapping_parts_of_one_text_are_listed_whole(spark):
     assert listed(spark, texts) == repeats(texts)
 
 
+def test_lines_repeated_on_and_on_are_listed_whole(spark):
+    draw = random.Random(9)
+    texts = []
+    for length in (1, 2, 7, 20, 34, 35, 36):
+        line = words(draw, length)
+        texts += [words(draw, 20) + line * (n // length) + line[:length // 2] + words(draw, 30) for n in (90, 1500, 700)]
+    assert listed(spark, texts) == repeats(texts)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in draw.normal(size=(300, 6))] + [[0.5] * 6] * 50
