@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import (byte_bpe, exact_dedup, jaccard_join, packing, quality, repeated_passages,
-                           token_counts, token_files, toxicity, vector_search)
+from clicklens.llm import (byte_bpe, collision_search, exact_dedup, filter_audit, jaccard_join, packing, quality,
+                           repeated_passages, token_counts, token_files, toxicity, vector_search)
 from clicklens.session import fresh_dir
 from clicklens.sources.tables import read_table
 
@@ -74,3 +74,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passage_spans(spark: SparkSession, root: str) -> DataFrame:
     """Passages of each document that an earlier document has too."""
     return repeated_passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours found for every twentieth vector."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return collision_search.near_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each corpus filter removes in every order of the filters."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return filter_audit.filter_interactions(read_table(spark, root, "documents"), labels)
