@@ -10,8 +10,10 @@ those few counts, so no order runs over the documents again.
 
 from __future__ import annotations
 
+import json
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from clicklens.llm.storage import stored
 #: Filters by letter: too short, too repetitive, too many capitals, symbols
 #: of markup or code, and copies of an earlier document.
 FILTERS = "ABCDE"
-WORD_GAP = r"[\x20\x09-\x0D]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = b"#$%&*|"
 #: Parts that the copies of one text are dealt into.
 SALTS = 64
 
@@ -30,16 +32,18 @@ def _bit(letter: str) -> int:
     return 1 << FILTERS.index(letter)
 
 
-def text_failures(text: Column, words: Column) -> Column:
-    """Bits of the filters A to D that a text with these words fails."""
-    n = F.size(words)
+def text_failures(text: str) -> int:
+    """Bits of the filters A to D that a text fails. Words are separated by
+    ASCII white space and compared with their case."""
+    data = text.encode("utf-8", "surrogatepass")
+    words = data.split()
     fails = {
-        "A": n < 200,
-        "B": 100 * F.size(F.array_distinct(words)) < 50 * n,
-        "C": 100 * (F.length(text) - F.length(F.translate(text, CAPITALS, ""))) > 3 * F.length(text),
-        "D": text.rlike("[#$%&*|]"),
+        "A": len(words) < 200,
+        "B": 100 * len(set(words)) < 50 * len(words),
+        "C": 100 * (len(data) - len(data.translate(None, CAPITALS))) > 3 * len(text),
+        "D": len(data.translate(None, SYMBOLS)) < len(data),
     }
-    return sum((F.when(failed, _bit(letter)).otherwise(0) for letter, failed in fails.items()), F.lit(0))
+    return sum(_bit(letter) for letter, failed in fails.items() if failed)
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
@@ -68,22 +72,22 @@ def failures(docs: DataFrame) -> DataFrame:
                         text.alias("text"), F.xxhash64(text).alias("hash"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
     row = ["doc_id", "part", "hash"]
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), WORD_GAP)
-    words = F.when(F.length(F.btrim("text", F.lit(" \t\n\x0b\f\r"))) > 0, words).otherwise(F.array().cast("array<string>"))
-    own = texts.select(*row, text_failures(F.col("text"), words).alias("bits"), F.lit(1).alias("rows"))
+
+    def run(batches):
+        for batch in batches:
+            bits = pa.array([text_failures(t) for t in batch.column(3).to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bits], [*row, "bits"])
+
+    own = texts.select(*row, "text").mapInArrow(run, "doc_id long, part string, hash long, bits int").withColumn("rows", F.lit(1))
     copies = _later_copies(texts).select(*row, F.lit(_bit("E")).alias("bits"), F.lit(0).alias("rows"))
     return own.union(copies).groupBy(*row).agg(F.bit_or("bits").alias("bits"), F.sum("rows").alias("rows")).drop("hash")
 
 
 def _orders() -> Column:
-    """Every step of every order, as (order, step, filter, filters before)."""
-    steps = []
-    for order in map("".join, permutations(FILTERS)):
-        for i, letter in enumerate(order):
-            before = sum(map(_bit, order[:i]))
-            steps.append(F.struct(F.lit(order).alias("filter_order"), F.lit(i + 1).alias("step"),
-                                  F.lit(_bit(letter)).alias("own"), F.lit(before).alias("before")))
-    return F.array(*steps)
+    """Every step of every order, with its filter and those before it."""
+    steps = [{"filter_order": "".join(order), "step": i + 1, "own": _bit(letter), "before": sum(map(_bit, order[:i]))}
+             for order in permutations(FILTERS) for i, letter in enumerate(order)]
+    return F.from_json(F.lit(json.dumps(steps)), "array<struct<filter_order: string, step: int, own: int, before: int>>")
 
 
 def filter_interactions(docs: DataFrame, labels: DataFrame) -> DataFrame:
