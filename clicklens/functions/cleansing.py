@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # English month abbreviations accepted in access times, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 ACCESS_TIME_RE = r"^(\d{2})/([A-Z][a-z]{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})"
-IPV4_RE = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-MAC_RE = r"^[0-9A-Fa-f]{2}([:-])[0-9A-Fa-f]{2}(\1[0-9A-Fa-f]{2}){4}$"
+IPV4_RE = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+MAC_RE = r"^[0-9A-Fa-f]{2}([:-])[0-9A-Fa-f]{2}(\1[0-9A-Fa-f]{2}){4}\z"
 
 
 def _c(col) -> Column:
@@ -44,14 +44,14 @@ def access_time_compact(col) -> Column:
 
 def ipv4_to_long(col) -> Column:
     """a.b.c.d (each 0-255) as a·2^24 + b·2^16 + c·2^8 + d; 0 for an empty or
-    blank address, null for anything else."""
-    t = F.trim(unquote(col))
+    blank address, null for anything else, such as a padded address."""
+    t = unquote(col)
     octets = [F.regexp_extract(t, IPV4_RE, i).try_cast("long") for i in range(1, 5)]
     ok = t.rlike(IPV4_RE)
     for o in octets:
         ok = ok & (o <= 255)
     value = octets[0] * (1 << 24) + octets[1] * (1 << 16) + octets[2] * (1 << 8) + octets[3]
-    return F.when(t == "", F.lit(0).cast("long")).when(ok, value)
+    return F.when(F.trim(t) == "", F.lit(0).cast("long")).when(ok, value)
 
 
 def long_to_ipv4(col) -> Column:
@@ -105,7 +105,7 @@ def typed(col, type_name: str) -> Column:
     if spark_type == "double":
         number = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
         return F.when(F.abs(number) < float("inf"), number)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(spark_type))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(spark_type))
 
 
 def lower_text(col) -> Column:
@@ -114,7 +114,7 @@ def lower_text(col) -> Column:
 
 def strip_edge_commas(col) -> Column:
     """At most one leading and one trailing comma removed."""
-    return F.regexp_replace(F.regexp_replace(_c(col), "^,", ""), ",$", "")
+    return F.regexp_replace(F.regexp_replace(_c(col), "^,", ""), ",\\z", "")
 
 
 def pad2(col) -> Column:

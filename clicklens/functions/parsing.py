@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # Action times are written as yyyy-MM-dd H:mm:ss; the hour may lack its zero.
 ACTION_TIME_PATTERN = "yyyy-MM-dd H:mm:ss"
 ACTION_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}\z"
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# Milliseconds of the first and last instant a timestamp can show.
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -29,7 +31,7 @@ def whole_number(col: Column | str, dtype: str = "bigint") -> Column:
 
 
 # A list element that is a whole number, with spaces around it.
-ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]+) *(?=,|$)"
+ID_ELEMENT = r"(?:^|,) *([+-]?[0-9]+) *(?=,|\z)"
 
 
 def id_list(col: Column | str) -> Column:

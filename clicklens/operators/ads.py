@@ -11,33 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.parsing import whole_number
+from clicklens.functions.parsing import EPOCH_MS_RANGE
 from clicklens.operators.relational import period_stats
 
-# Milliseconds of the first and last instant a timestamp can show.
-EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# Time, province, city, user and ad, separated by single spaces.
+CLICK_SHAPE = r"^([+-]?[0-9]+) ([^ ]+) ([^ ]+) ([+-]?[0-9]+) ([+-]?[0-9]+) ?\z"
 RECORD_KEY = ["topic", "partition", "offset"]
 CLICK_COLUMNS = ["partition", "offset", "event_ts", "date", "province", "city", "user_id", "ad_id"]
 
 
-def value_fields(value: Column) -> Column:
-    """Fields of a value after dropping one trailing space, split on single spaces."""
-    return F.split(F.regexp_replace(value, " $", ""), " ")
-
-
 def parsed_click(value: Column) -> Column:
     """Struct of the typed fields, or null when the value does not parse:
     exactly five non-empty fields with whole-number time, user and ad, the time
-    within the years 1 to 9999."""
-    f = value_fields(value)
-    epoch, user, ad = (whole_number(F.try_element_at(f, F.lit(i))) for i in (1, 4, 5))
+    within the years 1 to 9999. One trailing space is dropped first."""
+    field = lambda i: F.regexp_extract(value, CLICK_SHAPE, i)
+    epoch, user, ad = (field(i).try_cast("bigint") for i in (1, 4, 5))
     epoch = F.when(epoch.between(*EPOCH_MS_RANGE), epoch)
-    ok = ((F.size(f) == 5) & ~F.array_contains(f, "")
-          & epoch.isNotNull() & user.isNotNull() & ad.isNotNull())
     ts = F.timestamp_millis(epoch)
-    return F.when(ok, F.struct(epoch.alias("epoch_ms"), ts.alias("event_ts"), F.to_date(ts).alias("date"),
-                               F.element_at(f, 2).alias("province"), F.element_at(f, 3).alias("city"),
-                               user.alias("user_id"), ad.alias("ad_id")))
+    typed = F.struct(epoch.alias("epoch_ms"), ts.alias("event_ts"), F.to_date(ts).alias("date"),
+                     field(2).alias("province"), field(3).alias("city"), user.alias("user_id"), ad.alias("ad_id"))
+    return F.when(epoch.isNotNull() & user.isNotNull() & ad.isNotNull(), typed)
 
 
 def record_status(value: Column, parsed: Column) -> Column:

@@ -66,12 +66,12 @@ def newest_value(qualifier: str, family: str = "info") -> Column:
 
 def _decimal(col: Column) -> Column:
     t = F.trim(col)
-    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), t.try_cast("double"))
 
 
 def _whole(col: Column, dtype: str) -> Column:
     t = F.trim(col)
-    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast(dtype))
+    return F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast(dtype))
 
 
 def cells_to_rows(cells: DataFrame, family: str = "info") -> DataFrame:
@@ -305,6 +305,20 @@ def cells_salt_keys(cells: DataFrame) -> DataFrame:
     return distinct_cells(cells).withColumn("row_key", salted_key(F.col("row_key")))
 
 
+def salted_get(salted: DataFrame, keys: DataFrame, split_points: Sequence[str] | None = None) -> DataFrame:
+    """Distinct cells of the original row keys in ``keys``, from cells stored
+    under salted keys in folders ``key_range``. The range of each key follows
+    from the key itself, so the scan skips all folders that hold none."""
+    salt = salted_key(F.col("row_key"))
+    wanted = keys.select("row_key").distinct().select(
+        F.col("row_key").alias("original"), salt.alias("row_key"), salt_range(salt, split_points).alias("key_range"))
+    # One value per range: 16, or the number of split points and one.
+    ranges = [r[0] for r in wanted.select("key_range").distinct().collect()]
+    found = salted.where(F.col("key_range").isin(ranges)).join(wanted, ["key_range", "row_key"])
+    return found.dropDuplicates(COORDS).select(
+        F.col("original").alias("row_key"), F.col("row_key").alias("salted_key"), "family", "qualifier", "ts", "value")
+
+
 def cells_copy(cells: DataFrame, columns: Sequence[str] = ("info:area", "info:price")) -> DataFrame:
     """Distinct cells of the listed families (``family``) or columns (``family:qualifier``)."""
     fams = [c for c in columns if ":" not in c]
@@ -328,14 +342,43 @@ def cells_count(cells: DataFrame) -> DataFrame:
                        F.coalesce(F.sum("stored"), F.lit(0)).cast("long").alias("stored"))
 
 
-def secondary_index(cells: DataFrame, family: str = "info", qualifier: str = "phone") -> DataFrame:
-    """``<newest phone>_<time part of the key>`` -> row_key, for keys with an
-    underscore and a phone cell."""
+def cells_compare(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row per coordinate on which two cell tables disagree: ``status``
+    is ``only_left``, ``only_right`` or ``differs``, with the value of each
+    side. Both tables are grouped together once; copies collapse before the
+    shuffle."""
+    sides = left.select(*COORDS, F.struct("value").alias("l"), F.lit(None).alias("r")).unionByName(
+        right.select(*COORDS, F.lit(None).alias("l"), F.struct("value").alias("r")))
+    # A struct is there even when its value is null.
+    both = sides.groupBy(*COORDS).agg(F.max("l").alias("l"), F.max("r").alias("r")).where(~F.col("l").eqNullSafe(F.col("r")))
+    status = F.when(F.col("r").isNull(), "only_left").when(F.col("l").isNull(), "only_right").otherwise("differs")
+    return both.select(*COORDS, status.alias("status"), F.col("l.value").alias("left_value"), F.col("r.value").alias("right_value"))
+
+
+def index_entries(cells: DataFrame, family: str = "info", qualifier: str = "phone") -> DataFrame:
+    """``index_key, row_key, ts`` for keys with an underscore and a phone
+    cell: ``<newest phone>_<time part of the key>`` and the time it was written."""
     c = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier)
                     & F.col("row_key").contains("_"))
-    newest = c.groupBy("row_key").agg(F.max_by("value", "ts").alias("phone"))
+    newest = c.groupBy("row_key").agg(F.max_by("value", "ts").alias("phone"), F.max("ts").alias("ts"))
     suffix = F.expr("substr(row_key, instr(row_key, '_') + 1)")
-    return newest.select(F.concat(F.col("phone"), F.lit("_"), suffix).alias("index_key"), "row_key")
+    return newest.select(F.concat(F.col("phone"), F.lit("_"), suffix).alias("index_key"), "row_key", "ts")
+
+
+def secondary_index(cells: DataFrame, family: str = "info", qualifier: str = "phone") -> DataFrame:
+    """The index from a called number and call time to the row key."""
+    return index_entries(cells, family, qualifier).select("index_key", "row_key")
+
+
+def updated_index(entries: DataFrame, puts: DataFrame) -> DataFrame:
+    """``entries`` after a write batch, with the entry before it as
+    ``previous_key`` (null for a new row). Only the batch is read, not the
+    cells: a written phone replaces an entry unless the entry is newer."""
+    new = index_entries(puts).select("row_key", F.struct("ts", "index_key").alias("new"))
+    both = entries.select("row_key", F.struct("ts", "index_key").alias("old")).join(new, "row_key", "full")
+    wins = F.col("old").isNull() | (F.col("new.ts") >= F.col("old.ts"))
+    return both.withColumn("now", F.when(wins, F.col("new")).otherwise(F.col("old"))).select(
+        "row_key", "now.index_key", F.col("old.index_key").alias("previous_key"), "now.ts")
 
 
 def lookup_index(index: DataFrame, cells: DataFrame, low: str, high: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.cleansing import phone_bucket, phone_region
-from clicklens.functions.parsing import whole_number
+from clicklens.functions.parsing import EPOCH_MS_RANGE, whole_number
 
 MIN_FIELDS = 9
 
@@ -29,6 +29,33 @@ def parse_traffic(log: DataFrame) -> DataFrame:
     return parsed.where(F.col("r.up").isNotNull() & F.col("r.down").isNotNull()).select("r.*")
 
 
+NUMBERS = {"up_packets": "bigint", "down_packets": "bigint", "up_bytes": "bigint", "down_bytes": "bigint", "http_status": "int"}
+#: Columns of a typed traffic line.
+TYPED = ("file string, event_ts timestamp, date date, phone string, station string, ip string, "
+         + ", ".join(f"{name} {kind}" for name, kind in NUMBERS.items()))
+
+
+def typed_traffic(log: DataFrame) -> DataFrame:
+    """``file, line`` with ``record``: the line's typed columns, or null.
+
+    A line is valid with at least 9 non-empty fields, of which the first is a
+    time in milliseconds within the years 1 to 9999 and the last five are
+    packets, bytes and a status that fit their columns.
+    """
+    f = F.col("f")
+    last = [whole_number(F.try_element_at(f, F.lit(i - len(NUMBERS))), kind).alias(name)
+            for i, (name, kind) in enumerate(NUMBERS.items())]
+    split = log.select("file", "line", _fields().alias("f")).select(
+        "file", "line", "f", whole_number(F.try_element_at(f, F.lit(1))).alias("ms"), F.struct(*last).alias("n"))
+    valid = (F.size(f) >= MIN_FIELDS) & F.col("ms").between(*EPOCH_MS_RANGE)
+    for name in NUMBERS:
+        valid = valid & F.col(f"n.{name}").isNotNull()
+    time = F.timestamp_millis("ms")
+    texts = [F.element_at(f, i).alias(name) for i, name in enumerate(("phone", "station", "ip"), 2)]
+    record = F.struct(time.alias("event_ts"), F.to_date(time).alias("date"), *texts, "n.*")
+    return split.select("file", "line", F.when(valid, record).alias("record"))
+
+
 def traffic_totals(parsed: DataFrame) -> DataFrame:
     """Sums per phone (partial sums combine map-side, so a hot phone costs
     one row per input partition in the shuffle)."""

@@ -11,6 +11,7 @@ from clicklens.operators import ads as ops
 from clicklens.session import fresh_dir
 from clicklens.sources.tables import read_table, spread
 from clicklens.streaming import ad_clicks as stream
+from clicklens.streaming import ad_reports as reports
 
 FEED_TABLE = "ad_click_log"
 
@@ -97,6 +98,25 @@ def ad_click_realtime_job(spark: SparkSession, root: str, threshold: int = 100,
                     F.coalesce("blacklisted", F.lit(False)).alias("blacklisted")))
 
 
+def stream_ad_click_trend(spark: SparkSession, root: str, minutes: int = 60, feed_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Clicks of each ad per minute, and in the hour (``minutes``) that ends
+    with it, from a stream over the whole feed."""
+    run = fresh_dir(spark, "ad-trend")
+    reports.start_minute_counts(_feed(spark, root, feed_dir, max_files), f"{run}/minutes", f"{run}/_checkpoint").awaitTermination()
+    return reports.click_trend(reports.minute_log(f"{run}/minutes").current(spark), minutes)
+
+
+def ad_region_realtime_job(spark: SparkSession, root: str, n: int = 3, feed_dir: str | None = None,
+                           max_files: int | None = None, run_dir: str | None = None) -> DataFrame:
+    """The ``n`` most-clicked ads of each province and day, kept up to date by
+    a stream that also stores the running counts of every city."""
+    run = run_dir or fresh_dir(spark, "ad-regions")
+    reports.start_region_tops(_feed(spark, root, feed_dir, max_files), f"{run}/state", f"{run}/_checkpoint", n).awaitTermination()
+    tops = reports.top_log(f"{run}/state").current(spark)
+    return tops.select("date", "province", F.inline("ads")).select("date", "province", "ad_id", "click_count", "rank")
+
+
 def _clicks(spark: SparkSession, root: str) -> DataFrame:
     return ops.clicks(spread(read_table(spark, root, FEED_TABLE)))
 
@@ -225,3 +245,15 @@ FROM city_info ci CROSS JOIN a LEFT JOIN k ON k.city_id = ci.city_id AND k.ad_id
 
 AD_DAILY_REACH_EXACT_SQL = f"""
 SELECT date, ad_id, count(DISTINCT user_id) AS users FROM ({PARSED_CLICKS_SQL}) GROUP BY 1, 2"""
+
+STREAM_AD_CLICK_TREND_SQL = f"""
+WITH m AS (SELECT ad_id, date_trunc('minute', event_ts) AS minute, count(*) AS click_count FROM ({PARSED_CLICKS_SQL}) GROUP BY 1, 2)
+SELECT a.ad_id, a.minute, a.click_count, CAST(sum(b.click_count) AS BIGINT) AS hour_count
+FROM m a JOIN m b ON a.ad_id = b.ad_id AND b.minute BETWEEN a.minute - INTERVAL 59 MINUTES AND a.minute
+GROUP BY 1, 2, 3"""
+
+AD_REGION_REALTIME_JOB_SQL = f"""
+WITH c AS (SELECT date, province, ad_id, count(*) AS click_count FROM ({PARSED_CLICKS_SQL}) GROUP BY 1, 2, 3)
+SELECT date, province, ad_id, click_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rank FROM c)
+WHERE rank <= 3"""

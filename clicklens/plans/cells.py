@@ -127,12 +127,59 @@ def cells_salt_keys(spark: SparkSession, root: str, split_points: Sequence[str]
     """Salted keys, written as one folder per key range (16 by the first hex
     digit, or by split points), sorted by key within each file. Range
     partitioning keeps the writers balanced however large a range is."""
-    salted = ops.cells_salt_keys(_cells(spark, root))
-    laid = (salted.withColumn("key_range", ops.salt_range(F.col("row_key"), split_points))
+    target = store_salted(_cells(spark, root), target or fresh_dir(spark, "salted-cells"), split_points)
+    return spark.read.parquet(target).select(*ops.CELL)
+
+
+def store_salted(cells: DataFrame, target: str, split_points: Sequence[str] | None = None) -> str:
+    """Write ``cells`` under salted keys into folders ``key_range=<n>``."""
+    laid = (ops.cells_salt_keys(cells).withColumn("key_range", ops.salt_range(F.col("row_key"), split_points))
             .repartitionByRange("row_key").sortWithinPartitions("key_range", "row_key"))
-    target = target or fresh_dir(spark, "salted-cells")
     laid.write.mode("overwrite").partitionBy("key_range").parquet(target)
-    return spark.read.parquet(target).select(*ops.CELL)
+    return target
+
+
+def cells_salted_get(spark: SparkSession, root: str, keys: Sequence[str] | None = None, table: str | None = None) -> DataFrame:
+    """Cells of the given original keys (by default of every row the write
+    batch touches) from a table stored under salted keys; without ``table``,
+    the cells are stored so first."""
+    table = table or store_salted(_cells(spark, root), fresh_dir(spark, "salted-cells"))
+    if keys is None:
+        wanted = read_table(spark, root, "cell_puts")
+    else:
+        wanted = spark.createDataFrame([(key,) for key in keys], "row_key string")
+    return ops.salted_get(spark.read.parquet(table), wanted)
+
+
+def cells_compare(spark: SparkSession, root: str, left: str = "cells", right: str = "cell_puts") -> DataFrame:
+    """Every coordinate on which two cell tables disagree."""
+    return ops.cells_compare(read_table(spark, root, left), read_table(spark, root, right))
+
+
+def _write_index(entries: DataFrame, path: str) -> DataFrame:
+    """Write index entries sorted by index key and read them back."""
+    entries.orderBy("index_key").write.mode("overwrite").parquet(path)
+    entries.sparkSession.catalog.refreshByPath(path)
+    return entries.sparkSession.read.schema(entries.schema).parquet(path)
+
+
+def write_cells(cells: DataFrame, index: DataFrame, puts: DataFrame, target: str, max_versions: int = 3) -> DataFrame:
+    """Merge a batch of writes into a table and its stored index.
+
+    The new versions go to ``<target>/cells`` and ``<target>/index``; the old
+    ones stay as they are, so a run that fails is simply repeated. Returns the
+    index, with the entry that each row had before.
+    """
+    write_cell_table(ops.cells_upsert(cells, puts, max_versions), f"{target}/cells")
+    return _write_index(ops.updated_index(index, puts), f"{target}/index")
+
+
+def cells_write_job(spark: SparkSession, root: str, max_versions: int = 3, target: str | None = None) -> DataFrame:
+    """The write batch merged into the cell table and its stored phone index."""
+    cells = _cells(spark, root)
+    index = _write_index(ops.index_entries(cells), fresh_dir(spark, "call-index"))
+    after = write_cells(cells, index, read_table(spark, root, "cell_puts"), target or fresh_dir(spark, "cells-version"), max_versions)
+    return after.select("row_key", "index_key", "previous_key")
 
 
 def cells_versions_between(spark: SparkSession, root: str, start_ts: int = 1709251200000,
@@ -285,3 +332,20 @@ SELECT DISTINCT row_key, family, qualifier, ts, value FROM cells WHERE ts >= 170
 CELLS_FILTER_FAMILY_SQL = """
 SELECT DISTINCT row_key, family, qualifier, ts, value FROM cells WHERE starts_with(family, 'inf')
 """
+
+CELLS_SALTED_GET_SQL = """
+SELECT DISTINCT row_key, upper(substr(md5(row_key), 1, 8)) || '_' || row_key AS salted_key, family, qualifier, ts, value
+FROM cells WHERE row_key IN (SELECT row_key FROM cell_puts)"""
+
+CELLS_COMPARE_SQL = """
+WITH l AS (SELECT DISTINCT row_key, family, qualifier, ts, value FROM cells),
+r AS (SELECT DISTINCT row_key, family, qualifier, ts, value FROM cell_puts)
+SELECT row_key, family, qualifier, ts,
+       CASE WHEN r.value IS NULL THEN 'only_left' WHEN l.value IS NULL THEN 'only_right' ELSE 'differs' END AS status,
+       l.value AS left_value, r.value AS right_value
+FROM l FULL JOIN r USING (row_key, family, qualifier, ts) WHERE l.value IS DISTINCT FROM r.value"""
+
+CELLS_WRITE_JOB_SQL = f"""
+WITH b AS ({CELLS_SECONDARY_INDEX_SQL}),
+a AS ({CELLS_SECONDARY_INDEX_SQL.replace("FROM cells", f"FROM ({CELLS_UPSERT_SQL})")})
+SELECT a.row_key, a.index_key, b.index_key AS previous_key FROM a LEFT JOIN b USING (row_key)"""

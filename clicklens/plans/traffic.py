@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicklens.operators import traffic as ops
 from clicklens.operators.ranking import global_rank
-from clicklens.session import fresh_dir
+from clicklens.session import checkpointed, fresh_dir
 from clicklens.sources.sinks import sink_by_key, sink_text
 from clicklens.sources.tables import read_table, spread
+from clicklens.sources.text import scan_text
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -18,12 +20,37 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_totals_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Totals per phone, written as phone<TAB>up<TAB>down<TAB>total lines."""
-    totals = ops.traffic_totals(_parsed(spark, root)).select("phone", "up", "down", "total")
-    target = sink_text(totals, target or fresh_dir(spark, "traffic-totals"))
+    totals = checkpointed(ops.traffic_totals(_parsed(spark, root)).select("phone", "up", "down", "total"))
+    sink_text(totals, target or fresh_dir(spark, "traffic-totals"))
+    return totals
+
+
+def ingest_traffic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load raw traffic files into a typed table with one folder per day.
+
+    Valid and rejected lines are written in one pass: records to
+    ``<target>/kind=valid/date=<day>``, and all other lines, unchanged and with
+    their file, to ``<target>/kind=rejected``. A rerun replaces both. Returns
+    the records; ``rejected_traffic`` reads the rest.
+    """
+    target = target or fresh_dir(spark, "traffic")
+    lines = ops.typed_traffic(scan_text(spark, folder))
+    valid = F.col("record").isNotNull()
+    laid = lines.select("file", F.when(~valid, F.col("line")).alias("line"), "record.*",
+                        F.when(valid, "valid").otherwise("rejected").alias("kind"))
+    laid.write.mode("overwrite").partitionBy("kind", "date").parquet(target)
+    columns = T._parse_datatype_string(ops.TYPED).names
+    return _traffic_table(spark, target, "valid").select(*columns)
+
+
+def _traffic_table(spark: SparkSession, target: str, kind: str) -> DataFrame:
     spark.catalog.refreshByPath(target)
-    fields = F.split("value", "\t")
-    return spark.read.text(target).select(fields[0].alias("phone"), *(
-        fields[i].cast("bigint").alias(name) for i, name in enumerate(("up", "down", "total"), 1)))
+    return spark.read.schema(f"{ops.TYPED}, line string, kind string").parquet(target).where(F.col("kind") == kind)
+
+
+def rejected_traffic(spark: SparkSession, target: str) -> DataFrame:
+    """``file, line`` of the lines that ``ingest_traffic`` set aside."""
+    return _traffic_table(spark, target, "rejected").select("file", "line")
 
 
 def traffic_ranking(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -101,3 +128,17 @@ SELECT (SELECT count(*) FROM traffic_log) AS lines,
        (SELECT CAST(coalesce(sum(length(line)), 0) AS BIGINT) FROM traffic_log) AS chars,
        (SELECT count(*) FROM ({PARSED_TRAFFIC_SQL})) AS parsed_lines,
        (SELECT CAST(coalesce(sum(up), 0) AS BIGINT) FROM ({PARSED_TRAFFIC_SQL})) AS up_total"""
+
+INGESTED_TRAFFIC_SQL = """
+WITH l AS (SELECT file, unnest(string_split(line, chr(10))) AS line FROM traffic_log),
+f AS (SELECT file, list_filter(string_split(regexp_replace(line, '\\r$', ''), '\t'), lambda x: x <> '') AS f FROM l),
+g AS (
+  SELECT file, f, list_transform([f[1], f[len(f) - 4], f[len(f) - 3], f[len(f) - 2], f[len(f) - 1], f[len(f)]],
+    lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?[0-9]+') THEN TRY_CAST(trim(x) AS BIGINT) END) AS n
+  FROM f WHERE len(f) >= 9
+)
+SELECT file, make_timestamp(n[1] * 1000) AS event_ts, CAST(make_timestamp(n[1] * 1000) AS DATE) AS date,
+       f[2] AS phone, f[3] AS station, f[4] AS ip, n[2] AS up_packets, n[3] AS down_packets, n[4] AS up_bytes,
+       n[5] AS down_bytes, CAST(n[6] AS INTEGER) AS http_status
+FROM g WHERE NOT list_contains(list_transform(n, lambda x: x IS NULL), true)
+  AND n[1] BETWEEN -62135596800000 AND 253402300799999 AND TRY_CAST(n[6] AS INTEGER) IS NOT NULL"""

@@ -14,9 +14,15 @@ QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines (``line``) with the base name of their file (``file``)."""
-    return spark.read.text(path).select(F.col("value").alias("line"),
-                                        F.col("_metadata.file_name").alias("file"))
+    """Lines (``line``) with the name of their file (``file``).
+
+    Only a line feed ends a line; a carriage return stays part of it. A large
+    file may be kept as several parts in a folder ``file=<name>``.
+    """
+    lines = spark.read.option("lineSep", "\n")
+    if "file" in lines.text(path).columns:
+        return lines.schema("value string, file string").text(path).select(F.col("value").alias("line"), "file")
+    return lines.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file"))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
@@ -40,11 +46,11 @@ def scan_quoted(spark: SparkSession, path: str, names: Sequence[str], sep: str =
     """(good rows, rejected lines) of quoted, separated text with
     backslash-escaped quotes. A line whose field count differs from
     ``names`` is rejected, unchanged, and never fails the job."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField("_rejected", T.StringType())])
-    df = (spark.read.schema(schema).option("sep", sep).option("quote", quote).option("escape", escape)
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_rejected").csv(path))
-    df = df.cache()
-    good = df.where(F.col("_rejected").isNull()).drop("_rejected")
-    bad = df.where(F.col("_rejected").isNotNull()).select(F.col("_rejected").alias("line"))
+    schema = ", ".join(f"`{name}` string" for name in [*names, "_rejected"])
+    options = {"sep": sep, "quote": quote, "escape": escape, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_rejected"}
+    # Lines are parsed one by one, so either result can be read without the other.
+    lines = spark.read.text(path).where(F.col("value").rlike("[^\\x00-\\x20]"))
+    rows = lines.select(F.from_csv("value", schema, options).alias("r")).select("r.*")
+    good = rows.where(F.col("_rejected").isNull()).drop("_rejected")
+    bad = rows.where(F.col("_rejected").isNotNull()).select(F.col("_rejected").alias("line"))
     return good, bad

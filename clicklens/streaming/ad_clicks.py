@@ -8,16 +8,14 @@ are absolute, so the current value of a key is its row in the newest batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from clicklens.operators import ads
 from clicklens.session import checkpointed
 from clicklens.sources.tables import SCHEMAS
+from clicklens.streaming.keyed_log import KeyedLog, read_if_present
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,12 +62,6 @@ def parsed_clicks(parsed: DataFrame) -> DataFrame:
         "partition", "offset", "_p.event_ts", "_p.date", "_p.province", "_p.city", "_p.user_id", "_p.ad_id")
 
 
-def _batch_writer(folder: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
-    return write
-
-
 def start_parse(feed: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
                 trigger: dict | None = None, dedupe_delay: str | None = None) -> StreamingQuery:
     """Parsed rows to ``out_dir`` and unparsable records, unchanged with their
@@ -110,41 +102,24 @@ def start_running_counts(feed: DataFrame, out_dir: str, checkpoint: str, waterma
     """Updated counts of each micro-batch to ``out_dir/batch_id=<b>``. Every
     ``compact_every`` batches, all current counts go to a snapshot beside
     ``out_dir``, so readers need only the batches after it."""
-    spark = feed.sparkSession
-    use_rocksdb_state(spark)
-    write_batch = _batch_writer(out_dir)
+    use_rocksdb_state(feed.sparkSession)
+    log = daily_log(out_dir)
+    return (running_counts(feed, watermark, dedupe_delay).writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id, compact_every))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            current_counts(spark, out_dir, batch_id).write.mode("overwrite").parquet(
-                f"{_snapshots(out_dir)}/upto={batch_id}")
 
-    return (running_counts(feed, watermark, dedupe_delay).writeStream.outputMode("update")
-            .foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+KEY = ["date", "user_id", "ad_id"]
 
 
-def _snapshots(out_dir: str) -> str:
-    return f"{out_dir.rstrip('/')}-snapshots"
+def daily_log(path: str) -> KeyedLog:
+    """The stored clicks per date, user and ad."""
+    return KeyedLog(path, "date date, user_id bigint, ad_id bigint, click_count bigint", KEY)
 
 
-def current_counts(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Current count of each key: its value in the newest batch that updated
-    it, from the newest snapshot and the batches after it. With ``batch_id``,
-    the counts after that batch, from snapshots of earlier ones."""
-    spark.catalog.refreshByPath(out_dir)
-    log = spark.read.parquet(out_dir)
-    snapshots = _read_if_present(spark, _snapshots(out_dir))
-    if batch_id is not None:
-        log = log.where(F.col("batch_id") <= batch_id)
-        snapshots = snapshots and snapshots.where(F.col("upto") < batch_id)
-    upto = snapshots and snapshots.agg(F.max("upto")).first()[0]
-    if upto is not None:
-        log = log.where(F.col("batch_id") > upto).unionByName(
-            snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
-    return (log.groupBy("date", "user_id", "ad_id")
-            .agg(F.max_by("click_count", "batch_id").alias("click_count")))
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current count of each key, from the newest snapshot and the batches after it."""
+    return daily_log(out_dir).current(spark)
 
 
 def start_blacklist(feed: DataFrame, out_dir: str, checkpoint: str, threshold: int = 100,
@@ -170,50 +145,6 @@ def read_blacklist(spark: SparkSession, out_dir: str, before_batch: int | None =
     return bl.select("user_id").distinct()
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None before its first write."""
-    try:
-        spark.catalog.refreshByPath(path)
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-KEY = ["date", "user_id", "ad_id"]
-
-
-def _literal_or(conds: list) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
-
-
-def prior_totals(spark: SparkSession, state_dir: str, dates: list, batch_id: int) -> DataFrame | None:
-    """Totals of the given dates as of the batches before ``batch_id``: the
-    newest snapshot of each date plus the per-batch deltas written after it.
-    Snapshots keep this read bounded however many batches touched a date."""
-    deltas = _read_if_present(spark, f"{state_dir}/counts")
-    if deltas is None or not dates:
-        return None
-    deltas = deltas.where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
-    snaps = _read_if_present(spark, f"{state_dir}/snapshots")
-    parts = []
-    if snaps is not None:
-        # One row per date of this batch: bounded by the batch's date span.
-        latest = {r.date: r.upto for r in snaps.where(F.col("date").isin(dates) & (F.col("upto") < batch_id))
-                  .groupBy("date").agg(F.max("upto").alias("upto")).collect()}
-        if latest:
-            parts.append(snaps.where(_literal_or([(F.col("date") == d) & (F.col("upto") == u)
-                                                  for d, u in latest.items()]))
-                         .select(*KEY, "click_count", F.col("upto").alias("batch_id")))
-            deltas = deltas.where(~_literal_or([(F.col("date") == d) & (F.col("batch_id") <= u)
-                                                for d, u in latest.items()]))
-    parts.append(deltas.select(*KEY, "click_count", "batch_id"))
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merged.groupBy(*KEY).agg(F.max_by("click_count", "batch_id").alias("click_count"))
-
-
 def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, threshold: int = 100,
                           trigger: dict | None = None, compact_every: int = 50,
                           dedupe_delay: str | None = None) -> StreamingQuery:
@@ -224,52 +155,33 @@ def start_filtered_counts(feed: DataFrame, state_dir: str, checkpoint: str, thre
     ``threshold``. The batch that crosses the threshold still counts; blocking
     starts with the next batch and never expires.
 
-    State: ``counts/date=/batch_id=`` holds each batch's new totals for the
-    keys it touched, ``snapshots/date=/upto=`` the full totals of a date as of
-    a batch (written every ``compact_every`` batches for the dates the batch
-    touched), ``blacklist/batch_id=`` the users each batch listed. Batch b
-    reads only state of batches before b and only its own dates, and
-    overwrites only folders tagged with b, so a replayed batch is harmless.
+    State: ``counts`` holds the totals, as a log of changes with snapshots
+    every ``compact_every`` batches, and ``blacklist/batch_id=`` the users that
+    each batch listed. Batch b reads only state of batches before b and its own
+    months, and overwrites only folders tagged with b, so a replayed batch is
+    harmless.
     """
     spark = feed.sparkSession
-    counts_dir, blacklist_dir = f"{state_dir}/counts", f"{state_dir}/blacklist"
+    log, blacklist_dir = daily_log(f"{state_dir}/counts"), f"{state_dir}/blacklist"
     clicks = parsed_clicks(parse_stream(feed, dedupe_delay))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpointed(batch)
-        listed = _read_if_present(spark, blacklist_dir)
+        listed = read_if_present(spark, blacklist_dir)
         if listed is not None:
             earlier = listed.where(F.col("batch_id") < batch_id).select("user_id").distinct()
             batch = batch.join(earlier, "user_id", "left_anti")
-        fresh = ads.daily_counts(batch)
-        # One row per calendar date in the batch.
-        dates = [r.date for r in fresh.select("date").distinct().collect()]
-        prior = prior_totals(spark, state_dir, dates, batch_id)
-        if prior is not None:
-            prior = checkpointed(prior.withColumnRenamed("click_count", "prior"))
-            totals = (fresh.join(prior, KEY, "left")
-                      .select(*KEY, (F.col("click_count") + F.coalesce("prior", F.lit(0))).alias("click_count")))
-        else:
-            totals = fresh
-        totals = checkpointed(totals.withColumn("batch_id", F.lit(batch_id)))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(counts_dir))
-        (totals.where(F.col("click_count") >= threshold).select("user_id").distinct()
+        fresh = checkpointed(ads.daily_counts(batch))
+        prior = log.current(spark, batch_id - 1, log.months(fresh)).withColumnRenamed("click_count", "prior")
+        totals = fresh.join(prior, KEY, "left").select(
+            *KEY, (F.col("click_count") + F.coalesce("prior", F.lit(0))).alias("click_count"))
+        log.write(totals, batch_id, compact_every)
+        (log.changed(spark, batch_id).where(F.col("click_count") >= threshold).select("user_id").distinct()
          .write.mode("overwrite").parquet(f"{blacklist_dir}/batch_id={batch_id}"))
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            current = totals.drop("batch_id")
-            if prior is not None:
-                current = (prior.join(current, KEY, "left_anti")
-                           .select(*KEY, F.col("prior").alias("click_count")).unionByName(current))
-            (current.withColumn("upto", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "upto")
-             .parquet(f"{state_dir}/snapshots"))
 
     return (clicks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def filtered_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current counts of the feedback loop: each key's value in the newest batch that touched it."""
-    log = spark.read.parquet(f"{state_dir}/counts")
-    return log.groupBy("date", "user_id", "ad_id").agg(F.max_by("click_count", "batch_id").alias("click_count"))
+    """Current counts of the feedback loop, from the newest snapshot and the batches after it."""
+    return daily_log(f"{state_dir}/counts").current(spark)

@@ -1,4 +1,8 @@
+import contextlib
+import hashlib
+import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,8 +152,74 @@ def test_cells_secondary_index(spark, odd_root, con, scratch_dir):
     table = spark.read.parquet(f"{odd_root}/cells.parquet")
     lo, hi = "138", "1385"
     via_index = {r.row_key for r in ops.lookup_index(index, table, lo, hi).collect()}
-    direct = {r.row_key for r in index.where((F.col("index_key") >= lo) & (F.col("index_key") < hi)).collect()}
-    assert via_index == direct
+    newest = {}
+    for r in table.where("family = 'info' and qualifier = 'phone' and row_key like '%\\_%'").collect():
+        newest[r.row_key] = max(newest.get(r.row_key, (0, "")), (r.ts, r.value))
+    scanned = {key for key, (_, phone) in newest.items() if lo <= phone + "_" + key.split("_", 1)[1] < hi}
+    assert via_index == scanned and scanned
+
+
+CELL_SCHEMA = "row_key string, family string, qualifier string, ts long, value string"
+
+
+def test_cells_compare(spark, odd_root, con):
+    check(cells.cells_compare(spark, odd_root), con, cells.CELLS_COMPARE_SQL,
+          columns=["row_key", "family", "qualifier", "ts", "status", "left_value", "right_value"])
+    assert cells.cells_compare(spark, odd_root, "cells", "cells").count() == 0
+    there, back = (cells.cells_compare(spark, odd_root, *pair) for pair in (("cells", "cell_puts"), ("cell_puts", "cells")))
+    swap = {"only_left": "only_right", "only_right": "only_left", "differs": "differs"}
+    assert {(*r[:4], swap[r.status], r.right_value, r.left_value) for r in there.collect()} == {tuple(r) for r in back.collect()}
+
+
+def test_cells_compare_takes_values_exactly(spark):
+    left = [("a", "f", "q", 1, "1"), ("a", "f", "q", 2, "x"), ("a", "f", "q", 2, "x"), ("b", "f", "q", 1, None), ("c", "f", "q", 1, None), ("d", "f", "q", 1, "")]
+    right = [("a", "f", "q", 1, "1.0"), ("a", "f", "q", 2, "x"), ("b", "f", "q", 1, None), ("c", "f", "q", 1, ""), ("d", "f", "q", 1, " ")]
+    got = ops.cells_compare(spark.createDataFrame(left, CELL_SCHEMA), spark.createDataFrame(right, CELL_SCHEMA))
+    assert sorted((r.row_key, r.ts, r.status, r.left_value, r.right_value) for r in got.collect()) == [
+        ("a", 1, "differs", "1", "1.0"), ("c", 1, "differs", None, ""), ("d", 1, "differs", "", " ")]
+
+
+def test_cells_write_job(spark, odd_root, con, scratch_dir):
+    run = lambda: check(cells.cells_write_job(spark, odd_root, target=f"{scratch_dir}/v2"), con, cells.CELLS_WRITE_JOB_SQL,
+                        columns=["row_key", "index_key", "previous_key"])
+    first = run()
+    assert sorted(map(repr, first)) == sorted(map(repr, run()))
+    table = spark.read.parquet(f"{scratch_dir}/v2/cells")
+    check(table.select(*ops.CELL), con, cells.CELLS_UPSERT_SQL)
+    # The same batch again changes neither the table nor the index.
+    index = spark.read.parquet(f"{scratch_dir}/v2/index").drop("previous_key")
+    again = cells.write_cells(table, index, spark.read.parquet(f"{odd_root}/cell_puts.parquet"), f"{scratch_dir}/v3")
+    assert again.where("not index_key <=> previous_key").count() == 0
+    assert sorted(r.index_key for r in again.collect()) == sorted(r.index_key for r in index.collect())
+    assert_same_rows(spark_rows(spark.read.parquet(f"{scratch_dir}/v3/cells")), spark_rows(table))
+
+
+def test_index_follows_only_newer_phones(spark):
+    # Made-up call records; the index holds numbers written at time 5.
+    stored = [(k, "info", "phone", 5, "138") for k in ("a_1", "b_2", "c_3")] + [("plain", "info", "phone", 5, "138")]
+    puts = [("a_1", "info", "phone", 4, "old"), ("b_2", "info", "phone", 5, "same"), ("d_4", "info", "phone", 1, "new"),
+            ("c_3", "info", "mode", 9, "x"), ("plain", "info", "phone", 9, "x"), ("d_4", "info", "phone", 1, "new")]
+    index = ops.index_entries(spark.createDataFrame(stored, CELL_SCHEMA))
+    got = ops.updated_index(index, spark.createDataFrame(puts, CELL_SCHEMA))
+    assert sorted(tuple(r)[:3] for r in got.select("row_key", "index_key", F.coalesce("previous_key", F.lit("-"))).collect()) == [
+        ("a_1", "138_1", "138_1"), ("b_2", "same_2", "138_2"), ("c_3", "138_3", "138_3"), ("d_4", "new_4", "-")]
+
+
+def test_cells_salted_get(spark, odd_root, con, scratch_dir):
+    check(cells.cells_salted_get(spark, odd_root), con, cells.CELLS_SALTED_GET_SQL,
+          columns=["row_key", "salted_key", "family", "qualifier", "ts", "value"])
+    table = cells.store_salted(spark.read.parquet(f"{odd_root}/cells.parquet"), f"{scratch_dir}/salted")
+    keys = [r[0] for r in spark.read.parquet(f"{odd_root}/cells.parquet").select("row_key").distinct().orderBy("row_key").limit(2).collect()]
+    found = cells.cells_salted_get(spark, odd_root, [*keys, keys[0], "missing", "138"], table)
+    assert_same_rows(spark_rows(found.drop("salted_key")), spark_rows(cells.cells_get(spark, odd_root, keys)))
+    # Of the sixteen folders, only those that can hold a key are read.
+    ranges = {int(hashlib.md5(k.encode()).hexdigest()[0], 16) for k in (*keys, "missing", "138")}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain()
+    read = re.search(r"PartitionFilters: \[key_range#\d+ IN \(([\d,]+)\)", plan.getvalue())[1]
+    assert {int(n) for n in read.split(",")} == ranges
+    assert cells.cells_salted_get(spark, odd_root, [], table).count() == 0
 
 
 def test_phone_traffic_calls_outer(spark, odd_root, con):
