@@ -22,9 +22,11 @@ HELPERS = {
     # id, separator, name; a null part prints as null
     "concat_long_string": """(id BIGINT, name STRING, sep STRING) RETURNS STRING
         RETURN concat(coalesce(CAST(id AS STRING), 'null'), sep, coalesce(name, 'null'))""",
-    # text of a top-level JSON field
+    # text of a top-level JSON field; null for malformed JSON or more than one value
     "json_field": """(json STRING, field STRING) RETURNS STRING
-        RETURN get_json_object(json, concat('$.', field))""",
+        RETURN CASE WHEN try_parse_json(concat('[', json, ']')) IS NOT NULL
+                    AND try_variant_get(try_parse_json(concat('[', json, ']')), '$[1]', 'string') IS NULL
+               THEN get_json_object(json, concat('$.', field)) END""",
     # all double quotes removed, null as empty text
     "remove_quotes": """(s STRING) RETURNS STRING RETURN coalesce(translate(s, '"', ''), '')""",
     # dd/MMM/yyyy:HH:mm:ss[ zone] as yyyyMMddHHmmss; unreadable gives ''

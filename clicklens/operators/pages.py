@@ -25,10 +25,10 @@ def page_views(actions: DataFrame, start_date: str | None = None,
 
 def page_moves(views: DataFrame) -> DataFrame:
     """Each two directly consecutive views of a session as (from_page,
-    to_page); order is time, then page id. Positions come from a global
-    range sort, so a session with a very large share of all views is still
-    spread over many tasks."""
-    pairs = consecutive_pairs(views, "session_id", ["ts", "page_id"], "page_id", "to_page")
+    to_page); order is time, then page id. Views are dealt by session and
+    hour, so a session with a very large share of all views still spreads over
+    many tasks."""
+    pairs = consecutive_pairs(views, "session_id", ["ts", "page_id"], "page_id", "to_page", F.date_trunc("hour", "ts"))
     return pairs.select(F.col("page_id").alias("from_page"), "to_page")
 
 

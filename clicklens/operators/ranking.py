@@ -41,22 +41,22 @@ def smallest_distinct(df: DataFrame, col: str, k: int) -> DataFrame:
     return df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(k)
 
 
-def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str, next_name: str) -> DataFrame:
+def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str, next_name: str, slot: Column) -> DataFrame:
     """(group, value, next value) for each two directly consecutive rows of a
     group in ``order``.
 
-    Instead of a window per group (one task per group), rows are sorted by
-    range and each looks one row ahead within its sorted partition, which
-    stays balanced however large a group is. The last row of a partition
-    takes the first one of the next partition (one small row per partition);
-    pairs that cross a group boundary are dropped.
+    ``slot`` is a coarse step of the order, such as the hour of a time. Rows
+    look one ahead within their group and slot, which is the only full
+    shuffle, so a very large group spreads over its slots. The last row of
+    each slot meets the first of the group's next slot; for that, only one
+    small row per group and slot is exchanged.
     """
-    rows = sorted_parts(df.select(group, *order, value), [F.asc(group)] + [F.asc(c) for c in order]).select(
-        group, value, "_part", "_pos", F.struct(F.col(group).alias("g"), F.col(value).alias("v")).alias("_row"))
-    firsts = rows.groupBy("_part").agg(F.min_by("_row", "_pos").alias("_first"))
-    following = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_across"))
-    ahead = rows.withColumn("_next", F.lead("_row").over(Window.partitionBy("_part").orderBy("_pos")))
-    return (ahead.join(F.broadcast(following), "_part")
-            .withColumn("_next", F.coalesce("_next", "_across"))
-            .where(F.col(group) == F.col("_next.g"))
-            .select(group, value, F.col("_next.v").alias(next_name)))
+    rows = df.select(*dict.fromkeys([group, *order, value]), slot.alias("_slot"))
+    inside = Window.partitionBy(group, "_slot").orderBy(*order)
+    near = rows.withColumn("_next", F.lead(F.struct(value)).over(inside)).where(F.col("_next").isNotNull())
+    place = F.struct(*order)
+    ends = rows.groupBy(group, "_slot").agg(F.min_by(F.struct(value), place).alias("_first"), F.max_by(value, place).alias(value))
+    following = F.lead("_first").over(Window.partitionBy(group).orderBy("_slot"))
+    across = ends.withColumn("_next", following).where(F.col("_next").isNotNull())
+    pair = [group, value, F.col(f"_next.{value}").alias(next_name)]
+    return near.select(*pair).unionByName(across.select(*pair))

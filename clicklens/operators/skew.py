@@ -10,8 +10,8 @@ results identical to the plain operation:
 * ``salted_join``: rows of a hot key get a deterministic salt in
   ``[0, n_key)``; the other side's rows of that key are copied once per salt.
   ``n_key`` is sized so each salt carries about one average partition.
-* ``skew_split_join``: hot rows join a broadcast of the other side's hot rows,
-  the rest join normally, and the two are unioned.
+* ``skew_split_join``: hot rows take the salted join, the rest join normally,
+  and the two are unioned.
 * ``salted_aggregate``: two-phase aggregation by (key, salt), then by key.
 """
 
@@ -77,14 +77,12 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
 
 def skew_split_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
                     how: str = "inner") -> DataFrame:
-    """Hot rows join a broadcast of ``small``'s rows for the hot keys (at most
-    one group per hot key, so bounded when ``small`` is keyed); the other rows
-    take an ordinary shuffle join; the results are unioned."""
+    """Rows with a hot key take a salted join and the others a plain one; the
+    results are unioned. The planner broadcasts the few rows of ``small`` with
+    a hot key where their size allows it."""
     hk = F.broadcast(hot.select(key))  # at most 1 / fraction rows
-    big_hot = big.join(hk, key, "left_semi")
-    big_rest = big.join(hk, key, "left_anti")
-    small_hot = small.join(hk, key, "left_semi")
-    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(big_rest.join(small, key, how))
+    rest = big.join(hk, key, "left_anti").join(small, key, how)
+    return salted_join(big.join(hk, key, "left_semi"), small.join(hk, key, "left_semi"), key, hot, how).unionByName(rest)
 
 
 def salted_aggregate(df: DataFrame, key: str | Sequence[str], value: str, n: int = 16,

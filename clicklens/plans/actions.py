@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators import actions as ops
+from clicklens.operators import activity, ads
 from clicklens.operators import sessions as session_ops
 from clicklens.operators import skew
-from clicklens.session import shared_dir
+from clicklens.plans.ads import PARSED_CLICKS_SQL
+from clicklens.session import checkpointed, shared_dir
+from clicklens.sources.sinks import sink_bucketed
 from clicklens.sources.tables import SCHEMAS, read_table, spread, table_path
 
 
@@ -104,8 +107,8 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     raw = spread(spark.read.schema(SCHEMAS["user_visit_action"]).parquet(table_path(root, "user_visit_action")))
     target = target or shared_dir(spark, "tables", "visit_actions")
     quarantine = quarantine or shared_dir(spark, "tables", "visit_actions_quarantine")
-    # Both tables come from one de-duplicated, validated pass, kept for the two writes.
-    checked = ops.with_validation(raw).persist()
+    # Both tables come from one de-duplicated, validated pass, written once to the shared folder.
+    checked = checkpointed(ops.with_validation(raw))
     valid, bad = ops.split_validated(checked)
     # Range partitioning by (date, session) gives each task a contiguous slice
     # of one or two dates, so every date is written as a few large files.
@@ -117,13 +120,26 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     spark.catalog.refreshByPath(quarantine)
     # One row per calendar day written: bounded by the date range, not the data.
     dates = [r.date for r in valid.select("date").distinct().collect()]
-    checked.unpersist()
     stored = spark.read.parquet(target).withColumn("date", F.col("date").cast("date"))
     return (stored.where(F.col("date").isin(dates))
             .select("action_ts", "date", "user_id", "session_id", "page_id", "search_keyword",
                     "click_category_id", "click_product_id", *ops.ID_LIST_COLUMNS, "city_id"))
 
 
+def user_activity_join_job(spark: SparkSession, root: str, how: str = "outer", buckets: int | None = None) -> DataFrame:
+    """Daily shop actions and ad clicks per user, joined from two stored tables
+    with the same layout.
+
+    Both are stored as counts per session and per ad, divided by user and date,
+    so that a user with very many actions fills no bucket alone.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = [sink_bucketed(counts, activity.USER_DAY, name, buckets) for name, counts in (
+        ("user-actions", activity.session_days(read_table(spark, root, "user_visit_action"))),
+        ("user-ad-clicks", activity.ad_days(ads.clicks(read_table(spark, root, "ad_click_log")))))]
+    return activity.user_activity(*stored, how)
+
+
 # Check SQL (DuckDB): the tests compare the queries above with it.
 
 _NUM = "regexp_full_match(trim({x}), '[+-]?[0-9]+')"
@@ -255,3 +271,10 @@ FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY click_product_
       FROM (SELECT DISTINCT user_id, click_product_id FROM user_visit_action WHERE click_product_id IS NOT NULL))
 GROUP BY user_id, batch
 """
+
+USER_ACTIVITY_JOIN_JOB_SQL = f"""
+WITH a AS (SELECT user_id, TRY_CAST(date AS DATE) AS date, count(*) AS actions, count(DISTINCT session_id) AS sessions
+           FROM user_visit_action WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+           GROUP BY 1, 2),
+c AS (SELECT user_id, date, count(*) AS ad_clicks, count(DISTINCT ad_id) AS ads FROM ({PARSED_CLICKS_SQL}) GROUP BY 1, 2)
+SELECT user_id, date, actions, sessions, ad_clicks, ads FROM a FULL JOIN c USING (user_id, date)"""

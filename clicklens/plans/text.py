@@ -3,6 +3,8 @@ round trip over the document texts; forum XML queries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,24 @@ def inverted_index(spark: SparkSession, root: str, stage_one_path: str | None =
     return ops.index_stage_two(spark.read.parquet(path))
 
 
+SEARCHES = (("the", "and"), ("this", "with", "was"), ("of", "by", "that", "for"))
+
+
+def build_word_index(spark: SparkSession, root: str, target: str | None = None) -> str:
+    """Store the index from words to documents, sorted by word over all files,
+    so that a search reads only the parts with its words."""
+    target = target or fresh_dir(spark, "word-index")
+    ops.word_index(_docs(spark, root)).repartitionByRange("word", "block").sortWithinPartitions("word", "block").write.mode(
+        "overwrite").parquet(target)
+    return target
+
+
+def document_search(spark: SparkSession, root: str, queries: Sequence[Sequence[str]] = SEARCHES, index: str | None = None) -> DataFrame:
+    """Documents that hold every word of a query, answered from the word index
+    stored at ``index``; without one, it is built first."""
+    return ops.search_index(spark.read.parquet(index or build_word_index(spark, root)), queries)
+
+
 def word_count_sequence_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Word counts written as a SequenceFile and read back."""
     path = path or fresh_dir(spark, "word-count-seq")
@@ -105,3 +125,10 @@ SANITIZE_FORUM_TEXT_SQL = """
 SELECT file, regexp_replace(line, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FDD0}-\\x{FDEF}\\x{FFFE}\\x{FFFF}]', '', 'g') AS line,
        CAST(length(line) - length(regexp_replace(line, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FDD0}-\\x{FDEF}\\x{FFFE}\\x{FFFF}]', '', 'g')) AS INTEGER) AS removed
 FROM forum_xml"""
+
+DOCUMENT_SEARCH_SQL = """
+WITH q AS (SELECT * FROM (VALUES (1, 'the'), (1, 'and'), (2, 'this'), (2, 'with'), (2, 'was'),
+                                 (3, 'of'), (3, 'by'), (3, 'that'), (3, 'for')) v(query, word)),
+t AS (SELECT doc_id, unnest(regexp_split_to_array(text, '[ \\t\\n]+')) AS word FROM documents WHERE text IS NOT NULL)
+SELECT query, doc_id, count(*) AS occurrences FROM t JOIN q USING (word) GROUP BY query, doc_id
+HAVING count(DISTINCT word) = (SELECT count(*) FROM q q2 WHERE q2.query = q.query)"""

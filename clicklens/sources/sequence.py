@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-INT_MAX = 2**31 - 1
-
-
-def write_sequence(df: DataFrame, key: str, value: str, path: str) -> str:
-    """Write (key, value) pairs. Integer values become IntWritable when they
-    all fit in 32 bits (checked with one aggregate); otherwise every value is
-    written as text so no pair has a different value class."""
-    hi, lo = df.agg(F.max(value), F.min(value)).first()
-    fits = hi is None or (hi <= INT_MAX and lo >= -INT_MAX - 1)
-    pairs = df.select(F.col(key).cast("string"), F.col(value)).rdd
-    if fits:
-        pairs.map(lambda r: (r[0], int(r[1]))).saveAsSequenceFile(path)
-    else:
-        pairs.map(lambda r: (r[0], str(r[1]))).saveAsSequenceFile(path)
+INT_RANGE = range(-2 ** 31, 2 ** 31)
+
+
+def _int32(value: int) -> int:
+    if value not in INT_RANGE:
+        raise ValueError(f"{value} does not fit an integer of 32 bits; write the values as text")
+    return value
+
+
+def write_sequence(df: DataFrame, key: str, value: str, path: str, as_text: bool = False) -> str:
+    """Write (key, value) pairs with text keys and 32-bit integer values. A
+    larger value ends the job with an error; ``as_text`` writes all values as
+    text instead. The value type never depends on the data."""
+    kind = str if as_text else _int32
+    df.select(F.col(key).cast("string"), F.col(value)).rdd.map(lambda r: (r[0], kind(r[1]))).saveAsSequenceFile(path)
     return path
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.session import shared_dir
+from clicklens.session import fresh_dir, shared_dir
 
 
 def result_path(spark: SparkSession, table: str) -> str:
@@ -59,3 +61,13 @@ def sink_by_key(df: DataFrame, key: str, path: str, fmt: str = "parquet",
         df = df.repartition(key, salt)
     df.write.mode(mode).partitionBy(key).format(fmt).save(path)
     return path
+
+
+def sink_bucketed(df: DataFrame, keys: Sequence[str], name: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a new table divided by a hash of ``keys`` and sorted by
+    them, one file per bucket. Tables with equal keys and number of buckets
+    join without a shuffle, as often as they are read."""
+    path = fresh_dir(df.sparkSession, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
