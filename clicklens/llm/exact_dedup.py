@@ -68,3 +68,13 @@ def exact_duplicates(docs: DataFrame, runs: int = 1024, fan_in: int = 32) -> Dat
     # The run is part of the join key: a hot digest meets its winner run by run.
     return entries.join(winners, [*DIGEST, "run"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each text, with all its columns. A document is
+    known by its ``doc_id`` and text, so a repeated ``doc_id`` loses only the
+    texts that are copies. Rows with a null ``doc_id`` stay, but rows that
+    repeat entirely are one."""
+    copies = exact_duplicates(docs.where("doc_id is not null")).where(~F.col("kept"))
+    digest = F.sha2(normalised(docs["text"]).cast("binary"), 256)
+    return docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (digest == copies["text_sha256"]), "left_anti").dropDuplicates()

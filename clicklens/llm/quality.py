@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, rounds:
     on the surest ``share`` of what is unlabelled."""
     part = min(1.0, max_documents / max(1, docs.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)
-    rows = docs.where(chosen).join(labels.where(chosen).select("doc_id", F.col("quality").cast("int")), "doc_id", "left")
+    rows = docs.where(chosen).select("doc_id", "text", "source", "lang", "n_chars").join(labels.where(chosen).select("doc_id", F.col("quality").cast("int")), "doc_id", "left")
 
     def run(batches):
         for batch in batches:

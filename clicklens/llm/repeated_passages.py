@@ -2,20 +2,25 @@
 
 Only suffixes at positions that the content selects are retained: of every 35
 consecutive 16-word sequences the one with the smallest hash. Two copies of a
-passage of 50 words therefore retain a suffix at the same place of it. Retained
-suffixes that start alike are sorted together, so that those with a common
-continuation stand side by side. Of those that also agree to the left, over 50
-words in all, each has a repeat unless it is of the smallest document.
-
-Starts with very many suffixes, such as those of a common notice, are not
-gathered. There every passage around the start is hashed, and the smallest
-document of each hash is found by an aggregation that any number of copies can
-share.
+passage of 50 words therefore retain a suffix at the same place of it.
+
+Suffixes with the same 34 words on both sides of their start have the same
+repeats, so they are one class, and only the class of the smallest document is
+compared. The classes of a start are put in order as a radix sort does it. In
+each round, all suffixes of a group are compared with its first one, and the
+match is extended to the left and right. A passage that reaches beyond the match
+can only be shared with suffixes that go on alike there; these are a group of
+the next round. Each passage is followed in one group alone, and rounds end when
+no group has two documents. A group may hold any number of suffixes, since each
+of them needs only the first one. Groups that fit a task go through their
+remaining rounds there.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -32,69 +37,64 @@ PASSAGE = 50
 START = 16
 #: Words compared on either side of a start; longer repeats have more starts.
 SIDE = PASSAGE - START
-#: Starts with more suffixes than this are not sorted together.
-GROUP = 4096
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _starts(words: list[str]) -> np.ndarray:
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a ^ (a >> np.uint64(31))) * MIX + b
+
+
+def _starts(hashes: np.ndarray) -> np.ndarray:
     """Hash of each sequence of START words."""
-    starts = np.fromiter((xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
     width = 1
     while width < START:
-        starts = (starts[:-width] ^ (starts[:-width] >> np.uint64(31))) * MIX + starts[width:]
+        hashes = _mixed(hashes[:-width], hashes[width:])
         width *= 2
-    return (starts ^ (starts >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
-def _passages(starts: np.ndarray) -> np.ndarray:
-    """Hash of each sequence of PASSAGE words, from those of its starts."""
-    n = len(starts) - SIDE
-    mixed = np.zeros(n, np.uint64)
-    for i in (*range(0, SIDE, START), SIDE):
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX + starts[i:i + n]
-    return mixed ^ (mixed >> np.uint64(32))
 
-
-def retained(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the retained suffixes and the hash of each one's start."""
+def retained(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the retained suffixes, the hash of each one's start, and
+    that of the start with SIDE words on both sides."""
     if len(words) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    starts = _starts(words)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    hashes = np.zeros(len(words) + 2 * SIDE, np.uint64)
+    hashes[SIDE:-SIDE] = np.fromiter((xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+    pieces = _starts(hashes)
+    starts = pieces[SIDE:len(pieces) - SIDE]
     windows = np.lib.stride_tricks.sliding_window_view(starts, SIDE + 1)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    # A phrase repeated on and on retains a suffix at each of its copies. Those
-    # with the same PASSAGE + SIDE words around have the same repeats, so the
-    # first, the last and others at most PASSAGE - START + 1 words apart do.
-    again = np.append(False, starts[at[1:]] == starts[at[:-1]])
-    if again.any():
-        around = _passages(starts)
-        inner = (at >= SIDE) & (at < len(around))
-        left, right = around[np.where(inner, at - SIDE, 0)], around[np.where(inner, at, 0)]
-        again[1:] &= inner[1:] & inner[:-1] & (left[1:] == left[:-1]) & (right[1:] == right[:-1])
-        order = np.arange(len(at))
-        place = order - np.maximum.accumulate(np.where(again, 0, order))
-        every = (SIDE + 1) // np.diff(at, prepend=at[0] - 1)
-        at = at[~again | ~np.append(again[1:], False) | (place % every == 0)]
-    return at, starts[at]
+    around = reduce(_mixed, (pieces[at + i] for i in (*range(0, 2 * SIDE, START), 2 * SIDE)))
+    # A phrase repeated on and on retains a suffix at each of its copies. Of
+    # neighbours with the same surroundings, the first, the last and others at
+    # most PASSAGE - START + 1 words apart do.
+    again = np.append(False, around[1:] == around[:-1])
+    place = np.arange(len(at)) - np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))
+    every = (SIDE + 1) // np.diff(at, prepend=at[0] - 1)
+    keep = ~again | ~np.append(again[1:], False) | (place % np.maximum(every, 1) == 0)
+    return at[keep], starts[at[keep]], around[keep]
 
 
 def _retained(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, size, start, around`` of all retained suffixes."""
     def run(batches):
         for batch in batches:
-            found = [retained((t.as_py() or "").split()) for t in batch.column(1)]
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(at) for at, _ in found])))
-            at = np.concatenate([*(at for at, _ in found), np.zeros(0, np.int64)])
-            keys = np.concatenate([*(k for _, k in found), np.zeros(0, np.uint64)])
-            yield pa.RecordBatch.from_arrays([ids, pa.array(at.astype(np.int32)), pa.array(keys.view(np.int64))],
-                                             ["doc_id", "at", "start"])
+            texts = [(t.as_py() or "").split() for t in batch.column(1)]
+            found = [retained(words) for words in texts]
+            held = [len(at) for at, _, _ in found]
+            column = lambda i, kind: np.concatenate([*(f[i] for f in found), np.zeros(0, kind)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), held))),
+                 pa.array(column(0, np.int64).astype(np.int32)), pa.array(np.repeat([len(w) for w in texts], held).astype(np.int32)),
+                 pa.array(column(1, np.uint64).view(np.int64)), pa.array(column(2, np.uint64).view(np.int64))],
+                ["doc_id", "at", "size", "start", "around"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at int, start long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, at int, size int, start long, around long")
 
 
 def _sides(texts: DataFrame) -> DataFrame:
-    """The words around each shared start as packed 32-bit hashes: ``right``
-    in reading order, ``left`` away from the start, zeros beyond the text."""
+    """The words around each start as packed 32-bit hashes: ``right`` in
+    reading order, ``left`` away from the start, zeros beyond the text."""
     def run(batches):
         for batch in batches:
             for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
@@ -104,33 +104,33 @@ def _sides(texts: DataFrame) -> DataFrame:
                 for place in places.as_py():
                     at = place["at"] + SIDE
                     left, right = codes[at - SIDE:at][::-1].tobytes(), codes[at + START:at + START + SIDE].tobytes()
-                    rows.append((place["start"], doc, place["at"], left, right))
+                    rows.append((place["start"], place["start"], place["around"], doc, left, right))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
-                    ["start", "doc_id", "at", "left", "right"])
+                    [pa.array(c, k) for c, k in zip(zip(*rows), (*[pa.int64()] * 4, pa.binary(), pa.binary()))],
+                    ["key", "start", "around", "doc_id", "left", "right"])
 
     return texts.select("doc_id", "text", "places").mapInArrow(
-        run, "start long, doc_id long, at int, left binary, right binary")
+        run, "key long, start long, around long, doc_id long, left binary, right binary")
 
 
-def _around(texts: DataFrame) -> DataFrame:
-    """``passage, doc_id, at``: hash and first word of every passage that
-    holds one of the shared starts."""
-    def run(batches):
-        for batch in batches:
-            for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                words = text.as_py().split()
-                if len(words) < PASSAGE:
-                    continue
-                hashes = _passages(_starts(words))
-                at = np.array([place["at"] for place in places.as_py()])
-                at = np.unique(at[:, None] - np.arange(SIDE + 1))
-                at = at[(at >= 0) & (at < len(hashes))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), doc, np.int64)), pa.array(at.astype(np.int32))],
-                    ["passage", "doc_id", "at"])
+#: Members of a group are dealt into this many parts by document, so that a
+#: very large one spreads over many tasks.
+SALTS = 64
+SALT = f"CAST(pmod(xxhash64(doc_id), {SALTS}) AS INT)"
+
+
+def _groups(rows: DataFrame, keys: list[str], *others) -> DataFrame:
+    """Groups of ``rows`` by ``keys``: their smallest and largest document,
+    ``others``, and one row for every salt among their members."""
+    groups = rows.withColumn("salt", F.expr(SALT)).groupBy(*keys).agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.expr("bit_or(shiftleft(1L, salt))").alias("salts"), *others)
+    return groups.withColumn("salt", F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)"))).drop("salts")
 
-    return texts.select("doc_id", "text", "places").mapInArrow(run, "passage long, doc_id long, at int")
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` two documents have."""
+    groups = _groups(rows, [key]).where("low < high").select(key, "salt")
+    return rows.withColumn("salt", F.expr(SALT)).join(groups.hint("merge"), [key, "salt"], "left_semi").drop("salt")
 
 
 def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -138,34 +138,121 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
-def matches(starts: np.ndarray, docs: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """Repeats among suffixes sorted by start and right side, as columns:
-    document, first word, end and the smallest document that has a passage of
-    it too. All passages of a suffix hold its start, so they are one repeat."""
-    alike = np.append(-1, np.where(starts[1:] == starts[:-1], _same(right[1:], right[:-1]), -1))
-    by_doc = np.argsort(docs, kind="stable")
-    words = np.zeros(len(docs), np.uint64)
-    begin, end, first = np.zeros(len(docs), np.int64), np.zeros(len(docs), np.int64), docs.copy()
-    for before in range(SIDE + 1):
-        after = SIDE - before
-        inside = np.ones(len(docs), bool)
-        if before:
-            words = (words ^ (words >> np.uint64(31))) * MIX + left[:, before - 1]
-            inside &= left[:, before - 1] != 0
-        if after:
-            inside &= right[:, after - 1] != 0
-        # Suffixes with the next ``after`` words in common have one number.
-        common = np.cumsum(alike < after).astype(np.uint64)
-        rows = by_doc[inside[by_doc]]
-        names = (words ^ (words >> np.uint64(32))) + common * np.uint64(0x9E3779B97F4A7C15)
-        _, smallest, group = np.unique(names[rows], return_index=True, return_inverse=True)
-        other = docs[rows[smallest]][group]
-        rows, other = rows[other < docs[rows]], other[other < docs[rows]]
-        begin[rows] = at[rows] - before
-        end[rows] = np.maximum(end[rows], at[rows] - before + PASSAGE)
-        first[rows] = np.minimum(first[rows], other)
-    found = end > 0
-    return [docs[found], begin[found], end[found], first[found]]
+@dataclass
+class Suffixes:
+    """Suffixes of groups as columns. The passages still to follow have
+    ``least`` to ``most`` words on the left of the start."""
+    key: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+    doc: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    row: np.ndarray
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch) -> Suffixes:
+        sides = (np.frombuffer(b"".join(batch.column(name).to_pylist()), "<u4").reshape(-1, SIDE) for name in ("left", "right"))
+        return cls(*(batch.column(name).to_numpy() for name in ("key", "least", "most", "doc_id")), *sides, np.arange(batch.num_rows))
+
+    def take(self, rows: np.ndarray, **changed: np.ndarray) -> Suffixes:
+        return Suffixes(**{name: changed.get(name, column[rows]) for name, column in vars(self).items()})
+
+    def branch(self, side: np.ndarray, common: np.ndarray, least: np.ndarray, most: np.ndarray, seed: int) -> Suffixes:
+        """The suffixes with passages left that go on after ``common`` words,
+        grouped by the word with which they do."""
+        there = np.flatnonzero((common < SIDE) & (least <= most))
+        there = there[side[there, common[there]] != 0]
+        mixed = _mixed(self.key[there].view(np.uint64), np.uint64(seed))
+        for i in range(SIDE):
+            mixed = np.where(i <= common[there], _mixed(mixed, side[there, i].astype(np.uint64)), mixed)
+        key = (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+        return self.take(there, key=key, least=least[there].astype(np.int32), most=most[there].astype(np.int32))
+
+    def compare(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[Suffixes]]:
+        """Words around each start that agree with those of the first suffix
+        of its group, and the groups that follow the other passages: those with
+        more words on the right than agree, then the rest with more on the left."""
+        before, after = _same(self.left, left), _same(self.right, right)
+        return before, after, [
+            self.branch(self.right, after, self.least, np.minimum(self.most, SIDE - 1 - after), 1),
+            self.branch(self.left, before, np.maximum(self.least, np.maximum(before + 1, SIDE - after)), self.most, 2)]
+
+
+#: Groups of up to this many suffixes go through all their rounds in one task.
+TASK_ROWS = 4096
+FOUND = "start long, around long, before int, after int, first long"
+
+
+def _found(batch: pa.RecordBatch, rows: list[np.ndarray]) -> pa.RecordBatch:
+    row, before, after, first = rows
+    return pa.RecordBatch.from_arrays(
+        [batch.column("start").take(pa.array(row)), batch.column("around").take(pa.array(row)), pa.array(before.astype(np.int32)),
+         pa.array(after.astype(np.int32)), pa.array(first)], ["start", "around", "before", "after", "first"])
+
+
+def _all_rounds(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """What repeats in whole groups: the words around a start that an earlier
+    document, ``first``, has too."""
+    now, found = Suffixes.read(batch), [[np.zeros(0, np.int64)] * 4]
+    while len(now.key):
+        now = now.take(np.lexsort((now.doc, now.key)))
+        begin = np.flatnonzero(np.append(True, now.key[1:] != now.key[:-1]))
+        first = np.repeat(begin, np.diff(np.append(begin, len(now.key))))
+        before, after, groups = now.compare(now.left[first], now.right[first])
+        hit = np.flatnonzero((now.doc > now.doc[first]) & (before + after >= SIDE))
+        found.append([now.row[hit], before[hit], after[hit], now.doc[first[hit]]])
+        now = Suffixes(*(np.concatenate(columns) for columns in zip(*(vars(g).values() for g in groups))))
+    return _found(batch, [np.concatenate(column) for column in zip(*found)])
+
+
+def _finished(rows: DataFrame) -> DataFrame:
+    """All repeats in groups that fit a task."""
+    def run(batches):
+        held = None
+        for batch in batches:
+            held = pa.concat_batches([held, batch]) if held else batch
+            # The last group may go on in the next batch.
+            whole = int(np.searchsorted(held.column("key").to_numpy(), held.column("key")[-1].as_py())) if len(held) else 0
+            if whole:
+                yield _all_rounds(held.slice(0, whole))
+                held = held.slice(whole)
+        if held:
+            yield _all_rounds(held)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(run, FOUND)
+
+
+def _one_round(rows: DataFrame) -> DataFrame:
+    """The repeats of each suffix in the first one of its group (``first`` is
+    null if there are none), or the suffix in a group of the next round."""
+    groups = _groups(rows, ["key"], F.min(F.struct("doc_id", "left", "right")).alias("first")).select("key", "salt", "first.*").toDF(
+        "key", "salt", "first", "first_left", "first_right")
+    names = ["key", "least", "most", "doc_id", "left", "right", "start", "around"]
+
+    def run(batches):
+        for batch in batches:
+            now, first = Suffixes.read(batch), batch.column("first").to_numpy()
+            sides = (np.frombuffer(b"".join(batch.column(f"first_{name}").to_pylist()), "<u4").reshape(-1, SIDE) for name in ("left", "right"))
+            before, after, groups = now.compare(*sides)
+            hit = np.flatnonzero((now.doc > first) & (before + after >= SIDE))
+            found = _found(batch, [hit, before[hit], after[hit], first[hit]])
+            yield pa.RecordBatch.from_arrays(
+                [found.column(name) if name in found.schema.names else pa.nulls(len(hit), kind) for name, kind in SCHEMA], [n for n, _ in SCHEMA])
+            for g in groups:
+                rows = batch.take(pa.array(g.row))
+                new = {"key": g.key, "least": g.least, "most": g.most}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(new[name]) if name in new else rows.column(name) if name in names else pa.nulls(len(rows), kind)
+                     for name, kind in SCHEMA], [n for n, _ in SCHEMA])
+
+    met = rows.withColumn("salt", F.expr(SALT)).join(groups.hint("merge"), ["key", "salt"])
+    return met.mapInArrow(run, "key long, least int, most int, doc_id long, left binary, right binary, " + FOUND)
+
+
+SCHEMA = [("key", pa.int64()), ("least", pa.int32()), ("most", pa.int32()), ("doc_id", pa.int64()), ("left", pa.binary()),
+          ("right", pa.binary()), ("start", pa.int64()), ("around", pa.int64()), ("before", pa.int32()), ("after", pa.int32()), ("first", pa.int64())]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -180,42 +267,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    suffixes = stored(_retained(texts), "suffixes")
-    shared = suffixes.groupBy("start").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("held")).where("first < last")
-
-    def placed(starts):
-        places = suffixes.join(starts.select("start"), "start").groupBy("doc_id").agg(
-            F.collect_set(F.struct("start", "at")).alias("places"))
-        return texts.join(places, "doc_id")
-
-    def run(batches):
-        held = None
-
-        def compare(columns):
-            sides = [np.frombuffer(b"".join(c.to_pylist()), "<u4").reshape(-1, SIDE) for c in columns[3:]]
-            spans = matches(*(c.to_numpy() for c in columns[:3]), *sides)
-            return pa.RecordBatch.from_arrays([pa.array(s.astype(np.int64)) for s in spans],
-                                              ["doc_id", "start_word", "end_word", "first_doc_id"])
-
-        for batch in batches:
-            held = pa.concat_batches([held, batch]) if held else batch
-            # The last start may go on in the next batch.
-            whole = int(np.searchsorted(held.column(0).to_numpy(), held.column(0)[-1].as_py())) if len(held) else 0
-            if whole:
-                yield compare(held.slice(0, whole).columns)
-                held = held.slice(whole)
-        if held:
-            yield compare(held.columns)
-
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = _sides(placed(shared.where(F.col("held") <= GROUP))).repartition(tasks, "start").sortWithinPartitions(
-        "start", "right").mapInArrow(run, "doc_id long, start_word long, end_word long, first_doc_id long")
-    passages = _around(placed(shared.where(F.col("held") > GROUP)))
-    copied = passages.groupBy("passage").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where(
-        "first_doc_id < last").select("passage", "first_doc_id")
-    spans = spans.union(passages.join(copied, "passage").where("first_doc_id < doc_id").select(
-        "doc_id", F.col("at").cast("long"), (F.col("at") + PASSAGE).cast("long"), "first_doc_id"))
+    suffixes = stored(_shared(_retained(texts), "start"), "shared-suffixes")
+    first = suffixes.groupBy("start", "around").agg(F.min(F.struct("doc_id", "at")).alias("first")).select("start", "around", "first.*")
+    places = _shared(first, "start").groupBy("doc_id").agg(F.collect_set(F.struct("start", "around", "at")).alias("places"))
+
+    sides = _sides(texts.join(places, "doc_id")).withColumns({"least": F.lit(0), "most": F.lit(SIDE)})
+    rows, rounds = stored(sides, "suffix-sides"), []
+    while True:
+        groups = stored(_groups(rows, ["key"], F.count("*").alias("held")).where("low < high").select("key", "salt", "held"), "suffix-groups")
+        held = rows.withColumn("salt", F.expr(SALT)).join(groups.hint("merge"), ["key", "salt"]).drop("salt")
+        rounds.append(_finished(held.where(F.col("held") <= TASK_ROWS).drop("held")))
+        if groups.where(F.col("held") > TASK_ROWS).isEmpty():
+            break
+        compared = stored(_one_round(held.where(F.col("held") > TASK_ROWS).drop("held")), "compared-suffixes")
+        rounds.append(compared.where("first is not null").select("start", "around", "before", "after", "first"))
+        rows = compared.where("first is null").drop("before", "after", "first")
+    answers = reduce(DataFrame.union, rounds).groupBy("start", "around").agg(
+        F.max("before").alias("before"), F.max("after").alias("after"), F.min("first").alias("first"))
+
+    # The smallest document of a class repeats what was found for it; all words
+    # around the start are a repeat in the others.
+    classes = _groups(suffixes, ["start", "around"]).join(answers.hint("merge"), ["start", "around"], "left")
+    whole = F.col("doc_id") > F.col("low")
+    spans = suffixes.withColumn("salt", F.expr(SALT)).join(classes.hint("merge"), ["start", "around", "salt"]).select(
+        "doc_id", F.greatest(F.lit(0), F.col("at") - F.when(whole, SIDE).otherwise(F.col("before"))).cast("long").alias("start_word"),
+        F.least("size", F.col("at") + START + F.when(whole, SIDE).otherwise(F.col("after"))).cast("long").alias("end_word"),
+        F.when(whole, F.least("low", "first")).otherwise(F.col("first")).alias("first_doc_id")).where("first_doc_id is not null")
     order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     apart = F.col("start_word") > F.coalesce(F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return spans.distinct().withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(order)).groupBy(
@@ -249,7 +326,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             columns = [*batch.columns[:text], pa.array(texts, pa.string()), *batch.columns[text + 1:len(names)]]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = docs.join(spans.withColumnsRenamed({"doc_id": "span_doc", "spans": "found_spans"}),
-                       F.col("doc_id") == F.col("span_doc"), "left").select(*names, "found_spans")
+    # Names that no column of the documents has.
+    longest = "_" * max(map(len, names))
+    spans = spans.toDF(f"doc{longest}", f"spans{longest}")
+    joined = docs.join(spans, docs["doc_id"] == spans[f"doc{longest}"], "left").select(*names, f"spans{longest}")
     cut = joined.mapInArrow(run, kind)
     return cut.withColumn("n_chars", F.length("text").cast(kind["n_chars"].dataType)) if "n_chars" in names else cut

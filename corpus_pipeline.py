@@ -8,7 +8,6 @@ compare documents, since they can't be told apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklens.llm import exact_dedup, jaccard_join, packing, repeated_passages, toxicity
 from clicklens.llm.storage import stored
@@ -18,13 +17,12 @@ from clicklens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that a classifier fitted on ``labels`` finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.without_toxic(docs, toxicity.train(docs.join(labels.hint("merge"), "doc_id")))
+    return toxicity.without_toxic(docs, toxicity.train(docs.select("doc_id", "text", "lang").join(labels.hint("merge"), "doc_id")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, and one of rows that repeat entirely."""
-    copies = exact_dedup.exact_duplicates(docs.where("doc_id is not null")).where(~F.col("kept"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
+    return exact_dedup.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

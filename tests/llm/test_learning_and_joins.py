@@ -86,13 +86,13 @@ def test_copies_after_a_very_common_notice_meet(spark):
     # Texts of a notice and 12 words: all passages of 50 words hold some of both.
     endings = [words(draw, 12) for _ in range(2201)]
     texts = [notice + e for e in endings] + [notice + e for e in endings]
-    assert len(texts) > repeated_passages.GROUP
     want = repeats(texts)
     assert len(want) == 2201 * 52 and listed(spark, texts) == want
 
 
-def test_a_very_common_passage_and_what_follows_it(spark, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "GROUP", 20)
+@pytest.mark.parametrize("task_rows", [1, 20, 4096])
+def test_a_very_common_passage_and_what_follows_it(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(repeated_passages, "TASK_ROWS", task_rows)
     draw = random.Random(7)
     notice, others = words(draw, 70), [words(draw, 45) for _ in range(4)]
     texts = [words(draw, 30) + notice[draw.randrange(15):] + draw.choice(others) + words(draw, 30) for _ in range(120)]
