@@ -179,8 +179,9 @@ class Suffixes:
             self.branch(self.left, before, np.maximum(self.least, np.maximum(before + 1, SIDE - after)), self.most, 2)]
 
 
-#: Groups of up to this many suffixes go through all their rounds in one task.
-TASK_ROWS = 4096
+#: Groups of up to this many suffixes (about 10 MB) go through all their
+#: rounds in one task.
+TASK_ROWS = 32768
 FOUND = "start long, around long, before int, after int, first long"
 
 
@@ -267,7 +268,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    suffixes = stored(_shared(_retained(texts), "start"), "shared-suffixes")
+    suffixes = stored(_shared(stored(_retained(texts), "suffixes"), "start"), "shared-suffixes")
     first = suffixes.groupBy("start", "around").agg(F.min(F.struct("doc_id", "at")).alias("first")).select("start", "around", "first.*")
     places = _shared(first, "start").groupBy("doc_id").agg(F.collect_set(F.struct("start", "around", "at")).alias("places"))
 
@@ -276,7 +277,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     while True:
         groups = stored(_groups(rows, ["key"], F.count("*").alias("held")).where("low < high").select("key", "salt", "held"), "suffix-groups")
         held = rows.withColumn("salt", F.expr(SALT)).join(groups.hint("merge"), ["key", "salt"]).drop("salt")
-        rounds.append(_finished(held.where(F.col("held") <= TASK_ROWS).drop("held")))
+        rounds.append(stored(_finished(held.where(F.col("held") <= TASK_ROWS).drop("held")), "finished-suffixes"))
         if groups.where(F.col("held") > TASK_ROWS).isEmpty():
             break
         compared = stored(_one_round(held.where(F.col("held") > TASK_ROWS).drop("held")), "compared-suffixes")

@@ -90,7 +90,7 @@ def test_copies_after_a_very_common_notice_meet(spark):
     assert len(want) == 2201 * 52 and listed(spark, texts) == want
 
 
-@pytest.mark.parametrize("task_rows", [1, 20, 4096])
+@pytest.mark.parametrize("task_rows", [1, 20, 32768])
 def test_a_very_common_passage_and_what_follows_it(spark, monkeypatch, task_rows):
     monkeypatch.setattr(repeated_passages, "TASK_ROWS", task_rows)
     draw = random.Random(7)
