@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clicklens.llm.blocks import fold_blocks, matrix, smallest, usable_vectors
+from clicklens.llm.blocks import fold_blocks, matrix, usable_vectors
 from clicklens.llm.storage import stored
 
 #: Half a window's width, as a multiple of the radius that it stands for.
