@@ -10,16 +10,20 @@ some must be shared. The order puts rare shingles first:
    must reach what the similarity implies.
 2. Documents with too few rare shingles there (short ones, or made of widely
    shared passages) are indexed again among themselves, by all their shingles.
-3. Those that still have too few consist of frequent shingles. A combination
-   of the frequent shingles in their prefix leads them together.
+3. Those that still have too few consist of frequent shingles, of which one
+   alone says little. Their prefix grows to the whole set, and the index keys
+   are combinations of several shingles (see ``combinations``).
 
-Candidates that hang together form clusters, inside which every pair of sets
+Documents that share a rare combination are compared pair by pair. All other
+candidates that hang together form clusters, inside which every pair of sets
 is compared exactly. Large clusters are compared block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations as choices
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,10 @@ SIMILAR = 75
 RARE = 8
 #: Part of the hash range that the first index covers.
 LOWER = 1 / 3
+#: Combinations in more sets than this lead their sets to one cluster.
+RARE_COMBINATION = 16
+#: Least mean number of shingles from which combinations are made.
+GROUP = 3
 #: Sets compared as one block.
 BLOCK = 256
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -134,22 +142,81 @@ def _index(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared.select("a", "b"), few
 
 
-def _frequent_links(sets: DataFrame) -> DataFrame:
-    """Links between documents that share a key of their prefix: the first
-    hashes of a set, as many as similar sets can differ in and one more. Each
-    document is tied to the key's smallest one, so links grow with the rows."""
+@cache
+def _left_out(size: int, count: int) -> np.ndarray:
+    """All ways to leave out ``count`` of ``size`` places, one per row."""
+    return np.array(list(choices(range(size), count)), np.int64)
+
+
+def combinations(shingles: np.ndarray) -> np.ndarray:
+    """Hashes of shingle combinations; similar sets have one in common.
+
+    The hash range is cut into groups of 3 to 6 shingles on average. Over all
+    groups, at most a quarter of what two similar sets hold differs, so this
+    is true of one group as well. There each set needs to leave out at most a
+    quarter of its shingles to reach what both have. Every such remainder is a
+    combination, hashed as a sum. The number of groups follows from the power
+    of two below the set's size. Sets that may have a partner beyond the next
+    power are grouped that way too.
+    """
+    found = []
+    power = 1 << max(0, len(shingles).bit_length() - 1)
+    for size in [power, 2 * power] if 100 * len(shingles) >= SIMILAR * 2 * power else [power]:
+        groups = max(1, size // GROUP)
+        group = (shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+        start = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, int)
+        held = np.diff(np.append(start, len(group)))
+        for n in np.unique(held).tolist():
+            members = shingles[start[held == n][:, None] + np.arange(n)]
+            whole = members.sum(axis=1, dtype=np.uint64)
+            found.append(whole)
+            for count in range(1, n * (100 - SIMILAR) // 100 + 1):
+                out = members[:, _left_out(n, count)].sum(axis=2, dtype=np.uint64)
+                found.append((whole[:, None] - out).ravel())
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+
+
+def _combined(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidates that share a combination: pairs (``a, b``) from rare ones,
+    and links from every other to the smallest document that has it. Both
+    grow with the rows, whatever the number of documents per combination."""
     def run(batches):
         for batch in batches:
-            ids, sizes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            prefix = [np.frombuffer(k.as_buffer(), np.int64)[: n - -(-n * SIMILAR // 100) + 1]
-                      for k, n in zip(batch.column(2), sizes)]
+            keys = [combinations(np.frombuffer(k.as_buffer(), np.uint64)) for k in batch.column(2)]
+            times = [len(k) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*prefix, np.zeros(0, np.int64)])),
-                 pa.array(np.repeat(np.array(ids, np.int64), [len(p) for p in prefix]))], ["key", "doc_id"])
+                [pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)),
+                 *(pa.array(np.repeat(batch.column(i).to_numpy(), times)) for i in (0, 1))], ["key", "doc_id", "n"])
 
-    rows = stored(sets.select("doc_id", "n", "keys").mapInArrow(run, "key long, doc_id long"), "prefix-keys")
+    rows = stored(sets.select("doc_id", "n", "keys").mapInArrow(run, "key long, doc_id long, n long"), "combinations")
     first = rows.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("held")).where("held > 1")
-    return rows.join(first, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    shared = stored(rows.join(first, "key"), "shared-combinations")
+    rare = shared.where(F.col("held") <= RARE_COMBINATION)
+    pairs = rare.select("key", F.col("doc_id").alias("a"), "n").join(
+        rare.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b")), "key").where(
+        (F.col("a") < F.col("b")) & (100 * F.least("n", "n_b") >= SIMILAR * F.greatest("n", "n_b")))
+    links = shared.where((F.col("held") > RARE_COMBINATION) & (F.col("doc_id") != F.col("b")))
+    return pairs.select("a", "b").distinct(), links.select(F.col("doc_id").alias("a"), "b").distinct()
+
+
+def _similar_pairs(sets: DataFrame, pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The pairs (``a, b``) of similar sets, without those inside one cluster."""
+    for side in ("a", "b"):
+        pairs = pairs.join(clusters.select(F.col("id").alias(side), F.col("component").alias(f"cluster_{side}")), side, "left")
+    pairs = pairs.where(~F.coalesce(F.col("cluster_a") == F.col("cluster_b"), F.lit(False))).select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("keys").alias(f"keys_{side}")), side)
+
+    def run(batches):
+        for batch in batches:
+            similar = []
+            for left, right in zip(batch.column(2), batch.column(3)):
+                left, right = (np.frombuffer(k.as_buffer(), np.uint64) for k in (left, right))
+                common = len(np.intersect1d(left, right, assume_unique=True))
+                similar.append(100 * common >= SIMILAR * (len(left) + len(right) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    return pairs.select("a", "b", "keys_a", "keys_b").mapInArrow(run, "a long, b long")
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -250,9 +317,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     few = stored(few, "few-rare-keys")
     again = stored(_sets(docs.join(few, "doc_id", "left_semi"), 1.0).dropDuplicates(["doc_id"]), "full-sets")
     more, fewer = _index(again)
-    last = _frequent_links(again.join(fewer, "doc_id", "left_semi"))
+    pairs, last = _combined(again.join(fewer, "doc_id", "left_semi"))
     clusters = stored(components(links.union(more).union(last)), "clusters")
-    found = components(_verified(docs, clusters))
+    found = components(_verified(docs, clusters).union(_similar_pairs(again, pairs, clusters)))
     joined = classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id"))
     return sets.join(joined, "digest", "left").select(

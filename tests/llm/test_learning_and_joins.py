@@ -48,6 +48,33 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(copies):
     assert got == {d: (len(s), group[d]) for d, s in sets.items()}
 
 
+def test_similar_sets_share_a_combination():
+    draw = np.random.default_rng(6)
+    for n in [*range(1, 40), 63, 64, 100, 127, 128, 500, 3000]:
+        for _ in range(20):
+            common = draw.integers(0, 2**64, n, np.uint64)
+            others = draw.integers(0, 2**64, n // 3, np.uint64)
+            cut = draw.integers(0, len(others) + 1)
+            left, right = (np.unique(np.concatenate([common, part])) for part in (others[:cut], others[cut:]))
+            assert np.isin(jaccard_join.combinations(left), jaccard_join.combinations(right)).any(), n
+
+
+def test_documents_that_only_share_paragraphs_form_no_cluster(spark):
+    draw = random.Random(8)
+    paragraphs = [words(draw, 60) for _ in range(60)]
+    texts = [sum(draw.sample(paragraphs, 6), []) for _ in range(600)]
+    sets = [jaccard_join.shingles(" ".join(t)) for t in texts]
+    rows = [(i, len(s), bytearray(s.tobytes())) for i, s in enumerate(sets)]
+    pairs, links = jaccard_join._combined(spark.createDataFrame(rows, "doc_id long, n long, keys binary"))
+    found = {(r.a, r.b) for r in pairs.collect()}
+    hubs = Counter(r.b for r in links.collect())
+    assert len(found) < 600 * 599 / 2 / 10 and sum(hubs.values()) < 600
+    held = [set(s.tolist()) for s in sets]
+    similar = {(a, b) for a in range(600) for b in range(a + 1, 600)
+               if 100 * len(held[a] & held[b]) >= 75 * len(held[a] | held[b])}
+    assert similar <= found | {(b, a) for a, b in ((r.a, r.b) for r in links.collect())}
+
+
 def test_repeated_passages_are_cut_from_all_but_the_first(copies):
     before = {r.doc_id: r.text for r in copies.collect()}
     after = {r.doc_id: r.text for r in repeated_passages.without_repeats(copies).collect()}
