@@ -48,6 +48,21 @@ def large_responses(spark: SparkSession, root: str, min_bytes: int = 100000) ->
     return ops.large_responses(_log(spark, root), min_bytes)
 
 
+def access_log_visits(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    """Requests grouped into visits that a pause of over ``minutes`` ends."""
+    return ops.visits(ops.clean_access_log(_log(spark, root)), minutes)
+
+
+def access_log_report_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the cleansed log and its hourly report below ``target`` (a new
+    folder by default); returns the report."""
+    target = target or fresh_dir(spark, "access-log-report")
+    clean = clean_access_log(spark, root, f"{target}/requests")
+    ops.hourly_report(clean).write.mode("overwrite").parquet(f"{target}/hours")
+    spark.catalog.refreshByPath(f"{target}/hours")
+    return spark.read.parquet(f"{target}/hours")
+
+
 # Check SQL (DuckDB): the tests compare the queries above with it.
 
 _T = "trim(replace(time_local, '\"', ''))"
@@ -108,3 +123,20 @@ SELECT * FROM (
          CASE WHEN regexp_full_match(trim(replace(body_bytes_sent, '"', '')), '[+-]?[0-9]+')
               THEN TRY_CAST(trim(replace(body_bytes_sent, '"', '')) AS BIGINT) END AS bytes
   FROM access_log) WHERE bytes > 100000"""
+
+ACCESS_LOG_VISITS_SQL = f"""
+WITH r AS (SELECT remote_addr, strptime(time_local, '%Y%m%d%H%M%S') AS t FROM ({CLEAN_ACCESS_LOG_SQL})
+           WHERE remote_addr <> '' AND time_local <> ''),
+b AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true)::INT AS begins FROM r WINDOW w AS (PARTITION BY remote_addr ORDER BY t)),
+v AS (SELECT *, sum(begins) OVER (PARTITION BY remote_addr ORDER BY t)::INT AS visit FROM b)
+SELECT remote_addr, visit, strftime(min(t), '%Y%m%d%H%M%S') AS start_time, strftime(max(t), '%Y%m%d%H%M%S') AS end_time,
+       date_diff('second', min(t), max(t)) AS seconds, count(*) AS requests
+FROM v GROUP BY remote_addr, visit"""
+
+ACCESS_LOG_REPORT_JOB_SQL = f"""
+SELECT CASE WHEN time_local <> '' THEN left(time_local, 10) END AS hour, count(*) AS requests,
+       count(DISTINCT nullif(remote_addr, '')) AS visitors,
+       count(*) FILTER (WHERE regexp_full_match(trim(status), '[+-]?[0-9]+') AND TRY_CAST(trim(status) AS DOUBLE) >= 400) AS errors,
+       coalesce(sum(CASE WHEN regexp_full_match(trim(body_bytes_sent), '[+-]?[0-9]+')
+                         THEN TRY_CAST(trim(body_bytes_sent) AS BIGINT) END), 0)::BIGINT AS bytes
+FROM ({CLEAN_ACCESS_LOG_SQL}) GROUP BY 1"""
