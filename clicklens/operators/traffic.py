@@ -56,6 +56,17 @@ def typed_traffic(log: DataFrame) -> DataFrame:
     return split.select("file", "line", F.when(valid, record).alias("record"))
 
 
+def dated_traffic(log: DataFrame, line: str = "line") -> DataFrame:
+    """``date, phone, up, down`` of the lines that ``parse_traffic`` takes and
+    whose first field is a time in milliseconds within the years 1 to 9999."""
+    field = lambda i: F.try_element_at("f", F.lit(i))
+    typed = log.select(_fields(line).alias("f")).where(F.size("f") >= MIN_FIELDS).select(
+        whole_number(field(1)).alias("ms"), field(2).alias("phone"),
+        whole_number(field(-3)).alias("up"), whole_number(field(-2)).alias("down"))
+    valid = F.col("ms").between(*EPOCH_MS_RANGE) & F.col("up").isNotNull() & F.col("down").isNotNull()
+    return typed.where(valid).select(F.to_date(F.timestamp_millis("ms")).alias("date"), "phone", "up", "down")
+
+
 def traffic_totals(parsed: DataFrame) -> DataFrame:
     """Sums per phone (partial sums combine map-side, so a hot phone costs
     one row per input partition in the shuffle)."""

@@ -12,6 +12,8 @@ from clicklens.session import checkpointed, fresh_dir
 from clicklens.sources.sinks import sink_by_key, sink_text
 from clicklens.sources.tables import read_table, spread
 from clicklens.sources.text import scan_text
+from clicklens.streaming.text_lines import stream_lines
+from clicklens.streaming.traffic import daily_traffic_log, start_daily_traffic
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +55,18 @@ def rejected_traffic(spark: SparkSession, target: str) -> DataFrame:
     return _traffic_table(spark, target, "rejected").select("file", "line")
 
 
+def stream_daily_traffic(spark: SparkSession, folder: str, max_files: int = 100, run_dir: str | None = None) -> DataFrame:
+    """Read the text files of ``folder`` as a stream and keep daily totals per
+    phone below ``run_dir`` (a new folder by default). A later run with the
+    same ``run_dir`` goes on with the files that have arrived since."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    run = run_dir or fresh_dir(spark, "daily-traffic")
+    lines = stream_lines(spark, "text", path=folder, lineSep="\n", maxFilesPerTrigger=str(max_files))
+    start_daily_traffic(lines, f"{run}/totals", f"{run}/_checkpoint").awaitTermination()
+    return daily_traffic_log(f"{run}/totals").current(spark).withColumn("total", F.col("up") + F.col("down"))
+
+
 def traffic_ranking(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Phones by total descending (ties by phone), written in rank order."""
     totals = ops.traffic_totals(_parsed(spark, root))
@@ -142,3 +156,16 @@ SELECT file, make_timestamp(n[1] * 1000) AS event_ts, CAST(make_timestamp(n[1] *
        n[5] AS down_bytes, CAST(n[6] AS INTEGER) AS http_status
 FROM g WHERE NOT list_contains(list_transform(n, lambda x: x IS NULL), true)
   AND n[1] BETWEEN -62135596800000 AND 253402300799999 AND TRY_CAST(n[6] AS INTEGER) IS NOT NULL"""
+
+DAILY_TRAFFIC_SQL = """
+WITH l AS (SELECT unnest(string_split(line, chr(10))) AS line FROM traffic_log),
+f AS (SELECT list_filter(string_split(regexp_replace(line, '\\r$', ''), '\t'), lambda x: x <> '') AS f FROM l),
+g AS (
+  SELECT f[2] AS phone, list_transform([f[1], f[len(f) - 2], f[len(f) - 1]],
+    lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?[0-9]+') THEN TRY_CAST(trim(x) AS BIGINT) END) AS n
+  FROM f WHERE len(f) >= 9
+)
+SELECT CAST(make_timestamp(n[1] * 1000) AS DATE) AS date, phone, count(*) AS lines, sum(n[2])::BIGINT AS up,
+       sum(n[3])::BIGINT AS down, sum(n[2] + n[3])::BIGINT AS total
+FROM g WHERE n[1] BETWEEN -62135596800000 AND 253402300799999 AND n[2] IS NOT NULL AND n[3] IS NOT NULL
+GROUP BY 1, 2"""
