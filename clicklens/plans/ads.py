@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import ads as ops
 from clicklens.session import fresh_dir
-from clicklens.sources.tables import read_table, spread
+from clicklens.sources.tables import read_table, spread, stream_table
 from clicklens.streaming import ad_clicks as stream
 from clicklens.streaming import ad_reports as reports
 
@@ -19,7 +19,7 @@ FEED_TABLE = "ad_click_log"
 def _feed(spark: SparkSession, root: str, feed_dir: str | None, max_files: int | None = None) -> DataFrame:
     if feed_dir:
         return stream.read_feed(spark, feed_dir, max_files_per_trigger=max_files or 1)
-    return stream.read_feed(spark, root, f"{FEED_TABLE}.parquet", max_files_per_trigger=1)
+    return stream_table(spark, root, FEED_TABLE)
 
 
 def stream_parse_ad_clicks(spark: SparkSession, root: str, feed_dir: str | None = None) -> DataFrame:

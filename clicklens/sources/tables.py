@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 SCAN_PARTITIONS_CONF = "clicklens.scan.partitions"
+STREAM_BATCH_BYTES = 1 << 30
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
@@ -75,6 +76,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream, whether it is stored as one file or as a
+    folder of files. A micro-batch takes files up to ``STREAM_BATCH_BYTES``,
+    and one file at least."""
+    # A stream takes a folder or a pattern, but no plain path of a file.
+    pattern = table_path(root, f"{{{name}}}")
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", str(STREAM_BATCH_BYTES))
+            .parquet(pattern))
+
+
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import ads, cells
 from clicklens.operators.words import word_count
+from clicklens.plans import ads as ad_plans
 from clicklens.plans import streams
 from clicklens.streaming import ad_clicks as stream
 from clicklens.streaming.text_lines import start_batch_word_counts, stream_lines
@@ -78,6 +79,17 @@ def test_threshold_edges_across_midnight(spark, tmp_path):
                      spark_rows(stream.current_counts(spark, str(tmp_path / "c"))))
 
 
+def test_feed_stored_as_a_folder_of_files(spark, tmp_path):
+    # Made-up clicks; user 2 clicks ad 5 a hundred times.
+    rows = [_click(i, 1 + (i >= 20), 5, MIDNIGHT_MS + i) for i in range(120)]
+    spark.createDataFrame(rows, FEED).repartition(3).write.parquet(str(tmp_path / "ad_click_log.parquet"))
+    parsed = ad_plans.stream_parse_ad_clicks(spark, str(tmp_path)).select("offset", "user_id").collect()
+    assert sorted(map(tuple, parsed)) == [(i, 1 + (i >= 20)) for i in range(120)]
+    counts = ad_plans.stream_ad_click_counts(spark, str(tmp_path)).select("user_id", "click_count").collect()
+    assert sorted(map(tuple, counts)) == [(1, 20), (2, 100)]
+    assert ad_plans.stream_blacklist(spark, str(tmp_path)).collect() == [(2,)]
+
+
 def test_parse_rules(spark):
     values = ["1709337600000 P C 7 9", "1709337600000 P C 7 9 ", "1709337600000 P  C 7 9", "1709337600000 P C x 9",
               "1709337600 P C 7 9", "", None, "1709337600000 P C 7"]
