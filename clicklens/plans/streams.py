@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.session import fresh_dir
-from clicklens.sources.tables import SCHEMAS
+from clicklens.sources.tables import SCHEMAS, stream_table
 from clicklens.streaming.text_lines import lines_of, start_batch_word_counts, stream_lines
 
 
 def stream_word_count(spark: SparkSession, root: str, feed_dir: str | None = None) -> DataFrame:
-    """Per-micro-batch word counts of the document lines, read as a stream
-    (one parquet file per trigger); returns (batch_id, word, n)."""
-    reader = spark.readStream.schema(SCHEMAS["documents"]).option("maxFilesPerTrigger", "1")
-    docs = reader.parquet(feed_dir) if feed_dir else reader.option("pathGlobFilter", "documents.parquet").parquet(root)
+    """Per-micro-batch word counts of the document lines, read as a stream of
+    the table or of the files in ``feed_dir`` (one per trigger); returns
+    (batch_id, word, n)."""
+    if feed_dir:
+        docs = spark.readStream.schema(SCHEMAS["documents"]).option("maxFilesPerTrigger", "1").parquet(feed_dir)
+    else:
+        docs = stream_table(spark, root, "documents")
     return _counted(spark, lines_of(docs))
 
 

@@ -7,6 +7,7 @@ from clicklens.operators import ads, cells
 from clicklens.operators.words import word_count
 from clicklens.plans import ads as ad_plans
 from clicklens.plans import streams
+from clicklens.sources import tables
 from clicklens.streaming import ad_clicks as stream
 from clicklens.streaming.text_lines import start_batch_word_counts, stream_lines
 from tests.oracle import assert_same_rows, spark_rows
@@ -39,6 +40,16 @@ def test_stream_word_count_per_batch(spark, odd_root, tmp_path):
     assert_same_rows(spark_rows(total), spark_rows(want))
 
 
+def test_stream_word_count_of_a_folder_of_files(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b{i}\nc a") for i in range(30)], "doc_id long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    for size, batches in ((1 << 30, 1), (1, 3)):
+        monkeypatch.setattr(tables, "STREAM_BATCH_BYTES", size)
+        out = streams.stream_word_count(spark, str(tmp_path))
+        assert out.select("batch_id").distinct().count() == batches
+        assert_same_rows(spark_rows(out.groupBy("word").agg(F.sum("n").alias("n"))), spark_rows(word_count(docs)))
+
+
 def test_text_line_stream(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "1.txt").write_text("a b  a\n\tc\n")
