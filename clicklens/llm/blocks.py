@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +37,16 @@ def smallest(group: np.ndarray, *order: np.ndarray, k: int) -> np.ndarray:
 
 
 def fold_blocks(held: DataFrame, passing: DataFrame, start: Callable, schema: str, within: str | None = None,
-                held_rows: int = 4096, parts: int = 8, part_rows: int = 1 << 20) -> DataFrame:
+                held_rows: int = 4096, parts: int = 8, part_rows: int = 1 << 20, order: Sequence[str] = ()) -> DataFrame:
     """Let every row of ``passing`` meet every row of ``held`` (of the same
     ``within``, if given) once, in blocks of bounded size.
 
     ``start(rows)`` takes a block of held rows and returns an object whose
     ``add(rows)`` is called with the passing rows, batch by batch, and whose
     ``result()`` gives the rows of ``schema`` at the end. The passing rows are
-    dealt into ``parts``, or more if one would hold over ``part_rows``. Both
-    tables need ``vec_id``; neither is ever gathered.
+    dealt into ``parts``, or more if one would hold over ``part_rows``, and
+    come in the given ``order``. Both tables need ``vec_id``; neither is ever
+    gathered.
     """
     blocks = max(1, -(-held.count() // held_rows))
     parts = max(parts, -(-passing.count() // part_rows))
@@ -57,7 +58,7 @@ def fold_blocks(held: DataFrame, passing: DataFrame, start: Callable, schema: st
     pair = ["block", "part", *([within] if within else [])]
     tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     task = F.pmod(F.col("block") * parts + F.col("part") + (F.xxhash64(within) % 65536 if within else 0), F.lit(tasks))
-    dealt = both.repartitionById(tasks, task.cast("int")).sortWithinPartitions(*pair, "side")
+    dealt = both.repartitionById(tasks, task.cast("int")).sortWithinPartitions(*pair, "side", *order)
 
     def pieces(batches: Iterator[pa.RecordBatch]):
         for batch in batches:

@@ -8,11 +8,14 @@ nodes bound every score between them:
 
     q.x <= a.b + r(b)|a| + r(a)|b| + r(a)r(b)
 
-with centres a, b and radii r. A first pass searches each query leaf's most
-promising data leaves; that gives the group's worst k-th score, and the second
-pass walks both trees at once and leaves out the node pairs bounded below it.
-Leaves are cut into blocks of bounded size, so a leaf that holds much of the
-data spreads over many tasks, and results stay exact whatever is pruned.
+with centres a, b and radii r. A query's k-th best score within the sample is
+the least that its neighbours must reach. Walking both trees at once leaves out
+the node pairs bounded below it, and the limits rise while the search runs.
+
+Vectors are stored with as few bytes per component as they need. The queries
+are held in few large groups and every data vector passes each group once, so
+what is shuffled stays a small multiple of the data at any size, and results
+stay exact whatever is pruned.
 """
 
 from __future__ import annotations
@@ -20,17 +23,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clicklens.llm.blocks import fold_blocks, matrix, smallest
 from clicklens.llm.storage import stored
 
-BLOCK_ROWS = 2048
-#: Doubles hold whole numbers exactly up to this.
-EXACT = 1 << 53
+#: Queries held at once, and parts of the data that pass them side by side.
+GROUP_ROWS, PARTS = 1 << 17, 16
+#: Queries and data vectors multiplied at once.
+QUERY_ROWS, DATA_ROWS = 2048, 1024
 
 
 @dataclass
@@ -75,9 +79,10 @@ class CoverTree:
             levels.insert(0, top)
         return levels
 
-    def pairs(self, query_radii: np.ndarray, data_radii: np.ndarray, worst: np.ndarray) -> np.ndarray:
-        """Leaf pairs (query leaf, data leaf) that may hold a score of at
-        least the query leaf's ``worst``, found level by level."""
+    def bounds(self, query_radii: np.ndarray, data_radii: np.ndarray, worst: np.ndarray) -> np.ndarray:
+        """The highest score possible between each query leaf (row) and data
+        leaf (column); minus infinity where a level of the trees shows that it
+        is below the query leaf's ``worst``."""
         queries, data = self.radii(query_radii), self.radii(data_radii)
         least = [worst]
         for above, parents in zip(self.sizes[-2::-1], self.parents[::-1]):
@@ -95,62 +100,69 @@ class CoverTree:
             there = (ra >= 0) & (rb >= 0)
             a, b, ra, rb = a[there], b[there], ra[there], rb[there]
             bound = (self.centres[a] * self.centres[b]).sum(axis=1) + rb * norms[a] + ra * norms[b] + ra * rb
-            keep = bound * (1 + 1e-9) + 1e-6 >= least[level][a]
-            a, b = a[keep], b[keep]
-        return np.stack([a, b], axis=1)
+            bound += np.abs(bound) * 1e-9 + 1e-6
+            keep = bound >= least[level][a]
+            a, b, bound = a[keep], b[keep], bound[keep]
+        out = np.full((len(self.centres),) * 2, -np.inf)
+        out[a, b] = bound
+        return out
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres ** 2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Rows of whole numbers, shorter vectors filled with zeros."""
-    out = np.zeros((len(vectors), width))
-    for row, vector in enumerate(vectors):
-        values = vector.values.to_numpy(zero_copy_only=False)
-        out[row, : len(values)] = values
-    return out
-
-
-def _search(pairs: DataFrame, queries: DataFrame, data: DataFrame, width: int, k: int) -> DataFrame:
-    """Scores of the blocks that ``pairs`` of leaves bring together: each
-    query's k best within each data block."""
-    def run(batches):
-        for batch in batches:
-            for q_ids, q_vectors, d_ids, d_vectors in zip(*batch.columns):
-                q_ids = q_ids.values.to_numpy()
-                d_ids = d_ids.values.to_numpy()
-                q, d = _matrix(q_vectors.values, width), _matrix(d_vectors.values, width)
-                if np.abs(q).max(initial=0) * np.abs(d).max(initial=0) * max(1, width) >= EXACT:
-                    q, d = q.astype(np.int64), d.astype(np.int64)
-                for at in range(0, len(q_ids), 256):
-                    own, scores = q_ids[at:at + 256], (q[at:at + 256] @ d.T).astype(np.int64)
-                    scores[own[:, None] == d_ids] = np.iinfo(np.int64).min + 1
-                    # Only scores that reach a row's k-th can be among its best.
-                    few = min(k, len(d_ids))
-                    least = np.partition(scores, len(d_ids) - few, axis=1)[:, len(d_ids) - few]
-                    rows, cols = np.nonzero(scores >= least[:, None])
-                    found = scores[rows, cols]
-                    order = np.lexsort((d_ids[cols], -found, rows))
-                    rows, cols, found = rows[order], cols[order], found[order]
-                    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-                    keep = (place < k) & (own[rows] != d_ids[cols])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(own[rows[keep]]), pa.array(d_ids[cols[keep]]), pa.array(found[keep])],
-                        ["query_id", "vec_id", "score"])
-
-    # One partition per few block pairs: the pairs are few and heavy.
-    met = pairs.join(queries, "query_leaf").join(data, "data_leaf")
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return met.repartition(tasks, "query_block", "data_block", "query_leaf", "data_leaf").select(
-        "query_ids", "query_vectors", "data_ids", "data_vectors").mapInArrow(
-        run, "query_id long, vec_id long, score long")
-
-
-def _top(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+class TopK:
+    """The ``k`` best data vectors of each query of a group, while the data
+    passes in order of leaf and id."""
+
+    def __init__(self, rows: pa.RecordBatch, k: int, bounds: np.ndarray, unpack):
+        leaf = rows["leaf"].to_numpy()
+        order = np.argsort(leaf, kind="stable")
+        self.k, self.bounds, self.unpack = k, bounds, unpack
+        self.leaves, self.starts = np.unique(leaf[order], return_index=True)
+        self.sizes = np.diff([*self.starts, len(order)])
+        self.ids, self.points = rows["vec_id"].to_numpy()[order], unpack(rows["vector"])[order]
+        self.none = np.iinfo(np.int64).min + 1 if self.points.dtype == np.int64 else -np.inf
+        self.scores = np.full((len(order), k), self.none, self.points.dtype)
+        self.found = np.full((len(order), k), np.iinfo(np.int64).max)
+        low = rows["low"].to_numpy(zero_copy_only=False)[order]
+        self.least = np.where(np.isnan(low), self.none, low).astype(self.points.dtype)
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        ids, leaf, points = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), self.unpack(rows["vector"])
+        for at in range(0, len(ids), DATA_ROWS):
+            part = slice(at, at + DATA_ROWS)
+            highest = self.bounds[np.ix_(self.leaves, np.unique(leaf[part]))].max(axis=1)
+            reached = np.repeat(highest >= np.minimum.reduceat(self.least, self.starts), self.sizes)
+            queries = np.flatnonzero(reached)
+            for q in range(0, len(queries), QUERY_ROWS):
+                self._meet(queries[q:q + QUERY_ROWS], ids[part], points[part])
+
+    def _meet(self, queries: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
+        scores = self.points[queries] @ points.T
+        # Scores are whole numbers, and an equal one counts only with a smaller id.
+        kth, last = self.scores[queries, -1], self.found[queries, -1]
+        needed = np.maximum(self.least[queries], kth + (last < ids.min()))
+        rows, cols = np.nonzero(scores >= needed[:, None])
+        other = self.ids[queries[rows]] != ids[cols]
+        rows, cols = rows[other], cols[other]
+        if not len(rows):
+            return
+        touched = np.unique(rows)
+        mine = queries[touched]
+        group = np.concatenate([rows, np.repeat(touched, self.k)])
+        values = np.concatenate([scores[rows, cols], self.scores[mine].ravel()])
+        names = np.concatenate([ids[cols], self.found[mine].ravel()])
+        best = smallest(group, -values, names, k=self.k)
+        self.scores[mine], self.found[mine] = values[best].reshape(-1, self.k), names[best].reshape(-1, self.k)
+        self.least[mine] = np.maximum(self.least[mine], self.scores[mine, -1])
+
+    def result(self) -> pa.RecordBatch:
+        rows, cols = np.nonzero(self.scores > self.none)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.ids[rows]), pa.array(self.found[rows, cols]), pa.array(self.scores[rows, cols].astype(np.int64))],
+            ["query_id", "vec_id", "score"])
 
 
 def top_k_neighbours(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, leaves: int = 128,
@@ -167,62 +179,64 @@ def top_k_neighbours(vectors: DataFrame, is_query, k: int = 20, scale: int = 64,
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = stored(vectors.where(F.col("embedding").isNotNull() & finite & F.col("vec_id").isNotNull()).select(
+    whole = vectors.where(F.col("embedding").isNotNull() & finite & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")).distinct(), "vectors")
-    width = whole.agg(F.max(F.size("vector"))).first()[0] or 0
-    some = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow().column(0)
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    width, low, high = whole.agg(F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    width, low, high = width or 0, low or 0, high or 0
+    some = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec_id", "vector").toArrow().combine_chunks()
     if not len(some):
-        return empty
-    tree = CoverTree.build(_matrix(some.combine_chunks(), width), leaves)
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    # Bytes for a component, and numbers in which no score is rounded.
+    packed = next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+    largest = max(-low, high) ** 2 * max(1, width)
+    exact = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+    # One row of an id is enough: any k other rows give a limit.
+    known, first = np.unique(some["vec_id"].to_numpy(), return_index=True)
+    points = matrix(some["vector"].combine_chunks(), width)
+    tree, pilot = CoverTree.build(points, leaves), points[first].astype(exact)
+
+    def limits(ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Each vector's k-th best score within the sample; NaN if it has fewer."""
+        out = np.full(len(ids), np.nan)
+        for at in range(0, len(ids) if len(known) > k else 0, QUERY_ROWS):
+            part = slice(at, at + QUERY_ROWS)
+            scores = (points[part].astype(exact) @ pilot.T).astype(np.float64)
+            scores[ids[part, None] == known] = -np.inf
+            out[part] = np.partition(scores, len(known) - k, axis=1)[:, len(known) - k]
+        return out
 
     def place(batches):
         for batch in batches:
-            points = _matrix(batch.column(2), width)
+            points, asks = matrix(batch["vector"], width), batch["is_query"].to_numpy(zero_copy_only=False) == True  # null: no query
             leaf = nearest(points, tree.centres)
             far = np.linalg.norm(points - tree.centres[leaf], axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf), pa.array(far)],
-                                             ["vec_id", "is_query", "vector", "leaf", "far"])
+            least = np.full(len(points), np.nan)
+            least[asks] = limits(batch["vec_id"].to_numpy()[asks], points[asks])
+            rows = points.astype(packed)
+            yield pa.RecordBatch.from_arrays(
+                [batch["vec_id"], pa.array(asks), pa.array([row.tobytes() for row in rows], pa.binary()), pa.array(leaf),
+                 pa.array(far), pa.array(least)], ["vec_id", "is_query", "vector", "leaf", "far", "low"])
 
     placed = stored(whole.mapInArrow(
-        place, "vec_id long, is_query boolean, vector array<long>, leaf long, far double"), "tree-leaves")
+        place, "vec_id long, is_query boolean, vector binary, leaf long, far double, low double").groupBy(
+        "vec_id", "is_query", "vector").agg(*(F.max(name).alias(name) for name in ("leaf", "far", "low"))), "vectors")
     # One row per leaf.
-    leaves_seen = placed.groupBy("leaf").agg(
-        F.count("*").alias("n"), F.max("far").alias("far"), F.count_if("is_query").alias("n_queries"),
-        F.max(F.when(F.col("is_query"), F.col("far"))).alias("query_far")).toPandas().set_index("leaf")
-    index = range(len(tree.centres))
-    counts = leaves_seen["n"].reindex(index, fill_value=0).to_numpy()
-    data_radii = leaves_seen["far"].reindex(index).fillna(-np.inf).to_numpy(np.float64)
-    query_radii = leaves_seen["query_far"].astype(float).reindex(index).fillna(-np.inf).to_numpy(np.float64)
-
-    def blocks(rows: DataFrame, kind: str) -> DataFrame:
-        split = F.element_at(F.array(*(F.lit(-(-int(n) // BLOCK_ROWS) or 1) for n in counts)), F.col("leaf").cast("int") + 1)
-        return rows.groupBy(F.col("leaf").alias(f"{kind}_leaf"), F.pmod(F.xxhash64("vec_id"), split).alias(f"{kind}_block")).agg(
-            F.collect_list(F.struct("vec_id", "vector")).alias("rows")).select(
-            f"{kind}_leaf", f"{kind}_block", F.col("rows.vec_id").alias(f"{kind}_ids"), F.col("rows.vector").alias(f"{kind}_vectors"))
-
-    queries, data = blocks(placed.where("is_query"), "query"), blocks(placed, "data")
-    frame = lambda pairs: spark.createDataFrame(pd.DataFrame(pairs, columns=["query_leaf", "data_leaf"]).astype("int64"),
-                                                "query_leaf long, data_leaf long")
-    # First pass: leaves in order of their centres' score until they hold more than k rows.
-    first = []
-    for a in np.flatnonzero(query_radii >= 0):
-        order = np.argsort(-(tree.centres @ tree.centres[a]), kind="stable")
-        order = order[counts[order] > 0]
-        need = int(np.searchsorted(np.cumsum(counts[order]), k + 1)) + 1
-        first += [(a, b) for b in order[:need]]
-    if not first:
-        return empty
-    near = stored(_top(_search(frame(first), queries, data, width, k), k), "first-scores")
-    kth = near.where(F.col("rank") == k).join(
-        placed.where("is_query").select(F.col("vec_id").alias("query_id"), "leaf"), "query_id").groupBy("leaf").agg(
-        F.min("score").alias("worst"), F.countDistinct("query_id").alias("full")).toPandas().set_index("leaf")
-    known = kth[kth["full"] >= leaves_seen["n_queries"].reindex(kth.index)]["worst"]
-    worst = known.astype(float).reindex(index).fillna(-np.inf).to_numpy(np.float64)
-    done = set(first)
-    rest = [p for p in map(tuple, tree.pairs(query_radii, data_radii, worst).tolist()) if p not in done]
-    found = near.select("query_id", "vec_id", "score")
-    if rest:
-        found = found.unionByName(_search(frame(rest), queries, data, width, k))
-    return _top(found.distinct(), k).select("query_id", "rank", "vec_id", "score")
+    seen = placed.groupBy("leaf").agg(
+        F.max("far").alias("far"), F.max(F.when(F.col("is_query"), F.col("far"))).alias("query_far"),
+        F.min(F.when(F.col("is_query"), F.nanvl("low", F.lit(-np.inf)))).alias("low")).toPandas().set_index("leaf")
+    column = lambda name: seen[name].astype(float).reindex(range(len(tree.centres))).fillna(-np.inf).to_numpy()
+    bounds = tree.bounds(column("query_far"), column("far"), column("low"))
+
+    def unpack(rows: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(rows.to_pylist()), packed).reshape(len(rows), width).astype(exact)
+
+    queries = placed.where("is_query").select("vec_id", "vector", "leaf", "low")
+    # Two groups at least, once they are large: more tasks for less shuffled data than more parts.
+    group = min(GROUP_ROWS, max(4096, -(-queries.count() // 2)))
+    found = fold_blocks(queries, placed.select("vec_id", "vector", "leaf"), lambda rows: TopK(rows, k, bounds, unpack),
+                        "query_id long, vec_id long, score long", held_rows=group, parts=PARTS, part_rows=1 << 22,
+                        order=("leaf", "vec_id"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.repartition("query_id").distinct().withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

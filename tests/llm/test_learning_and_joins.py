@@ -160,6 +160,43 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert vector_search.top_k_neighbours(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def shuffled_bytes(plan) -> int:
+    """Bytes that the exchanges of an executed plan have written."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_vector_search_shuffles_a_small_multiple_of_the_data(spark):
+    # Made-up vectors without near neighbours, and many copies of one.
+    draw = np.random.default_rng(4)
+    vectors = np.concatenate([draw.normal(size=(7000, 32)) / 6, np.full((1000, 32), 0.2)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = vector_search.top_k_neighbours(df, F.col("vec_id") % 20 == 0)
+    got = found.collect()
+    assert 0 < shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 4 * vectors.size * 4
+    whole = np.floor(64 * np.float32(vectors).astype(float))
+    ids = np.arange(len(whole))
+    want = []
+    for q in ids[::20]:
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((ids, -scores))[:21] if i != q][:20]
+        want += [(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == want
+
+
+def test_vectors_of_huge_whole_numbers_and_of_no_components(spark):
+    rows = [(0, [1e7, 3.0]), (1, [1e7, 1.0]), (2, [1e7, 2.0]), (3, [-1e7])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.top_k_neighbours(df, F.col("vec_id") == 0, k=2).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 2, 4096 * (10 ** 14 + 6)), (0, 2, 1, 4096 * (10 ** 14 + 3))]
+    empty = df.selectExpr("vec_id", "array_remove(slice(embedding, 1, 0), 0) as embedding")
+    got = vector_search.top_k_neighbours(empty, F.col("vec_id") == 0, k=2).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 0), (0, 2, 2, 0)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(7)
     rows = []
