@@ -41,13 +41,16 @@ def index_stage_two(stage_one: DataFrame) -> DataFrame:
                     lambda e: F.struct(e["file"].alias("file"), e["n"].alias("n"))).alias("postings"))
 
 
-def word_index(docs: DataFrame, text: str = "text", key: str = "doc_id", block_documents: int = 65536) -> DataFrame:
+def word_index(docs: DataFrame, text: str = "text", key: str = "doc_id", block_documents: int = 4096) -> DataFrame:
     """``word, block, postings``: the documents (``key, n``) that hold each
     word, cut into blocks of about ``block_documents`` documents, so the list
-    of a very common word is never gathered whole."""
+    of a very common word is never gathered whole.
+
+    The texts are dealt out by block; all counting is then done in place, so no
+    row per word and document is ever shuffled."""
     blocks = max(1, -(-docs.count() // block_documents))
     t = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), text)
-    counts = tokens(t, text, ("doc_id", "block")).groupBy("word", "block", "doc_id").agg(F.count("*").alias("n"))
+    counts = tokens(t.repartition(blocks, "block"), text, ("doc_id", "block")).groupBy("word", "block", "doc_id").agg(F.count("*").alias("n"))
     return counts.groupBy("word", "block").agg(F.collect_list(F.struct("doc_id", "n")).alias("postings"))
 
 

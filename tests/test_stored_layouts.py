@@ -65,6 +65,14 @@ def test_search_equals_a_scan_of_the_texts(spark):
     assert words.search_index(index, []).count() == words.search_index(index, [[]]).count() == 0
 
 
+def test_word_index_shuffles_texts_and_no_words(spark):
+    docs = spark.createDataFrame([(i, f"a b{i} a") for i in range(100)], "doc_id long, text string")
+    index = words.word_index(docs, block_documents=10)
+    plan = plan_of(index.sortWithinPartitions("word", "block"))
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(block" in plan
+    assert index.where("word = 'a'").selectExpr("sum(size(postings))").first()[0] == 100
+
+
 def test_page_moves_shuffle_the_views_once(spark):
     # One made-up session holds most views, spread over days, with ties and gaps.
     draw = random.Random(2)
