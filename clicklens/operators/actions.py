ingest_visit_actions: shuffle the raw actions once instead of twice

Symptom: Loading raw actions shuffled every row twice: once by a hash of all columns to drop repeats, once by date to write the days.
Evidence: On 0.04 GB of actions (2.6 million rows) it wrote 350 MB of shuffle data and 0.54 GB to disk, and took 1340 JVM CPU seconds a GB.
Fix: One shuffle by ranges of date and session serves both. Equal rows are neighbours after a sort within each range, so repeats are dropped there, and each range is written as it is.
Effect: at 1 GB of input CPU 964 -> 938 s, shuffle 4.03 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.20 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 4763 -> 3977 s, shuffle 24.45 -> 7.86 GB, spill 7.89 -> 0.00 GB, read 8.88 -> 7.22 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 885 -> 235 MB; with hot keys, at 1 GB of input CPU 1093 -> 824 s, shuffle 4.05 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.20 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -4,7 +4,9 @@ validated, typed ingest."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.parsing import action_ts, id_list, id_list_elements, whole_number
@@ -12,10 +14,21 @@ from clicklens.functions.parsing import action_ts, id_list, id_list_elements, wh
 ID_LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
+def dedupe_rows(df: DataFrame, ranges: Sequence[str] = ()) -> DataFrame:
     """Distinct rows over all columns (nulls equal); a hash aggregate with
-    map-side de-duplication before the shuffle."""
-    return df.dropDuplicates()
+    map-side de-duplication before the shuffle.
+
+    With ``ranges``, the result is also divided into ranges of these columns,
+    in the same shuffle. The other columns divide what is equal in them, so
+    only copies of one row have to meet in a task. They do so before they are
+    dropped: use the plain form where single rows come in millions of copies.
+    """
+    if not ranges:
+        return df.dropDuplicates()
+    columns = [*ranges, *(c for c in df.columns if c not in ranges)]
+    # Copies are neighbours after one sort, which takes less memory than a hash table of all rows.
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(*ranges))
+    return df.repartitionByRange(*columns).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def order_product_lines(actions: DataFrame) -> DataFrame:
@@ -95,9 +108,9 @@ def typed_actions(valid: DataFrame) -> DataFrame:
         whole_number("city_id").alias("city_id"))
 
 
-def with_validation(actions: DataFrame) -> DataFrame:
-    """Distinct raw rows with their ``reason`` (null when valid)."""
-    return dedupe_rows(actions).withColumn("reason", validation_reason(actions))
+def with_validation(actions: DataFrame, ranges: Sequence[str] = ()) -> DataFrame:
+    """Distinct raw rows with their ``reason`` (null when valid), divided as ``dedupe_rows`` does."""
+    return dedupe_rows(actions, ranges).withColumn("reason", validation_reason(actions))
 
 
 def split_validated(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

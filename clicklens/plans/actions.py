@@ -108,12 +108,11 @@ def ingest_visit_actions(spark: SparkSession, root: str, target: str | None = No
     target = target or shared_dir(spark, "tables", "visit_actions")
     quarantine = quarantine or shared_dir(spark, "tables", "visit_actions_quarantine")
     # Both tables come from one de-duplicated, validated pass, written once to the shared folder.
-    checked = checkpointed(ops.with_validation(raw))
+    # Ranges of (date, session) give each task a contiguous slice of one or two
+    # dates, so every date is written as a few large files without another shuffle.
+    checked = checkpointed(ops.with_validation(raw, ranges=["date", "session_id"]))
     valid, bad = ops.split_validated(checked)
-    # Range partitioning by (date, session) gives each task a contiguous slice
-    # of one or two dates, so every date is written as a few large files.
-    (valid.repartitionByRange("date", "session_id", F.xxhash64(*valid.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(target))
+    valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target)
     load = hashlib.md5(table_path(root, "user_visit_action").encode()).hexdigest()
     bad.write.mode("overwrite").partitionBy("reason").parquet(f"{quarantine}/load={load}")
     spark.catalog.refreshByPath(target)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.operators import actions as ops
 from clicklens.plans import actions
 from tests.oracle import check, duck
 
@@ -19,6 +20,16 @@ def test_dedupe_visit_actions(spark, odd_root, odd_con):
     check(actions.dedupe_visit_actions(spark, odd_root), odd_con, actions.DEDUPE_VISIT_ACTIONS_SQL)
 
 
+def test_repeats_divided_by_ranges(spark):
+    rows = [(day, session, n % 40) for n in range(400) for day, session in
+            (("2024-03-01", "long"), ("2024-03-01", None), (None, "long"), (f"2024-03-0{n % 9 + 1}", ""))]
+    df = spark.createDataFrame(rows, "date string, session_id string, page_id long").repartition(5)
+    got = ops.dedupe_rows(df, ranges=["date"]).withColumn("part", F.spark_partition_id()).collect()
+    assert len(got) == len(set(rows)) and {r[:3] for r in got} == set(rows)
+    days = [[r.date or "" for r in got if r.part == part] for part in sorted({r.part for r in got})]
+    assert all(max(a) <= min(b) for a, b in zip(days, days[1:]))
+
+
 def test_order_product_lines(spark, odd_root, odd_con):
     check(actions.order_product_lines(spark, odd_root), odd_con, actions.ORDER_PRODUCT_LINES_SQL,
           columns=["session_id", "action_time", "role", "position", "product_id"])

@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import Observation
 
-from clicklens.operators import cells, products
+from clicklens.operators import actions, cells, products
 from clicklens.plans import pages, relational, sessions, text, traffic, weblogs
 from clicklens.sources.tables import read_table
 
@@ -63,3 +63,9 @@ def test_skipped_forum_lines_are_counted_while_rows_are_read(spark, root):
     rows = text.scan_forum_rows(spark, root, report).collect()
     want = text.forum_scan_report(spark, root).first()
     assert (len(rows), report.get["skipped_lines"]) == (want.data_lines, want.skipped_lines)
+
+
+def test_raw_actions_are_shuffled_once_for_repeats_and_days(spark, root):
+    raw = read_table(spark, root, "user_visit_action")
+    p = plan(actions.with_validation(raw, ranges=["date", "session_id"]))
+    assert p.count("- Exchange (") == 1 and "rangepartitioning(date" in p
