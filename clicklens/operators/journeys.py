products_ordered_together: shuffle the product pairs once

Symptom: The pairs of products were shuffled three times: to count them, and to look up how many baskets hold each of the two products. Session ids went along in every shuffle before that.
Evidence: On 0.04 GB of actions (7.6 million pairs in baskets) it wrote 237 MB of shuffle data and read 261 MB, 174 MB of both for the pairs, and took 639 JVM CPU seconds a GB.
Fix: The counts join the ordered products before these are paired, so a pair is complete once it is counted. Sessions get a short number when their products are gathered.
Effect: at 1 GB of input CPU 618 -> 470 s, shuffle 2.89 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 3148 -> 1753 s, shuffle 17.88 -> 10.15 GB, spill 3.64 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1275 -> 419 MB; with hot keys, at 1 GB of input CPU 622 -> 476 s, shuffle 2.89 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -79,8 +79,14 @@ def ad_effect(clicks: DataFrame, credited: DataFrame) -> DataFrame:
 
 
 def basket_lines(actions: DataFrame) -> DataFrame:
-    """Each product that a session ordered, once."""
-    return actions.select("session_id", F.explode(id_list("order_product_ids")).alias("product_id")).distinct()
+    """Each product that a session ordered, once, as ``basket, product_id``.
+    Baskets are numbers, which take less room in later shuffles than session
+    ids; they are valid for one run, so store the lines before using them twice.
+    Lines without a session have no number."""
+    ordered = actions.select("session_id", F.explode(id_list("order_product_ids")).alias("product_id"))
+    number = F.when(F.col("session_id").isNotNull(), F.monotonically_increasing_id())
+    baskets = ordered.groupBy("session_id").agg(F.collect_set("product_id").alias("products")).withColumn("basket", number)
+    return baskets.select("basket", F.explode("products").alias("product_id"))
 
 
 def ordered_together(lines: DataFrame) -> DataFrame:
@@ -88,12 +94,15 @@ def ordered_together(lines: DataFrame) -> DataFrame:
     that exceeds what independent orders would give. Every pair that shares a
     basket is there, with the smaller id first."""
     per_product = lines.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    total = lines.agg(F.count_distinct("session_id")).first()[0]
-    pairs = (lines.withColumnRenamed("product_id", "product_a")
-             .join(lines.withColumnRenamed("product_id", "product_b"), "session_id")
-             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("together")))
-    for side in ("a", "b"):
-        held = per_product.select(F.col("product_id").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}"))
-        pairs = pairs.join(held, f"product_{side}")
+    total = lines.agg(F.count_distinct("basket")).first()[0]
+    # The counts join the lines, not the pairs, which are many more. Short lines make
+    # many pairs, so the number of partitions is fixed, not lowered to fit the lines' size.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = lines.join(per_product, "product_id").repartition(partitions, "basket")
+    a, b = (counted.select("basket", F.col("product_id").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}"))
+            for side in "ab")
+    # Each product stands next to its count, so that both compress as one value.
+    pairs = (a.join(b, "basket").where("product_a < product_b")
+             .groupBy("product_a", "baskets_a", "product_b", "baskets_b").agg(F.count("*").alias("together")))
     lift = F.col("together") * F.lit(float(total)) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))

@@ -3,6 +3,7 @@ import pytest
 from clicklens.operators import journeys as ops
 from clicklens.operators import weblogs as log_ops
 from clicklens.plans import journeys, weblogs
+from clicklens.session import checkpointed
 from tests.oracle import check, duck
 
 QUERIES = [
@@ -44,6 +45,14 @@ def test_funnel_keeps_the_order_of_steps(spark):
     assert [tuple(r) for r in ops.product_funnel(actions).collect()] == [(5, 2, 1, 1)]
 
 
+def test_products_ordered_with_repeats_and_without_a_session(spark):
+    rows = [("s", "1,2,2"), ("s", "2, x"), ("t", "2,1,3"), (None, "1,2"), ("u", ""), ("v", "3"), ("w", None)]
+    actions = spark.createDataFrame(rows * 2, "session_id string, order_product_ids string")
+    lines = checkpointed(ops.basket_lines(actions))
+    assert sorted(tuple(r) for r in ops.ordered_together(lines).collect()) == [
+        (1, 2, 2, 3, 3, 6 / 9), (1, 3, 1, 3, 2, 3 / 6), (2, 3, 1, 3, 2, 3 / 6)]
+
+
 def test_visits_end_after_a_long_pause(spark):
     times = ["20240301235000", "20240302001959", "20240302004959", "20240302012000", "20240302012000", "", None]
     log = spark.createDataFrame([("a", t) for t in times] + [("", times[0])], "remote_addr string, time_local string")

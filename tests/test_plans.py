@@ -7,8 +7,9 @@ import io
 import pytest
 from pyspark.sql import Observation
 
-from clicklens.operators import actions, cells, products
+from clicklens.operators import actions, cells, journeys, products
 from clicklens.plans import pages, relational, sessions, text, traffic, weblogs
+from clicklens.session import checkpointed
 from clicklens.sources.tables import read_table
 
 
@@ -69,3 +70,9 @@ def test_raw_actions_are_shuffled_once_for_repeats_and_days(spark, root):
     raw = read_table(spark, root, "user_visit_action")
     p = plan(actions.with_validation(raw, ranges=["date", "session_id"]))
     assert p.count("- Exchange (") == 1 and "rangepartitioning(date" in p
+
+
+def test_product_pairs_are_final_once_counted(spark, root):
+    lines = checkpointed(journeys.basket_lines(read_table(spark, root, "user_visit_action")))
+    p = plan(journeys.ordered_together(lines))
+    assert "keys [1]: [basket" in p and "keys [1]: [product_a" not in p and "keys [1]: [product_b" not in p
